@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.plans import margin
+from jobledger.operators import rollups
+from jobledger.plans import margin, service
+from jobledger.sources.tables import read_table
 from jobledger.sources.tables import read_tables
 
 
@@ -36,3 +38,127 @@ def formatted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_rows(spark: SparkSession, tables_dir: str, page: int = 3, limit: int = 100) -> DataFrame:
     """One page of the margin ranking, numbered from 1."""
     return margin.page_rows(read_tables(spark, tables_dir), page, limit)
+
+
+# --- Per-order roll-ups of the child exports ---
+
+
+def labor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labor cost and sale per order key."""
+    return rollups.labor_totals(read_table(spark, tables_dir, "labor"))
+
+
+def material_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material cost and sale per order key, units times unit price."""
+    return rollups.material_totals(read_table(spark, tables_dir, "materials"))
+
+
+def trip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel cost and sale per order key."""
+    return rollups.trip_totals(read_table(spark, tables_dir, "trips"))
+
+
+def material_line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line cost and sale of every material line."""
+    return rollups.material_line_amounts(read_table(spark, tables_dir, "materials"))
+
+
+def worked_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of each distinct labor entry from its start and end text."""
+    return rollups.worked_hours(read_table(spark, tables_dir, "labor"))
+
+
+def hours_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours worked per order, skipping unparsable entries."""
+    return rollups.hours_per_order(read_table(spark, tables_dir, "labor"))
+
+
+def parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labor entries whose start or end text cannot be parsed."""
+    return rollups.parse_rejects(read_table(spark, tables_dir, "labor"))
+
+
+def conform_labor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labor with start and end coerced to timestamps."""
+    return rollups.conform_labor(read_table(spark, tables_dir, "labor"))
+
+
+def unidentified_part_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether any material line of an order uses part code 0."""
+    return rollups.unidentified_part_flag(read_table(spark, tables_dir, "materials"))
+
+
+# --- Service answers ---
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, closed and pending order counts."""
+    return service.status_counts(read_tables(spark, tables_dir))
+
+
+def grand_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and sale over every child line, by kind and overall."""
+    return service.grand_totals(read_tables(spark, tables_dir))
+
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company-wide order counts and line totals."""
+    return service.kpi_summary(read_tables(spark, tables_dir))
+
+
+def closure_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-order totals as closure validation counts them."""
+    cols = ["cod_incidencia", "coste_total", "venta_total", "coste_desp", "venta_desp"]
+    return service.closure_totals(read_tables(spark, tables_dir)).select(*cols)
+
+
+def closure_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each order with lines may be closed, with summary and alerts."""
+    return service.closure_validation(read_tables(spark, tables_dir))
+
+
+def closure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert codes and verdict with the unidentified-part rule switched off."""
+    return service.closure_alerts_only(read_tables(spark, tables_dir), material_rule=False)
+
+
+def active_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work orders with at least one child line."""
+    return service.active_orders(read_tables(spark, tables_dir))
+
+
+def order_lookup(spark: SparkSession, tables_dir: str, cod: int = 100000) -> DataFrame:
+    """All lines of one order as a ledger."""
+    return service.order_lookup(read_tables(spark, tables_dir), cod)
+
+
+def filter_ignore_case(
+    spark: SparkSession, tables_dir: str, estado: str = "ANULADO", provincia: str = "cádiz"
+) -> DataFrame:
+    """Orders matching a status and a province, ignoring letter case only."""
+    found = service.filter_ignore_case(read_tables(spark, tables_dir), estado, provincia)
+    return found.select("cod_incidencia", "estado", "provincia_sede")
+
+
+def list_orders(
+    spark: SparkSession,
+    tables_dir: str,
+    estado: str = "finalizado",
+    provincia: str = "MÁLAGA",
+    page: int = 2,
+    limit: int = 25,
+) -> DataFrame:
+    """Filtered, paged list of orders with pagination metadata."""
+    return service.list_orders(read_tables(spark, tables_dir), estado, provincia, page, limit)
+
+
+def page_metadata(
+    spark: SparkSession, tables_dir: str, estado: str = "asignado", provincia: str = "", page: int = 1, limit: int = 10
+) -> DataFrame:
+    """Match count and page count of a filtered order list."""
+    return service.page_metadata(read_tables(spark, tables_dir), estado, provincia, page, limit)
+
+
+def order_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested detail of every order with its lines as arrays."""
+    return service.order_detail(read_tables(spark, tables_dir))
