@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import rollups
-from jobledger.plans import margin, service
+from jobledger.plans import analytic, dashboard, margin, service
+from jobledger.session import run_folder
+from jobledger.sources import files
 from jobledger.sources.tables import read_table
 from jobledger.sources.tables import read_tables
 
@@ -162,3 +164,120 @@ def page_metadata(
 def order_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested detail of every order with its lines as arrays."""
     return service.order_detail(read_tables(spark, tables_dir))
+
+
+# --- Analytic table and its snapshots ---
+
+
+def analytic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every work order row enriched with class, hours and material and travel sums."""
+    return analytic.analytic_table(read_tables(spark, tables_dir))
+
+
+def hours_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the analytic table, with hours and without."""
+    return analytic.hours_coverage(analytic.analytic_table(read_tables(spark, tables_dir)))
+
+
+def status_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed or pending class of every work order row."""
+    return analytic.status_classes(read_table(spark, tables_dir, "work_orders"))
+
+
+def planned_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned duration text converted to decimal hours."""
+    return analytic.planned_hours_of(read_table(spark, tables_dir, "work_orders"))
+
+
+def json_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the analytic snapshot as JSON Lines in a new run folder and profiles it back."""
+    path, _ = analytic.run_snapshot(read_tables(spark, tables_dir), run_folder(spark, "analytic_snapshot"))
+    return files.json_line_profile(spark, path, "cod_incidencia")
+
+
+def csv_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the analytic table as CSV in a new run folder and reads key columns back."""
+    path = run_folder(spark, "analytic_csv")
+    files.write_csv(analytic.analytic_table(read_tables(spark, tables_dir)), path)
+    back = files.read_csv_back(spark, path)
+    return back.select(
+        back["cod_incidencia"].cast("bigint").alias("cod_incidencia"),
+        "cliente",
+        "cp_sede",
+        "duracion_planificada",
+        "realizado",
+    )
+
+
+# --- Dashboard ---
+
+
+def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.dashboard_view(read_tables(spark, tables_dir))
+
+
+def filtered_selection(
+    spark: SparkSession, tables_dir: str, province: str = "Sevilla", statuses: tuple[str, ...] = ("Asignado", "Albaranado")
+) -> DataFrame:
+    """Orders of one province and a list of statuses, matched exactly."""
+    chosen = dashboard.filter_facets(_view(spark, tables_dir), province, list(statuses))
+    return chosen.select("cod_incidencia", "estado", "provincia_sede", "cliente", "margen")
+
+
+def selection_metrics(
+    spark: SparkSession, tables_dir: str, province: str = "Málaga", statuses: tuple[str, ...] = ()
+) -> DataFrame:
+    """Count, revenue, margin and margin percent of a dashboard selection."""
+    return dashboard.selection_metrics(dashboard.filter_facets(_view(spark, tables_dir), province, list(statuses)))
+
+
+def customer_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total margin per customer name."""
+    return dashboard.customer_margin(_view(spark, tables_dir))
+
+
+def top_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The customer names with the highest total margin."""
+    return dashboard.top_customers(_view(spark, tables_dir), k)
+
+
+def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of orders per status."""
+    return dashboard.status_distribution(_view(spark, tables_dir))
+
+
+def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct provinces and statuses for the dashboard filters."""
+    return dashboard.facet_values(read_tables(spark, tables_dir))
+
+
+def margin_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose margin is zero or negative."""
+    return dashboard.margin_anomalies(_view(spark, tables_dir))
+
+
+def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin anomalies with their count and the worst marked."""
+    return dashboard.anomaly_summary(_view(spark, tables_dir))
+
+
+def customer_province_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, cost and margin by customer name and province."""
+    return dashboard.customer_province_margin(_view(spark, tables_dir))
+
+
+def monthly_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, sales, cost and margin per calendar month."""
+    return dashboard.monthly_margin(_view(spark, tables_dir))
+
+
+def closure_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with sale below cost, grouped by department."""
+    return dashboard.closure_blocks(_view(spark, tables_dir))
+
+
+def dashboard_snapshot(
+    spark: SparkSession, tables_dir: str, province: str = "Málaga", statuses: tuple[str, ...] = ("Todos",)
+) -> DataFrame:
+    """The dashboard's data for one filter, as one long table of sections."""
+    return dashboard.dashboard_snapshot(read_tables(spark, tables_dir), province, list(statuses))
