@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import rollups
-from jobledger.plans import analytic, dashboard, margin, service
+from jobledger.plans import analytic, dashboard, insights, margin, service
 from jobledger.session import run_folder
 from jobledger.sources import files
 from jobledger.sources.tables import read_table
@@ -281,3 +281,56 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """The dashboard's data for one filter, as one long table of sections."""
     return dashboard.dashboard_snapshot(read_tables(spark, tables_dir), province, list(statuses))
+
+
+# --- Leak and operations reports ---
+
+
+def unbilled_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with a cost but no sale, by zone and technician."""
+    return insights.unbilled_trips(read_table(spark, tables_dir, "trips"))
+
+
+def recoverable_revenue(spark: SparkSession, tables_dir: str, fee: float = 20.0) -> DataFrame:
+    """Monthly travel revenue recoverable at a flat fee."""
+    return insights.recoverable_revenue(read_tables(spark, tables_dir), fee)
+
+
+def part_demand(spark: SparkSession, tables_dir: str, min_orders: int = 2) -> DataFrame:
+    """Recurring part consumption per province, job type and part."""
+    return insights.part_demand(read_tables(spark, tables_dir), min_orders)
+
+
+def branch_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provinces compared on margin, trips per order and labor sale per hour."""
+    return insights.branch_benchmark(read_tables(spark, tables_dir))
+
+
+def preventive_candidates(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Customers with the most corrective jobs."""
+    return insights.preventive_candidates(read_tables(spark, tables_dir), k)
+
+
+def travel_justification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with labor but no billed travel."""
+    return insights.travel_justification(read_tables(spark, tables_dir))
+
+
+def trip_price_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip with its zone's minimum sale price applied."""
+    return insights.trip_price_floor(read_tables(spark, tables_dir, with_floors=True))
+
+
+def technician_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours, cost, sale and sale per hour of every technician."""
+    return insights.technician_hours(read_table(spark, tables_dir, "labor"))
+
+
+def pending_closure_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open orders that would fail closure, with department and alerts."""
+    return insights.pending_closure_review(read_tables(spark, tables_dir))
+
+
+def unvalued_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material lines without catalogue code or without price."""
+    return insights.unvalued_materials(read_table(spark, tables_dir, "materials"))
