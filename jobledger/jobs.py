@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.operators import rollups
+from jobledger.operators import quality, rollups
 from jobledger.plans import analytic, dashboard, insights, margin, service
 from jobledger.session import run_folder
 from jobledger.sources import files
@@ -334,3 +334,46 @@ def pending_closure_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unvalued_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Material lines without catalogue code or without price."""
     return insights.unvalued_materials(read_table(spark, tables_dir, "materials"))
+
+
+# --- Data quality ---
+
+
+def primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or null key values in the keyed exports."""
+    return quality.primary_key_audit(read_tables(spark, tables_dir))
+
+
+def foreign_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child lines pointing to no work order."""
+    return quality.foreign_key_audit(read_tables(spark, tables_dir))
+
+
+def not_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values in mandatory columns."""
+    return quality.not_null_audit(read_tables(spark, tables_dir))
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stable technical id for every material line."""
+    return quality.surrogate_keys(read_table(spark, tables_dir, "materials"))
+
+
+def field_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty or malformed values per typed column and reason."""
+    return quality.field_warnings(read_tables(spark, tables_dir))
+
+
+def domain_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of status, type and province values, flagging unknown ones."""
+    return quality.domain_profile(read_table(spark, tables_dir, "work_orders"))
+
+
+def closure_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders lacking fields needed before closing."""
+    return quality.closure_completeness(read_table(spark, tables_dir, "work_orders"))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary of key, orphan, null-key, copy and date checks."""
+    return quality.quality_report(read_tables(spark, tables_dir))
