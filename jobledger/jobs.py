@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import quality, rollups
-from jobledger.plans import analytic, dashboard, insights, margin, service
+from jobledger.operators import incremental
+from jobledger.plans import analytic, dashboard, dimensions, insights, margin, service
+from jobledger.sources.tables import table_path
+from jobledger.streaming import labor_hours, trip_feed
 from jobledger.session import run_folder
 from jobledger.sources import files
 from jobledger.sources.tables import read_table
@@ -377,3 +380,75 @@ def closure_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary of key, orphan, null-key, copy and date checks."""
     return quality.quality_report(read_tables(spark, tables_dir))
+
+
+# --- Dimensions ---
+
+
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per customer code with its current name and tax id."""
+    return dimensions.customer_dimension(read_table(spark, tables_dir, "work_orders"))
+
+
+def site_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per site code with its current address, province and owner."""
+    return dimensions.site_dimension(read_table(spark, tables_dir, "work_orders"))
+
+
+def normalize_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dimensions split out of the order export, as one long table."""
+    return dimensions.normalize_dimensions(read_table(spark, tables_dir, "work_orders"))
+
+
+# --- Text and JSON helpers over the exports ---
+
+
+def lenient_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Material numbers read leniently from text, with defaults."""
+    return rollups.lenient_material_numbers(read_table(spark, tables_dir, "materials"))
+
+
+def json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's nested detail as a JSON object text."""
+    return service.order_documents(read_tables(spark, tables_dir))
+
+
+# --- Loading and streams ---
+
+
+def load_exports(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+    """Loads the four exports into fresh, empty targets ``runs`` times, parent first.
+
+    The first run inserts every row; a repeated run inserts nothing. Returns the rows
+    inserted per table and run.
+    """
+    sources = read_tables(spark, tables_dir)
+    exports = {
+        "work_orders": sources.work_orders,
+        "labor": sources.labor,
+        "materials": sources.materials,
+        "trips": sources.trips,
+    }
+    target_root = run_folder(spark, "load_exports")
+    report = []
+    for run in range(1, runs + 1):
+        report += incremental.load_exports(spark, exports, target_root, run)
+    return spark.createDataFrame(report, incremental.REPORT_SCHEMA)
+
+
+def trip_feed_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the trip export into a fresh trips target, once per trip key."""
+    folder = run_folder(spark, "trip_feed")
+    source = table_path(tables_dir, "trip[s]")
+    query = trip_feed.start_trip_feed(spark, source, f"{folder}/target", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return trip_feed.read_trip_target(spark, f"{folder}/target")
+
+
+def labor_hours_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the labor export and keeps hours worked per order up to date."""
+    folder = run_folder(spark, "labor_hours")
+    source = table_path(tables_dir, "labo[r]")
+    query = labor_hours.start_labor_hours(spark, source, f"{folder}/target", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return labor_hours.current_hours(spark, f"{folder}/target")

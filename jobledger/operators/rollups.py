@@ -204,3 +204,24 @@ def parse_rejects(labor: DataFrame) -> DataFrame:
         ).alias("d"),
     ).select("cod_mano_obra", ORDER_KEY, "d.column_name", "d.raw_value")
     return stacked.where(is_unparsable(F.col("raw_value")))
+
+
+def lenient_material_numbers(materials: DataFrame) -> DataFrame:
+    """Material numbers read leniently from their text form, with defaults.
+
+    The part code text becomes a number (0 when empty or malformed, e.g. ' 0' is 0 and
+    'A-12' is 0); units become a number with 1 when missing or malformed, as closure
+    validation counts them; unit prices default to 0.
+    """
+    from jobledger.functions.money import lenient_number
+
+    text = {c: F.col(c).cast("string") for c in ("unidades", "precio_coste", "precio_venta")}
+    return materials.select(
+        ORDER_KEY,
+        "cod_pieza",
+        lenient_number(F.col("cod_pieza"), 0).alias("cod_pieza_num"),
+        text["unidades"].alias("unidades_txt"),
+        lenient_number(text["unidades"], 1).alias("unidades_num"),
+        lenient_number(text["precio_coste"], 0).alias("precio_coste_num"),
+        lenient_number(text["precio_venta"], 0).alias("precio_venta_num"),
+    )

@@ -38,7 +38,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """
     names = _csv_header(spark, path)
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    df = spark.read.options(**_CSV_READ).option("nullValue", None).schema(schema).csv(path)
+    df = spark.read.options(**_CSV_READ).schema(schema).csv(path)
     return df.select([F.coalesce(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
 
 
