@@ -55,22 +55,17 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform_export(raw, name)
 
 
-def read_json_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_json_export(spark: SparkSession, path: str, name: str, upper_keys: bool = True) -> DataFrame:
     """Reads exports given as JSON arrays of objects (indented, one array per file).
 
-    Keys may be upper-case. Every value is read as its JSON text, then cast by name to the
-    export's schema, so money keeps its exact decimal digits.
+    Keys are the export's column names, upper-case by default. Every value is read as its
+    JSON text, then cast by name to the export's schema, so money keeps its exact digits.
     """
     fields = SCHEMAS[name].fieldNames()
-    variants = []
-    for f in fields:
-        variants += [f.upper(), f] if f.upper() != f else [f]
-    raw_schema = StructType([StructField(n, StringType(), True) for n in dict.fromkeys(variants)])
+    keys = [f.upper() if upper_keys else f for f in fields]
+    raw_schema = StructType([StructField(k, StringType(), True) for k in keys])
     raw = spark.read.option("multiLine", "true").option("encoding", "UTF-8").schema(raw_schema).json(path)
-    merged = raw.select(
-        [F.coalesce(F.col(f"`{f.upper()}`"), F.col(f"`{f}`")).alias(f) if f.upper() != f else F.col(f) for f in fields]
-    )
-    return conform_export(merged, name)
+    return conform_export(raw, name)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
