@@ -42,7 +42,7 @@ def euro_text(amount: Column) -> Column:
 def pct_text(margin: Column, sale: Column) -> Column:
     """'28.48%': the margin percentage, half-up to 2 places; never '-0.00%'."""
     rounded = F.round(margin_pct_exact(margin, sale), 2).cast(DecimalType(38, 2))
-    return F.concat(F.format_string("%.2f", rounded), F.lit("%"))
+    return F.concat(F.regexp_replace(F.format_number(rounded, 2), ",", ""), F.lit("%"))
 
 
 def lenient_number(text: Column, default: Column | float | int = 0) -> Column:

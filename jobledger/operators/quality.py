@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from jobledger.functions.hours import is_malformed_duration, is_missing_text, is_unparsable
 from jobledger.functions.status import CLOSED_STATUSES, JOB_TYPES, PENDING_STATUSES, PROVINCES
 from jobledger.operators.dedupe import ORDER_KEY, latest_orders, order_keys
+from jobledger.operators.rollups import MISSING_SQL, UNPARSABLE_SQL
 from jobledger.sources.schemas import MATERIALS
 from jobledger.sources.tables import Tables
 
@@ -308,3 +309,47 @@ SELECT cod_incidencia, missing FROM (
         WHERE _rank = 1))
 WHERE len(missing) > 0
 """
+
+FIELD_WARNINGS_SQL = f"""
+SELECT * FROM (
+  SELECT 'work_orders' AS table_name, 'duracion_planificada' AS column_name, 'missing' AS reason,
+    CAST(count(*) FILTER (WHERE duracion_planificada IS NULL OR trim(duracion_planificada) = '') AS BIGINT) AS n
+  FROM work_orders
+  UNION ALL SELECT 'work_orders', 'duracion_planificada', 'malformed',
+    count(*) FILTER (WHERE NOT (duracion_planificada IS NULL OR trim(duracion_planificada) = '')
+      AND NOT regexp_matches(duracion_planificada, '^\\s*([+-]?\\d+)\\s*:\\s*([+-]?\\d+)\\s*$')) FROM work_orders
+  UNION ALL SELECT 'work_orders', 'estado', 'missing', count(*) FILTER (WHERE estado IS NULL) FROM work_orders
+  UNION ALL SELECT 'labor', 'fecha_inicio', 'missing', count(*) FILTER (WHERE {MISSING_SQL.format(c="fecha_inicio")}) FROM labor
+  UNION ALL SELECT 'labor', 'fecha_inicio', 'unparsable', count(*) FILTER (WHERE {UNPARSABLE_SQL.format(c="fecha_inicio")}) FROM labor
+  UNION ALL SELECT 'labor', 'fecha_fin', 'missing', count(*) FILTER (WHERE {MISSING_SQL.format(c="fecha_fin")}) FROM labor
+  UNION ALL SELECT 'labor', 'fecha_fin', 'unparsable', count(*) FILTER (WHERE {UNPARSABLE_SQL.format(c="fecha_fin")}) FROM labor
+  UNION ALL SELECT 'labor', 'coste', 'missing', count(*) FILTER (WHERE coste IS NULL) FROM labor
+  UNION ALL SELECT 'labor', 'venta', 'missing', count(*) FILTER (WHERE venta IS NULL) FROM labor
+  UNION ALL SELECT 'materials', 'unidades', 'missing', count(*) FILTER (WHERE unidades IS NULL) FROM materials
+  UNION ALL SELECT 'materials', 'precio_coste', 'missing', count(*) FILTER (WHERE precio_coste IS NULL) FROM materials
+  UNION ALL SELECT 'materials', 'precio_venta', 'missing', count(*) FILTER (WHERE precio_venta IS NULL) FROM materials
+  UNION ALL SELECT 'trips', 'precio_coste', 'missing', count(*) FILTER (WHERE precio_coste IS NULL) FROM trips
+  UNION ALL SELECT 'trips', 'precio_venta', 'missing', count(*) FILTER (WHERE precio_venta IS NULL) FROM trips)
+WHERE n > 0
+"""
+
+QUALITY_REPORT_SQL = f"""
+SELECT 'repeated_key' AS check_name, 'work_orders' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS n
+FROM (SELECT count(*) AS n FROM work_orders WHERE cod_incidencia IS NOT NULL GROUP BY cod_incidencia HAVING count(*) > 1)
+UNION ALL SELECT 'repeated_key', 'labor', coalesce(sum(n), 0)
+FROM (SELECT count(*) AS n FROM labor WHERE cod_mano_obra IS NOT NULL GROUP BY cod_mano_obra HAVING count(*) > 1)
+UNION ALL SELECT 'repeated_key', 'trips', coalesce(sum(n), 0)
+FROM (SELECT count(*) AS n FROM trips WHERE cod_desplazamiento IS NOT NULL GROUP BY cod_desplazamiento HAVING count(*) > 1)
+UNION ALL SELECT 'orphan_line', t, (SELECT count(*) FROM ({_ORPHANS_SQL}) WHERE table_name = t)
+FROM (VALUES ('labor'), ('materials'), ('trips')) v(t)
+UNION ALL SELECT 'null_order_key', 'labor', count(*) FILTER (WHERE cod_incidencia IS NULL) FROM labor
+UNION ALL SELECT 'null_order_key', 'materials', count(*) FILTER (WHERE cod_incidencia IS NULL) FROM materials
+UNION ALL SELECT 'null_order_key', 'trips', count(*) FILTER (WHERE cod_incidencia IS NULL) FROM trips
+UNION ALL SELECT 'exact_copy', 'work_orders', (SELECT count(*) FROM work_orders) - (SELECT count(*) FROM (SELECT DISTINCT * FROM work_orders))
+UNION ALL SELECT 'exact_copy', 'labor', (SELECT count(*) FROM labor) - (SELECT count(*) FROM (SELECT DISTINCT * FROM labor))
+UNION ALL SELECT 'exact_copy', 'materials', (SELECT count(*) FROM materials) - (SELECT count(*) FROM (SELECT DISTINCT * FROM materials))
+UNION ALL SELECT 'exact_copy', 'trips', (SELECT count(*) FROM trips) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trips))
+UNION ALL SELECT 'unparsable_date', 'labor',
+  count(*) FILTER (WHERE {UNPARSABLE_SQL.format(c="fecha_inicio")}) + count(*) FILTER (WHERE {UNPARSABLE_SQL.format(c="fecha_fin")})
+FROM labor
+"""

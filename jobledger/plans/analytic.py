@@ -205,3 +205,15 @@ def planned_hours_of(work_orders: DataFrame) -> DataFrame:
     return work_orders.select(
         ORDER_KEY, "duracion_planificada", planned_hours(F.col("duracion_planificada")).alias("duracionplanificada_h")
     )
+
+JSON_SNAPSHOT_SQL = (
+    "SELECT cod_incidencia, 58 AS n_keys, CAST("
+    + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in WORK_ORDERS.fieldNames() + list(ADDED_COLUMNS))
+    + f" AS INTEGER) AS n_null FROM ({ANALYTIC_TABLE_SQL})"
+)
+
+CSV_SNAPSHOT_SQL = """
+SELECT cod_incidencia, nullif(cliente, '') AS cliente, nullif(cp_sede, '') AS cp_sede,
+  nullif(duracion_planificada, '') AS duracion_planificada, nullif(realizado, '') AS realizado
+FROM work_orders
+"""

@@ -181,3 +181,11 @@ SELECT position, cod_incidencia, margen_bruto FROM (
     cod_incidencia, margen_bruto
   FROM ({GROSS_MARGIN_SQL})) WHERE position BETWEEN 201 AND 300
 """
+
+FORMATTED_AMOUNTS_SQL = f"""
+SELECT cod_incidencia,
+  format('{{:,.2f}} €', CAST(round(venta_exact, 2) AS DECIMAL(38,2))) AS venta_txt,
+  format('{{:.2f}}%', CASE WHEN venta_exact > 0
+    THEN round(CAST(venta_exact - coste_exact AS DECIMAL(38,6)) * 100 / venta_exact, 2) ELSE 0 END) AS pct_txt
+FROM ({ORDER_MARGINS_SQL})
+"""
