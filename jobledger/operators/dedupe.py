@@ -2,8 +2,9 @@
 
 The order export may carry a key several times (a re-export, or a later status of the
 same job). The row that counts is the latest: greatest ``fecha_finalizacion`` (null
-lowest), then greatest ``estado`` (null lowest); further ties fall to the remaining
-selected columns so the choice is always deterministic.
+lowest), then greatest ``estado`` (null lowest). Rows still tied are ordered by a 64-bit
+fingerprint of their code and date columns, then by the selected columns, so every
+analysis picks the same row and the choice never depends on partitioning.
 
 Labor and trip exports may repeat a line; rows sharing ``cod_mano_obra`` or
 ``cod_desplazamiento`` are identical copies and count once. Material lines have no key and
@@ -19,6 +20,22 @@ from pyspark.sql import functions as F
 
 ORDER_KEY = "cod_incidencia"
 _LATEST_FIRST = ("fecha_finalizacion", "estado")
+# Narrow columns whose fingerprint breaks the remaining ties between rows of one key.
+TIE_COLUMNS = (
+    "cod_tipo",
+    "cod_sintoma",
+    "cod_departamento",
+    "cod_estado",
+    "cod_prioridad",
+    "fecha_incidencia",
+    "fecha_asignacion",
+    "fecha_fin_asig",
+    "cod_cliente",
+    "cod_agente",
+    "cod_sede",
+    "cod_responsable",
+    "cod_tecnico",
+)
 
 
 def latest_orders(work_orders: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -31,9 +48,11 @@ def latest_orders(work_orders: DataFrame, columns: Sequence[str] = ()) -> DataFr
     wanted = [c for c in columns if c != ORDER_KEY]
     helpers = [c for c in _LATEST_FIRST if c not in wanted]
     ordering = [F.col(c).desc_nulls_last() for c in _LATEST_FIRST]
+    ordering.append(F.col("_tie").desc())
     ordering += [F.col(c).desc_nulls_last() for c in wanted if c not in _LATEST_FIRST]
     window = Window.partitionBy(ORDER_KEY).orderBy(*ordering)
-    ranked = work_orders.select(ORDER_KEY, *wanted, *helpers).withColumn("_rank", F.row_number().over(window))
+    tie = F.xxhash64(*[F.col(c) for c in TIE_COLUMNS]).alias("_tie")
+    ranked = work_orders.select(ORDER_KEY, *wanted, *helpers, tie).withColumn("_rank", F.row_number().over(window))
     return ranked.where(F.col("_rank") == 1).select(ORDER_KEY, *wanted)
 
 

@@ -101,20 +101,21 @@ def normalize_dimensions(work_orders: DataFrame) -> DataFrame:
 # --- Reference SQL (DuckDB dialect) for tests over the same tables. ---
 
 CUSTOMER_DIMENSION_SQL = """
-SELECT cod_cliente, arg_max(cliente, (fecha_incidencia, cod_incidencia, cliente)) AS cliente,
-  arg_max(cif, (fecha_incidencia, cod_incidencia, cliente)) AS cif,
-  CAST(count(DISTINCT cod_incidencia) AS BIGINT) AS n_orders
-FROM work_orders WHERE cod_cliente IS NOT NULL GROUP BY cod_cliente
+SELECT cod_cliente, cliente, cif, n_orders FROM (
+  SELECT cod_cliente, cliente, cif,
+    CAST(count(DISTINCT cod_incidencia) OVER (PARTITION BY cod_cliente) AS BIGINT) AS n_orders,
+    row_number() OVER (PARTITION BY cod_cliente
+      ORDER BY fecha_incidencia DESC NULLS LAST, cod_incidencia DESC NULLS LAST, cliente DESC NULLS LAST) AS _rank
+  FROM work_orders WHERE cod_cliente IS NOT NULL)
+WHERE _rank = 1
 """
 
 SITE_DIMENSION_SQL = """
-SELECT cod_sede,
-  arg_max(sede, (fecha_incidencia, cod_incidencia, provincia_sede)) AS sede,
-  arg_max(direccion_sede, (fecha_incidencia, cod_incidencia, provincia_sede)) AS direccion_sede,
-  arg_max(localidad_sede, (fecha_incidencia, cod_incidencia, provincia_sede)) AS localidad_sede,
-  arg_max(cp_sede, (fecha_incidencia, cod_incidencia, provincia_sede)) AS cp_sede,
-  arg_max(provincia_sede, (fecha_incidencia, cod_incidencia, provincia_sede)) AS provincia_sede,
-  arg_max(cod_cliente, (fecha_incidencia, cod_incidencia, provincia_sede)) AS cod_cliente,
-  CAST(count(DISTINCT cod_incidencia) AS BIGINT) AS n_orders
-FROM work_orders WHERE cod_sede IS NOT NULL GROUP BY cod_sede
+SELECT cod_sede, sede, direccion_sede, localidad_sede, cp_sede, provincia_sede, cod_cliente, n_orders FROM (
+  SELECT *, CAST(count(DISTINCT cod_incidencia) OVER (PARTITION BY cod_sede) AS BIGINT) AS n_orders,
+    row_number() OVER (PARTITION BY cod_sede
+      ORDER BY fecha_incidencia DESC NULLS LAST, cod_incidencia DESC NULLS LAST, provincia_sede DESC NULLS LAST)
+      AS _rank
+  FROM work_orders WHERE cod_sede IS NOT NULL)
+WHERE _rank = 1
 """
