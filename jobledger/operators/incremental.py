@@ -98,3 +98,42 @@ FROM (SELECT 'work_orders' AS table_name, count(*) AS n FROM work_orders
       UNION ALL SELECT 'trips', count(*) FROM trips),
      (SELECT 1 AS run UNION ALL SELECT 2)
 """
+
+
+def ingest_manifest(
+    spark: SparkSession,
+    feeds: list[tuple[str, str]],
+    target_root: str,
+    run: int,
+    file_format: str = "csv",
+) -> list[tuple[str, int, str, int]]:
+    """Loads a list of ``(path, table)`` feeds, parent table first.
+
+    Each feed is read with its table's fixed schema (CSV text is cast by column name).
+    A missing feed is skipped with a warning and reported with status 'missing'; any
+    other error stops the run.
+    """
+    import logging
+
+    from jobledger.sources import files
+
+    log = logging.getLogger(__name__)
+    rank = {name: i for i, name in enumerate(LOAD_ORDER)}
+    report = []
+    for path, name in sorted(feeds, key=lambda feed: rank.get(feed[1], len(rank))):
+        try:
+            if file_format == "csv":
+                batch = files.read_csv_export(spark, path, name)
+            elif file_format == "json":
+                batch = files.read_json_export(spark, path, name)
+            else:
+                batch = spark.read.schema(SCHEMAS[name]).format(file_format).load(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            log.warning("feed %s for %s not found; skipped", path, name)
+            report.append((name, run, "missing", 0))
+            continue
+        inserted = append_new(spark, batch, f"{target_root.rstrip('/')}/{name}", name, run)
+        report.append((name, run, "ok", inserted))
+    return report

@@ -47,3 +47,22 @@ def test_new_rows_keeps_null_keys_and_batch_repeats(edge_repeated):
         (False, 4),
         (True, None),
     ]
+
+
+def test_manifest_skips_missing_feeds(spark, edge, tmp_path):
+    from jobledger.sources import files
+
+    feeds_dir = tmp_path / "feeds"
+    files.write_csv(edge.labor, str(feeds_dir / "labor"))
+    files.write_csv(edge.work_orders, str(feeds_dir / "work_orders"))
+    feeds = [
+        (str(feeds_dir / "labor"), "labor"),
+        (str(feeds_dir / "trips"), "trips"),
+        (str(feeds_dir / "work_orders"), "work_orders"),
+    ]
+    report = incremental.ingest_manifest(spark, feeds, str(tmp_path / "targets"), 1)
+    assert report == [("work_orders", 1, "ok", 5), ("labor", 1, "ok", 5), ("trips", 1, "missing", 0)]
+    again = incremental.ingest_manifest(spark, feeds, str(tmp_path / "targets"), 2)
+    assert [r[3] for r in again] == [0, 0, 0]
+    loaded = incremental.read_target(spark, str(tmp_path / "targets" / "labor"), "labor")
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, edge.labor.collect()))
