@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.operators.quality import content_digest
+from jobledger.operators.quality import content_digest, explode_copies
 from jobledger.sources.schemas import KEYS, SCHEMAS
 
 RUN_COLUMN = "load_run"
@@ -40,8 +40,8 @@ def new_lines_by_content(batch: DataFrame, target: DataFrame) -> DataFrame:
     t = target.select(*cols).groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count("*").alias("_nt"))
     t = t.select(digest.alias("_d"), "_nt")
     joined = b.join(t, "_d", "left").withColumn("_new", F.col("_nb") - F.coalesce(F.col("_nt"), F.lit(0)))
-    fresh = joined.where(F.col("_new") > 0)
-    return fresh.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_new"))).alias("_copy")).drop("_copy")
+    fresh = joined.where(F.col("_new") > 0).select(*cols, "_new")
+    return explode_copies(fresh, "_new", name="_copy").drop("_copy")
 
 
 def read_target(spark: SparkSession, path: str, name: str, before_run: int | None = None) -> DataFrame:

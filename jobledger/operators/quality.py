@@ -50,18 +50,23 @@ def _children(tables: Tables) -> list[tuple[str, DataFrame]]:
 
 
 def orphan_lines(tables: Tables) -> DataFrame:
-    """Child rows whose non-null order key matches no work order: (table_name, cod_incidencia)."""
+    """Orphan child lines per table and unknown order key: (table_name, cod_incidencia, n_lines).
+
+    Child keys are counted per (table, key) before the anti join, so an order holding a
+    large share of all lines reaches the join as one row per task, not as raw lines.
+    """
     keys = order_keys(tables.work_orders)
     parts = [
         df.select(F.lit(name).alias("table_name"), ORDER_KEY).where(F.col(ORDER_KEY).isNotNull())
         for name, df in _children(tables)
     ]
-    return _union_all(parts).join(keys, ORDER_KEY, "left_anti")
+    counts = _union_all(parts).groupBy("table_name", ORDER_KEY).agg(F.count("*").alias("n_lines"))
+    return counts.join(keys, ORDER_KEY, "left_anti").select("table_name", ORDER_KEY, "n_lines")
 
 
 def foreign_key_audit(tables: Tables) -> DataFrame:
     """Orphan child lines per table and unknown order key, repeats counted."""
-    return orphan_lines(tables).groupBy("table_name", ORDER_KEY).agg(F.count("*").alias("n_lines"))
+    return orphan_lines(tables)
 
 
 # Columns the source declares mandatory.
@@ -106,16 +111,38 @@ def content_digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws("|", *[_canonical(F.col(f"`{c}`")) for c in columns]), 256)
 
 
+COPY_CHUNK = 100_000
+
+
+def explode_copies(df: DataFrame, count: str, first: str | None = None, name: str = "occurrence") -> DataFrame:
+    """Turns each row carrying a copy count into that many rows numbered 1..n.
+
+    With ``first`` given, numbering starts at that column's value instead of 1 (rows
+    ``first .. first + n - 1``). Large counts are first cut into chunks of at most
+    ``COPY_CHUNK`` copies, spread over tasks by a repartition, so no task generates more
+    than one chunk of a group even when one group holds a large share of all rows.
+    """
+    start = F.col(first) if first else F.lit(1).cast("bigint")
+    n = F.col(count).cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(COPY_CHUNK)).cast("bigint"))
+    cols = [c for c in df.columns if c not in (count, first)]
+    cut = df.select(*cols, start.alias("_start"), n.alias("_n"), F.explode(chunks).alias("_chunk"))
+    cut = cut.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in cols], F.col("_chunk")))
+    lo = F.col("_start") + F.col("_chunk") * F.lit(COPY_CHUNK)
+    hi = F.least(F.col("_start") + F.col("_n") - 1, lo + F.lit(COPY_CHUNK - 1))
+    return cut.select(*cols, F.explode(F.sequence(lo, hi)).alias(name))
+
+
 def with_occurrence(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every row plus ``occurrence``: its number (1, 2, ...) among rows identical in ``columns``.
 
     Identical rows are counted by a grouped aggregate (pre-aggregated map-side) and
-    regenerated with ``explode(sequence(1, n))``, so no sort or window is needed and a row
-    repeated many times never lands in one task as raw rows.
+    regenerated by ``explode_copies``, so no sort or window is needed and a row repeated
+    many times never lands in one task as raw rows.
     """
     columns = list(columns or df.columns)
     counted = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count("*").alias("_n"))
-    return counted.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("occurrence"))
+    return explode_copies(counted, "_n")
 
 
 def surrogate_keys(materials: DataFrame) -> DataFrame:
@@ -222,7 +249,7 @@ def quality_report(tables: Tables) -> DataFrame:
         parts.append(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
             F.lit("repeated_key").alias("check_name"), F.lit(name).alias("table_name"), "n"
         ))
-    orphans = orphan_lines(tables).groupBy("table_name").agg(F.count("*").alias("n"))
+    orphans = orphan_lines(tables).groupBy("table_name").agg(F.sum("n_lines").alias("n"))
     child_names = spark.createDataFrame([(n,) for n, _ in _children(tables)], "table_name string")
     parts.append(
         child_names.join(orphans, "table_name", "left").select(
@@ -234,7 +261,9 @@ def quality_report(tables: Tables) -> DataFrame:
             F.lit("null_order_key").alias("check_name"), F.lit(name).alias("table_name"), "n"
         ))
     for name, df in [("work_orders", tables.work_orders), *_children(tables)]:
-        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("_n"))
+        # Rows are compared by a SHA-256 digest of all their values, so the shuffle
+        # carries 32 bytes per row instead of the row's free text.
+        copies = df.groupBy(content_digest(df.columns).alias("_d")).agg(F.count("*").alias("_n"))
         parts.append(copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("n")).select(
             F.lit("exact_copy").alias("check_name"), F.lit(name).alias("table_name"), "n"
         ))

@@ -62,3 +62,10 @@ def test_quality_report(edge_repeated):
     assert rows[("exact_copy", "work_orders")] == 1
     assert rows[("exact_copy", "labor")] == 1
     assert rows[("unparsable_date", "labor")] == 1
+
+
+def test_explode_copies_splits_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPY_CHUNK", 3)
+    df = spark.createDataFrame([("a", 7), ("b", 1)], "v string, n bigint")
+    rows = sorted((r.v, r.occurrence) for r in quality.explode_copies(df, "n").collect())
+    assert rows == [("a", i) for i in range(1, 8)] + [("b", 1)]
