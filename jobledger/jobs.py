@@ -16,8 +16,7 @@ from jobledger.sources.tables import table_path
 from jobledger.streaming import labor_hours, trip_feed
 from jobledger.session import run_folder
 from jobledger.sources import files
-from jobledger.sources.tables import read_table
-from jobledger.sources.tables import read_tables
+from jobledger.sources.tables import read_table, read_tables
 
 
 def gross_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,6 +381,21 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(read_tables(spark, tables_dir))
 
 
+def zone_travel_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel cost, sale, margin and unbilled share per trip zone."""
+    return insights.zone_travel_margin(read_table(spark, tables_dir, "trips"))
+
+
+def order_cycle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from report to close per job type and province."""
+    return insights.order_cycle_time(read_tables(spark, tables_dir))
+
+
+def customer_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sale and margin per customer name, with the change from the month before."""
+    return insights.customer_monthly_trend(read_tables(spark, tables_dir))
+
+
 # --- Dimensions ---
 
 

@@ -372,3 +372,106 @@ SELECT cod_incidencia, cod_pieza, descripcion, precio_coste, precio_venta,
 FROM materials
 WHERE coalesce(trim(cod_pieza) = '0', false) OR coalesce(precio_coste = 0 AND precio_venta = 0, false)
 """
+
+
+# --- Further operations reports ---
+
+
+def zone_travel_margin(trips: DataFrame) -> DataFrame:
+    """Travel cost, sale and margin per trip zone, with the share of unbilled trips.
+
+    Trips are counted once per key. The zone name is the greatest name written for the
+    code. The zone holding a third of all trips is pre-aggregated map-side.
+    """
+    lines = trip_lines(trips, "cod_zona", "nombre_zona")
+    unbilled = _unbilled(F.col("coste"), F.col("venta"))
+    agg = lines.groupBy("cod_zona").agg(
+        F.max("nombre_zona").alias("nombre_zona"),
+        F.count("*").alias("n_trips"),
+        F.count_if(unbilled).alias("n_unbilled"),
+        F.coalesce(F.sum("coste"), F.lit(0)).alias("_c"),
+        F.coalesce(F.sum("venta"), F.lit(0)).alias("_v"),
+    )
+    return agg.select(
+        "cod_zona",
+        "nombre_zona",
+        "n_trips",
+        "n_unbilled",
+        (F.col("n_unbilled") / F.col("n_trips")).cast("double").alias("unbilled_share"),
+        money.cents(F.col("_c")).alias("coste"),
+        money.cents(F.col("_v")).alias("venta"),
+        money.cents(F.col("_v") - F.col("_c")).alias("margen"),
+    )
+
+
+def order_cycle_time(tables: Tables) -> DataFrame:
+    """Hours from report to close of finished orders, per job type and province.
+
+    Uses each order's latest row; orders without a close time, or closed before they were
+    reported, are left out. Reports count, mean, shortest and longest cycle.
+    """
+    orders = latest_orders(tables.work_orders, ["tipo", "provincia_sede", "fecha_incidencia", "fecha_finalizacion"])
+    seconds = F.timestamp_diff("SECOND", F.col("fecha_incidencia"), F.col("fecha_finalizacion"))
+    closed = orders.select("tipo", "provincia_sede", seconds.alias("_s")).where(F.col("_s") >= 0)
+    hours = F.col("_s").cast("double") / F.lit(3600.0)
+    return closed.groupBy("tipo", "provincia_sede").agg(
+        F.count("*").alias("n_closed"),
+        F.avg(hours).alias("avg_hours"),
+        F.min(hours).alias("min_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
+def customer_monthly_trend(tables: Tables) -> DataFrame:
+    """Per customer name and month: sale and margin, and the margin change from the
+    customer's previous month with orders.
+
+    The window runs per customer over its monthly totals (at most one row per month),
+    so even the largest account is a few dozen rows.
+    """
+    view = dashboard_view(tables)
+    month = F.trunc(F.col("fecha_incidencia"), "month")
+    monthly = view.where(F.col("fecha_incidencia").isNotNull()).groupBy("cliente", month.alias("month")).agg(
+        F.count("*").alias("n_intervenciones"), F.sum("venta_total").alias("_v"), F.sum("margen").alias("_m")
+    )
+    by_customer = Window.partitionBy("cliente").orderBy("month")
+    previous = F.lag(F.col("_m")).over(by_customer)
+    return monthly.select(
+        "cliente",
+        "month",
+        "n_intervenciones",
+        money.cents(F.col("_v")).alias("venta_total"),
+        money.cents(F.col("_m")).alias("margen"),
+        money.cents(F.col("_m") - previous).alias("margen_change"),
+    )
+
+
+ZONE_TRAVEL_MARGIN_SQL = f"""
+SELECT cod_zona, max(nombre_zona) AS nombre_zona, CAST(count(*) AS BIGINT) AS n_trips,
+  CAST(count(*) FILTER (WHERE precio_coste > 0 AND precio_venta = 0) AS BIGINT) AS n_unbilled,
+  CAST(count(*) FILTER (WHERE precio_coste > 0 AND precio_venta = 0) AS DOUBLE) / count(*) AS unbilled_share,
+  CAST(round(coalesce(sum(precio_coste), 0), 2) AS DECIMAL(20,2)) AS coste,
+  CAST(round(coalesce(sum(precio_venta), 0), 2) AS DECIMAL(20,2)) AS venta,
+  CAST(round(coalesce(sum(precio_venta), 0) - coalesce(sum(precio_coste), 0), 2) AS DECIMAL(20,2)) AS margen
+FROM {_TRIPS_ONCE_SQL} GROUP BY cod_zona
+"""
+
+ORDER_CYCLE_TIME_SQL = """
+SELECT tipo, provincia_sede, CAST(count(*) AS BIGINT) AS n_closed, avg(h) AS avg_hours, min(h) AS min_hours,
+  max(h) AS max_hours
+FROM (SELECT tipo, provincia_sede, date_diff('second', fecha_incidencia, fecha_finalizacion) / 3600.0 AS h
+      FROM (SELECT * EXCLUDE (_rank) FROM (SELECT *, row_number() OVER (PARTITION BY cod_incidencia
+              ORDER BY fecha_finalizacion DESC NULLS LAST, estado DESC NULLS LAST) AS _rank FROM work_orders)
+            WHERE _rank = 1)
+      WHERE date_diff('second', fecha_incidencia, fecha_finalizacion) >= 0)
+GROUP BY tipo, provincia_sede
+"""
+
+CUSTOMER_MONTHLY_TREND_SQL = f"""
+SELECT cliente, month, n_intervenciones, CAST(round(v, 2) AS DECIMAL(20,2)) AS venta_total,
+  CAST(round(m, 2) AS DECIMAL(20,2)) AS margen,
+  CAST(round(m - lag(m) OVER (PARTITION BY cliente ORDER BY month), 2) AS DECIMAL(20,2)) AS margen_change
+FROM (SELECT cliente, CAST(date_trunc('month', fecha_incidencia) AS DATE) AS month,
+        CAST(count(*) AS BIGINT) AS n_intervenciones, sum(venta_total) AS v, sum(margen) AS m
+      FROM ({DASHBOARD_VIEW_SQL}) WHERE fecha_incidencia IS NOT NULL GROUP BY 1, 2)
+"""

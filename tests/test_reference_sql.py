@@ -79,6 +79,9 @@ CASES = {
     "load_exports": (jobs.load_exports, incremental.LOAD_EXPORTS_REPORT_SQL),
     "trip_feed_stream_load": (jobs.trip_feed_stream_load, trip_feed.TRIP_FEED_TARGET_SQL),
     "labor_hours_stream": (jobs.labor_hours_stream, rollups.HOURS_PER_ORDER_SQL),
+    "zone_travel_margin": (jobs.zone_travel_margin, insights.ZONE_TRAVEL_MARGIN_SQL),
+    "order_cycle_time": (jobs.order_cycle_time, insights.ORDER_CYCLE_TIME_SQL),
+    "customer_monthly_trend": (jobs.customer_monthly_trend, insights.CUSTOMER_MONTHLY_TREND_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
