@@ -36,11 +36,14 @@ def latest_by_code(
     """One row per non-null code: the attributes of its latest row and its order count.
 
     Latest is the greatest ``fecha_incidencia``, then ``cod_incidencia``, then the tie
-    breaker (null lowest). A single grouped aggregate with ``max_by`` does it, so a code
-    holding a large share of all orders is reduced map-side like any other.
+    breaker (null lowest); the attribute values themselves end the ordering, so the pick
+    is the same on every run and retry. A single grouped aggregate with ``max_by`` does
+    it, so a code holding a large share of all orders is reduced map-side like any other.
     """
     tie_breaker = tie_breaker or attributes[0]
-    rank = F.struct(F.col("fecha_incidencia"), F.col(ORDER_KEY), F.col(tie_breaker))
+    rank = F.struct(
+        F.col("fecha_incidencia"), F.col(ORDER_KEY), F.col(tie_breaker), *[F.col(a) for a in attributes]
+    )
     values = F.struct(*[F.col(a) for a in attributes])
     agg = (
         work_orders.where(F.col(code).isNotNull())
