@@ -28,12 +28,9 @@ def test_surrogate_keys_are_unique_and_stable(spark, edge):
 
 
 def test_null_differs_from_empty_text(spark):
-    from pyspark.sql import functions as F
-
-    df = spark.createDataFrame([(None, "x"), ("", "x")], "a string, b string")
+    df = spark.createDataFrame([(None, "x"), ("", "x"), ("x", None)], "a string, b string")
     digests = [r[0] for r in df.select(quality.content_digest(["a", "b"])).collect()]
-    assert digests[0] != digests[1]
-    del F
+    assert len(set(digests)) == 3
 
 
 def test_field_warnings_and_domains(edge):
