@@ -6,7 +6,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins from measured
 # sizes (broadcasting only what is proven small), coalesces small shuffle partitions and
@@ -43,10 +43,12 @@ def shared_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
     neither is set, as on a laptop or in tests, a fresh local folder is made and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="jobledger-")
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -54,3 +56,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     stamp = _dt.datetime.now().strftime("%Y%m%d_%H%M%S")
     return f"{shared_root(spark)}/jobledger/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def reliable(df: DataFrame) -> DataFrame:
+    """Materialises a DataFrame into the shared checkpoint folder and cuts its lineage.
+
+    Used where one intermediate feeds several outputs: it is computed once, and a lost
+    executor costs a re-read of the written files, not a recomputation from the exports.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
