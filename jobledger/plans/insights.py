@@ -381,22 +381,30 @@ def zone_travel_margin(trips: DataFrame) -> DataFrame:
     """Travel cost, sale and margin per trip zone, with the share of unbilled trips.
 
     Trips are counted once per key. The zone name is the greatest name written for the
-    code. The zone holding a third of all trips is pre-aggregated map-side.
+    code. Sums are first taken per (zone, name) in a hash aggregate with a map-side
+    partial step, so the zone holding a third of all trips is pre-aggregated, and the
+    name is chosen over that small result.
     """
     lines = trip_lines(trips, "cod_zona", "nombre_zona")
     unbilled = _unbilled(F.col("coste"), F.col("venta"))
-    agg = lines.groupBy("cod_zona").agg(
+    per_name = lines.groupBy("cod_zona", "nombre_zona").agg(
+        F.count("*").alias("_n"),
+        F.count_if(unbilled).alias("_u"),
+        F.sum("coste").alias("_c"),
+        F.sum("venta").alias("_v"),
+    )
+    agg = per_name.groupBy("cod_zona").agg(
         F.max("nombre_zona").alias("nombre_zona"),
-        F.count("*").alias("n_trips"),
-        F.count_if(unbilled).alias("n_unbilled"),
-        F.coalesce(F.sum("coste"), F.lit(0)).alias("_c"),
-        F.coalesce(F.sum("venta"), F.lit(0)).alias("_v"),
+        F.sum("_n").alias("n_trips"),
+        F.sum("_u").alias("n_unbilled"),
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("_c"),
+        F.coalesce(F.sum("_v"), F.lit(0)).alias("_v"),
     )
     return agg.select(
         "cod_zona",
         "nombre_zona",
-        "n_trips",
-        "n_unbilled",
+        F.col("n_trips").cast("bigint").alias("n_trips"),
+        F.col("n_unbilled").cast("bigint").alias("n_unbilled"),
         (F.col("n_unbilled") / F.col("n_trips")).cast("double").alias("unbilled_share"),
         money.cents(F.col("_c")).alias("coste"),
         money.cents(F.col("_v")).alias("venta"),
