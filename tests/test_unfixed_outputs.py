@@ -36,6 +36,7 @@ def test_lenient_numbers_match_a_plain_parser(spark, sf001):
 def test_lenient_number_odd_texts(spark):
     from jobledger.functions.money import lenient_number
 
+    # Made-up malformed and well-formed number texts.
     texts = ["12abc", " 7 ", "", None, "1e3", "-2.5", "abc", "0"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(lenient_number(F.col("t"), 0)).collect()]
