@@ -110,21 +110,51 @@ def province_key(col: F.Column) -> F.Column:
     return F.upper(F.translate(F.trim(col), ACCENTED, PLAIN))
 
 
+def _branch_order_facts(tables: Tables) -> DataFrame:
+    """Per order, in one pass over the stacked children: exact cost and sale, number of
+    distinct trips, and labor sale and worked seconds over entries with known hours."""
+    from jobledger.operators.ledger import LABOR, MATERIAL, TRIP, labor_lines, material_lines
+
+    labor = labor_lines(tables.labor, "fecha_inicio", "fecha_fin").select(
+        ORDER_KEY,
+        F.lit(LABOR).alias("kind"),
+        "coste",
+        "venta",
+        entry_seconds(F.col("fecha_inicio"), F.col("fecha_fin")).alias("segundos"),
+    )
+    mats = material_lines(tables.materials).select(
+        ORDER_KEY, F.lit(MATERIAL).alias("kind"), "coste", "venta", F.lit(None).cast("bigint").alias("segundos")
+    )
+    trips = trip_lines(tables.trips).select(
+        ORDER_KEY, F.lit(TRIP).alias("kind"), "coste", "venta", F.lit(None).cast("bigint").alias("segundos")
+    )
+    lines = labor.unionByName(mats).unionByName(trips).where(F.col(ORDER_KEY).isNotNull())
+    timed = (F.col("kind") == F.lit(LABOR)) & F.col("segundos").isNotNull()
+    return lines.groupBy(ORDER_KEY).agg(
+        F.coalesce(F.sum("venta"), F.lit(0)).alias("_venta"),
+        F.coalesce(F.sum("coste"), F.lit(0)).alias("_coste"),
+        F.count_if(F.col("kind") == F.lit(TRIP)).alias("n_trips"),
+        F.sum(F.when(timed, F.col("venta"))).alias("labor_sale"),
+        F.sum(F.when(timed, F.col("segundos"))).alias("labor_seconds"),
+    )
+
+
 def branch_benchmark(tables: Tables) -> DataFrame:
     """Provinces compared on margin %, trips per order and labor sale per worked hour,
-    with each province's gap to the best margin %."""
-    view = dashboard_view(tables).select(
-        ORDER_KEY, province_key(F.col("provincia_sede")).alias("provincia"), "venta_total", "coste_total"
+    with each province's gap to the best margin %.
+
+    Orders and margins are those of the profitability view (latest row, unknown-order
+    lines ignored, orders without lines at 0); all per-order facts come from one
+    aggregate of the stacked child lines.
+    """
+    orders = latest_orders(tables.work_orders, ["provincia_sede"]).select(
+        ORDER_KEY, province_key(F.col("provincia_sede")).alias("provincia")
     ).where(F.col("provincia").isNotNull())
-    trips = (
-        trip_lines(tables.trips).where(F.col(ORDER_KEY).isNotNull()).groupBy(ORDER_KEY).agg(F.count("*").alias("n_trips"))
-    )
-    labor = _labor_sale_hours(tables.labor)
-    per_order = view.join(trips, ORDER_KEY, "left").join(labor, ORDER_KEY, "left")
+    per_order = orders.join(_branch_order_facts(tables), ORDER_KEY, "left")
     agg = per_order.groupBy("provincia").agg(
         F.count("*").alias("n_orders"),
-        F.sum("venta_total").alias("_v"),
-        F.sum("coste_total").alias("_c"),
+        F.sum(money.cents_or_zero(F.col("_venta"))).alias("_v"),
+        F.sum(money.cents_or_zero(F.col("_coste"))).alias("_c"),
         F.coalesce(F.sum("n_trips"), F.lit(0)).alias("_trips"),
         F.sum("labor_sale").alias("_lsale"),
         F.sum("labor_seconds").alias("_lsec"),
@@ -144,19 +174,6 @@ def branch_benchmark(tables: Tables) -> DataFrame:
     return scored.withColumn("gap_to_best", (best - F.col("margin_pct")).cast("double"))
 
 
-def _labor_sale_hours(labor: DataFrame) -> DataFrame:
-    """Per order: labor sale and worked seconds over entries whose hours are known."""
-    lines = distinct_lines(
-        labor.select("cod_mano_obra", ORDER_KEY, "fecha_inicio", "fecha_fin", "venta"), "cod_mano_obra"
-    ).where(F.col(ORDER_KEY).isNotNull())
-    timed = lines.withColumn("segundos", entry_seconds(F.col("fecha_inicio"), F.col("fecha_fin"))).where(
-        F.col("segundos").isNotNull()
-    )
-    return timed.groupBy(ORDER_KEY).agg(
-        F.sum("venta").alias("labor_sale"), F.sum("segundos").alias("labor_seconds")
-    )
-
-
 def preventive_candidates(tables: Tables, k: int = 10) -> DataFrame:
     """Customers with the most corrective jobs, as leads for maintenance contracts."""
     orders = latest_orders(tables.work_orders, ["cod_cliente", "tipo"]).where(F.col("cod_cliente").isNotNull())
