@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 CENTS = DecimalType(20, 2)
+# Every amount carries at most 4 decimal places (units x unit price), so ten-thousandths
+# of a euro count it exactly.
+UNITS_PER_EURO = 10_000
+
+
+def exact_sum(amount: Column) -> Column:
+    """Exact sum of amounts with up to 4 decimal places, as ``decimal(35,4)``.
+
+    The amounts are added as whole ten-thousandths in a ``bigint`` buffer, which keeps
+    the aggregate on fast fixed-width arithmetic instead of wide decimal buffers; ANSI
+    mode raises on overflow instead of wrapping. Null when every amount is null.
+    """
+    units = (amount * F.lit(UNITS_PER_EURO)).cast("bigint")
+    return F.sum(units).cast(DecimalType(30, 0)) * F.lit(Decimal("0.0001"))
 
 
 def cents(amount: Column) -> Column:

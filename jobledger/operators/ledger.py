@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.functions.money import units_at_least_one
+from jobledger.functions.money import exact_sum, units_at_least_one
 from jobledger.operators.dedupe import ORDER_KEY, distinct_lines
 from jobledger.sources.tables import Tables
 
@@ -99,8 +99,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
     short = {LABOR: "horas", MATERIAL: "mat", TRIP: "desp"}
     aggs = [F.count_if(F.col("kind") == F.lit(k)).alias(f"n_{k}") for k in KINDS]
     for kind in KINDS:
-        aggs.append(F.sum(_of(kind, "coste")).alias(f"coste_{short[kind]}"))
-        aggs.append(F.sum(_of(kind, "venta")).alias(f"venta_{short[kind]}"))
+        aggs.append(exact_sum(_of(kind, "coste")).alias(f"coste_{short[kind]}"))
+        aggs.append(exact_sum(_of(kind, "venta")).alias(f"venta_{short[kind]}"))
     return lines.where(F.col(ORDER_KEY).isNotNull()).groupBy(ORDER_KEY).agg(*aggs)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from jobledger.functions.alerts import is_uncatalogued
+from jobledger.functions.money import exact_sum
 from jobledger.functions.hours import entry_seconds, is_unparsable, parse_wallclock
 from jobledger.operators.dedupe import ORDER_KEY, distinct_lines
 from jobledger.operators.ledger import labor_lines, material_amounts, trip_lines
@@ -24,8 +25,8 @@ def labor_totals(labor: DataFrame) -> DataFrame:
     lines = labor_lines(_keyed(labor))
     return lines.groupBy(ORDER_KEY).agg(
         F.count("*").alias("n_lines"),
-        F.coalesce(F.sum("coste"), F.lit(0)).cast(EXACT2).alias("coste"),
-        F.coalesce(F.sum("venta"), F.lit(0)).cast(EXACT2).alias("venta"),
+        F.coalesce(exact_sum(F.col("coste")), F.lit(0)).cast(EXACT2).alias("coste"),
+        F.coalesce(exact_sum(F.col("venta")), F.lit(0)).cast(EXACT2).alias("venta"),
     )
 
 
@@ -34,8 +35,8 @@ def trip_totals(trips: DataFrame) -> DataFrame:
     lines = trip_lines(_keyed(trips))
     return lines.groupBy(ORDER_KEY).agg(
         F.count("*").alias("n_lines"),
-        F.coalesce(F.sum("coste"), F.lit(0)).cast(EXACT2).alias("coste"),
-        F.coalesce(F.sum("venta"), F.lit(0)).cast(EXACT2).alias("venta"),
+        F.coalesce(exact_sum(F.col("coste")), F.lit(0)).cast(EXACT2).alias("coste"),
+        F.coalesce(exact_sum(F.col("venta")), F.lit(0)).cast(EXACT2).alias("venta"),
     )
 
 
@@ -58,8 +59,8 @@ def material_totals(materials: DataFrame) -> DataFrame:
     coste, venta = material_amounts(_keyed(materials))
     return _keyed(materials).groupBy(ORDER_KEY).agg(
         F.count("*").alias("n_lines"),
-        F.coalesce(F.sum(coste), F.lit(0)).cast(EXACT4).alias("coste"),
-        F.coalesce(F.sum(venta), F.lit(0)).cast(EXACT4).alias("venta"),
+        F.coalesce(exact_sum(coste), F.lit(0)).cast(EXACT4).alias("coste"),
+        F.coalesce(exact_sum(venta), F.lit(0)).cast(EXACT4).alias("venta"),
     )
 
 

@@ -58,16 +58,16 @@ def order_enrichment(tables: Tables) -> DataFrame:
     )
     lines = seconds.unionByName(mats).unionByName(trips).where(F.col(ORDER_KEY).isNotNull())
 
-    def present(kind: str, value: F.Column) -> F.Column:
+    def present(kind: str, value: F.Column, total=F.sum) -> F.Column:
         has = F.count_if(F.col("kind") == F.lit(kind)) > 0
-        return F.when(has, F.coalesce(F.sum(F.when(F.col("kind") == F.lit(kind), value)), F.lit(0)))
+        return F.when(has, F.coalesce(total(F.when(F.col("kind") == F.lit(kind), value)), F.lit(0)))
 
     agg = lines.groupBy(ORDER_KEY).agg(
         present(LABOR, F.col("segundos")).alias("_segundos"),
-        present(MATERIAL, F.col("coste")).alias("_mat_coste"),
-        present(MATERIAL, F.col("venta")).alias("_mat_venta"),
-        present(TRIP, F.col("coste")).alias("_trip_coste"),
-        present(TRIP, F.col("venta")).alias("_trip_venta"),
+        present(MATERIAL, F.col("coste"), money.exact_sum).alias("_mat_coste"),
+        present(MATERIAL, F.col("venta"), money.exact_sum).alias("_mat_venta"),
+        present(TRIP, F.col("coste"), money.exact_sum).alias("_trip_coste"),
+        present(TRIP, F.col("venta"), money.exact_sum).alias("_trip_venta"),
     )
     return agg.select(
         ORDER_KEY,

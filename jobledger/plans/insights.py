@@ -41,7 +41,7 @@ def unbilled_trips(trips: DataFrame) -> DataFrame:
     agg = lines.groupBy("cod_zona", "cod_usuario").agg(
         F.count("*").alias("n_trips"),
         F.count_if(unbilled).alias("n_unbilled"),
-        F.coalesce(F.sum(F.when(unbilled, F.col("coste"))), F.lit(0)).alias("_lost"),
+        F.coalesce(money.exact_sum(F.when(unbilled, F.col("coste"))), F.lit(0)).alias("_lost"),
     )
     return agg.select(
         "cod_zona",
@@ -56,8 +56,8 @@ def unbilled_trips(trips: DataFrame) -> DataFrame:
 def _order_trip_sums(trips: DataFrame) -> DataFrame:
     lines = trip_lines(trips).where(F.col(ORDER_KEY).isNotNull())
     return lines.groupBy(ORDER_KEY).agg(
-        F.coalesce(F.sum("coste"), F.lit(0)).alias("trip_cost"),
-        F.coalesce(F.sum("venta"), F.lit(0)).alias("trip_sale"),
+        F.coalesce(money.exact_sum(F.col("coste")), F.lit(0)).alias("trip_cost"),
+        F.coalesce(money.exact_sum(F.col("venta")), F.lit(0)).alias("trip_sale"),
     )
 
 
@@ -131,10 +131,10 @@ def _branch_order_facts(tables: Tables) -> DataFrame:
     lines = labor.unionByName(mats).unionByName(trips).where(F.col(ORDER_KEY).isNotNull())
     timed = (F.col("kind") == F.lit(LABOR)) & F.col("segundos").isNotNull()
     return lines.groupBy(ORDER_KEY).agg(
-        F.coalesce(F.sum("venta"), F.lit(0)).alias("_venta"),
-        F.coalesce(F.sum("coste"), F.lit(0)).alias("_coste"),
+        F.coalesce(money.exact_sum(F.col("venta")), F.lit(0)).alias("_venta"),
+        F.coalesce(money.exact_sum(F.col("coste")), F.lit(0)).alias("_coste"),
         F.count_if(F.col("kind") == F.lit(TRIP)).alias("n_trips"),
-        F.sum(F.when(timed, F.col("venta"))).alias("labor_sale"),
+        money.exact_sum(F.when(timed, F.col("venta"))).alias("labor_sale"),
         F.sum(F.when(timed, F.col("segundos"))).alias("labor_seconds"),
     )
 
@@ -407,8 +407,8 @@ def zone_travel_margin(trips: DataFrame) -> DataFrame:
     per_name = lines.groupBy("cod_zona", "nombre_zona").agg(
         F.count("*").alias("_n"),
         F.count_if(unbilled).alias("_u"),
-        F.sum("coste").alias("_c"),
-        F.sum("venta").alias("_v"),
+        money.exact_sum(F.col("coste")).alias("_c"),
+        money.exact_sum(F.col("venta")).alias("_v"),
     )
     agg = per_name.groupBy("cod_zona").agg(
         F.max("nombre_zona").alias("nombre_zona"),

@@ -89,3 +89,15 @@ def test_dashboard_selections(edge):
     )
     shares = dashboard.status_distribution(view).collect()
     assert abs(sum(r.share for r in shares) - 1.0) < 1e-12
+
+
+def test_exact_sum_keeps_every_digit(spark):
+    from pyspark.sql import functions as F
+
+    from jobledger.functions.money import exact_sum
+
+    values = ["0.0001", "9999999999.99", "-0.0049", "123.4567", None]
+    df = spark.createDataFrame([(Decimal(v) if v else None,) for v in values], "a decimal(25,4)")
+    got = df.agg(exact_sum(F.col("a"))).first()[0]
+    assert got == sum(Decimal(v) for v in values if v)
+    assert df.where("a is null").agg(exact_sum(F.col("a"))).first()[0] is None
