@@ -153,8 +153,8 @@ def branch_benchmark(tables: Tables) -> DataFrame:
     per_order = orders.join(_branch_order_facts(tables), ORDER_KEY, "left")
     agg = per_order.groupBy("provincia").agg(
         F.count("*").alias("n_orders"),
-        F.sum(money.cents_or_zero(F.col("_venta"))).alias("_v"),
-        F.sum(money.cents_or_zero(F.col("_coste"))).alias("_c"),
+        money.exact_sum(money.cents_or_zero(F.col("_venta"))).alias("_v"),
+        money.exact_sum(money.cents_or_zero(F.col("_coste"))).alias("_c"),
         F.coalesce(F.sum("n_trips"), F.lit(0)).alias("_trips"),
         F.sum("labor_sale").alias("_lsale"),
         F.sum("labor_seconds").alias("_lsec"),
@@ -237,8 +237,8 @@ def technician_hours(labor: DataFrame) -> DataFrame:
     agg = timed.groupBy("cod_usuario").agg(
         F.count("*").alias("n_entries"),
         F.sum("segundos").alias("_sec"),
-        F.coalesce(F.sum("coste"), F.lit(0)).alias("_c"),
-        F.coalesce(F.sum("venta"), F.lit(0)).alias("_v"),
+        F.coalesce(money.exact_sum(F.col("coste")), F.lit(0)).alias("_c"),
+        F.coalesce(money.exact_sum(F.col("venta")), F.lit(0)).alias("_v"),
     )
     hours = F.coalesce(F.col("_sec"), F.lit(0)).cast("double") / F.lit(3600.0)
     return agg.select(
@@ -457,7 +457,7 @@ def customer_monthly_trend(tables: Tables) -> DataFrame:
     view = dashboard_view(tables)
     month = F.trunc(F.col("fecha_incidencia"), "month")
     monthly = view.where(F.col("fecha_incidencia").isNotNull()).groupBy("cliente", month.alias("month")).agg(
-        F.count("*").alias("n_intervenciones"), F.sum("venta_total").alias("_v"), F.sum("margen").alias("_m")
+        F.count("*").alias("n_intervenciones"), money.exact_sum(F.col("venta_total")).alias("_v"), money.exact_sum(F.col("margen")).alias("_m")
     )
     by_customer = Window.partitionBy("cliente").orderBy("month")
     previous = F.lag(F.col("_m")).over(by_customer)
