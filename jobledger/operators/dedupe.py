@@ -51,7 +51,8 @@ def latest_orders(work_orders: DataFrame, columns: Sequence[str] = ()) -> DataFr
     ordering.append(F.col("_tie").desc())
     ordering += [F.col(c).desc_nulls_last() for c in wanted if c not in _LATEST_FIRST]
     window = Window.partitionBy(ORDER_KEY).orderBy(*ordering)
-    tie = F.xxhash64(*[F.col(c) for c in TIE_COLUMNS]).alias("_tie")
+    present = [c for c in TIE_COLUMNS if c in work_orders.columns]
+    tie = (F.xxhash64(*[F.col(c) for c in present]) if present else F.lit(0).cast("bigint")).alias("_tie")
     ranked = work_orders.select(ORDER_KEY, *wanted, *helpers, tie).withColumn("_rank", F.row_number().over(window))
     return ranked.where(F.col("_rank") == 1).select(ORDER_KEY, *wanted)
 

@@ -101,3 +101,11 @@ def test_exact_sum_keeps_every_digit(spark):
     got = df.agg(exact_sum(F.col("a"))).first()[0]
     assert got == sum(Decimal(v) for v in values if v)
     assert df.where("a is null").agg(exact_sum(F.col("a"))).first()[0] is None
+
+
+def test_latest_orders_on_a_projection(edge_repeated):
+    from jobledger.operators.dedupe import latest_orders
+
+    slim = edge_repeated.work_orders.select("cod_incidencia", "estado", "fecha_finalizacion", "cliente")
+    rows = {r.cod_incidencia: r.estado for r in latest_orders(slim, ["estado", "cliente"]).collect()}
+    assert rows[2] == "Finalizado" and len(rows) == 5
