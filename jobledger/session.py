@@ -17,6 +17,8 @@ ADAPTIVE = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
 }
+# Stream de-duplication keeps every key seen; RocksDB keeps that state on local disk.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "jobledger") -> SparkSession:
@@ -28,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
             "spark.sql.shuffle.partitions": str(shuffle_partitions),
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         }
     )
     for key, value in settings.items():
