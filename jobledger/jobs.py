@@ -396,6 +396,16 @@ def customer_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.customer_monthly_trend(read_tables(spark, tables_dir))
 
 
+def material_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost, sale and markup per part and brand."""
+    return insights.material_markup(read_table(spark, tables_dir, "materials"))
+
+
+def technician_weekly_hours(spark: SparkSession, tables_dir: str, standard_hours: float = 40.0) -> DataFrame:
+    """Worked hours per technician and week against a standard week."""
+    return insights.technician_weekly_hours(read_table(spark, tables_dir, "labor"), standard_hours)
+
+
 # --- Dimensions ---
 
 

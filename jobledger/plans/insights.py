@@ -9,11 +9,11 @@ from pyspark.sql.types import DecimalType
 
 from jobledger.functions import money
 from jobledger.functions.alerts import is_uncatalogued
-from jobledger.functions.hours import entry_seconds
+from jobledger.functions.hours import entry_seconds, parse_wallclock
 from jobledger.functions.status import CORRECTIVE, PREVENTIVE, is_pending
 from jobledger.operators.dedupe import ORDER_KEY, distinct_lines, latest_orders
-from jobledger.operators.ledger import trip_lines
-from jobledger.operators.rollups import ENTRY_SECONDS_SQL
+from jobledger.operators.ledger import material_amounts, trip_lines
+from jobledger.operators.rollups import ENTRY_SECONDS_SQL, WALLCLOCK_SQL
 from jobledger.plans.dashboard import DASHBOARD_VIEW_SQL, dashboard_view
 from jobledger.plans.service import CLOSURE_VALIDATION_SQL, closure_validation
 from jobledger.sources.tables import Tables
@@ -500,3 +500,76 @@ FROM (SELECT cliente, CAST(date_trunc('month', fecha_incidencia) AS DATE) AS mon
         CAST(count(*) AS BIGINT) AS n_intervenciones, sum(venta_total) AS v, sum(margen) AS m
       FROM ({DASHBOARD_VIEW_SQL}) WHERE fecha_incidencia IS NOT NULL GROUP BY 1, 2)
 """
+
+
+def material_markup(materials: DataFrame) -> DataFrame:
+    """Pricing of each part and brand: lines, units, cost and sale, and the markup of
+    sale over cost (a ratio of sums), with the mean recorded discount.
+
+    Every line counts; the part code is trimmed, lines without a code are left out.
+    Popular parts are pre-aggregated map-side.
+    """
+    coste, venta = material_amounts(materials)
+    part = F.trim(F.col("cod_pieza"))
+    lines = materials.where(part.isNotNull() & (part != F.lit(""))).select(
+        part.alias("cod_pieza"), "marca", "unidades", "descuento", coste.alias("_c"), venta.alias("_v")
+    )
+    agg = lines.groupBy("cod_pieza", "marca").agg(
+        F.count("*").alias("n_lines"),
+        F.coalesce(F.sum("unidades"), F.lit(0)).cast(DecimalType(22, 2)).alias("units"),
+        F.coalesce(money.exact_sum(F.col("_c")), F.lit(0)).alias("_cost"),
+        F.coalesce(money.exact_sum(F.col("_v")), F.lit(0)).alias("_sale"),
+        F.avg("descuento").cast("double").alias("avg_descuento"),
+    )
+    return agg.select(
+        "cod_pieza",
+        "marca",
+        "n_lines",
+        "units",
+        money.cents(F.col("_cost")).alias("coste"),
+        money.cents(F.col("_sale")).alias("venta"),
+        F.when(F.col("_cost") > 0, F.try_divide(F.col("_sale") - F.col("_cost"), F.col("_cost")))
+        .cast("double")
+        .alias("markup"),
+        "avg_descuento",
+    )
+
+
+def technician_weekly_hours(labor: DataFrame, standard_hours: float = 40.0) -> DataFrame:
+    """Worked hours per technician and week (the Monday the entry starts in), against a
+    standard week. Entries count once; entries with unknown hours or start are left out."""
+    lines = distinct_lines(labor.select("cod_mano_obra", "cod_usuario", "fecha_inicio", "fecha_fin"), "cod_mano_obra")
+    timed = lines.select(
+        "cod_usuario",
+        F.to_date(F.date_trunc("week", parse_wallclock(F.col("fecha_inicio")))).alias("week"),
+        entry_seconds(F.col("fecha_inicio"), F.col("fecha_fin")).alias("_s"),
+    ).where(F.col("week").isNotNull() & F.col("_s").isNotNull())
+    agg = timed.groupBy("cod_usuario", "week").agg(F.count("*").alias("n_entries"), F.sum("_s").alias("_s"))
+    hours = F.col("_s").cast("double") / F.lit(3600.0)
+    return agg.select(
+        "cod_usuario", "week", "n_entries", hours.alias("horas"), (hours / F.lit(standard_hours)).alias("utilization")
+    )
+
+
+MATERIAL_MARKUP_SQL = """
+SELECT trim(cod_pieza) AS cod_pieza, marca, CAST(count(*) AS BIGINT) AS n_lines,
+  CAST(coalesce(sum(unidades), 0) AS DECIMAL(22,2)) AS units,
+  CAST(round(coalesce(sum(unidades * precio_coste), 0), 2) AS DECIMAL(20,2)) AS coste,
+  CAST(round(coalesce(sum(unidades * precio_venta), 0), 2) AS DECIMAL(20,2)) AS venta,
+  CASE WHEN coalesce(sum(unidades * precio_coste), 0) > 0 THEN
+    CAST(coalesce(sum(unidades * precio_venta), 0) - coalesce(sum(unidades * precio_coste), 0) AS DOUBLE)
+    / CAST(sum(unidades * precio_coste) AS DOUBLE) END AS markup,
+  CAST(avg(descuento) AS DOUBLE) AS avg_descuento
+FROM materials WHERE trim(cod_pieza) <> ''
+GROUP BY 1, 2
+"""
+
+TECHNICIAN_WEEKLY_HOURS_SQL = f"""
+SELECT cod_usuario, week, CAST(count(*) AS BIGINT) AS n_entries, CAST(sum(s) AS DOUBLE) / 3600.0 AS horas,
+  CAST(sum(s) AS DOUBLE) / 3600.0 / 40.0 AS utilization
+FROM (SELECT cod_usuario, CAST(date_trunc('week', {WALLCLOCK_SQL.format(c="fecha_inicio")}) AS DATE) AS week,
+        {ENTRY_SECONDS_SQL} AS s
+      FROM (SELECT DISTINCT cod_mano_obra, cod_usuario, fecha_inicio, fecha_fin FROM labor))
+WHERE week IS NOT NULL AND s IS NOT NULL
+GROUP BY cod_usuario, week
+"""

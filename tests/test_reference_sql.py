@@ -82,6 +82,8 @@ CASES = {
     "zone_travel_margin": (jobs.zone_travel_margin, insights.ZONE_TRAVEL_MARGIN_SQL),
     "order_cycle_time": (jobs.order_cycle_time, insights.ORDER_CYCLE_TIME_SQL),
     "customer_monthly_trend": (jobs.customer_monthly_trend, insights.CUSTOMER_MONTHLY_TREND_SQL),
+    "material_markup": (jobs.material_markup, insights.MATERIAL_MARKUP_SQL),
+    "technician_weekly_hours": (jobs.technician_weekly_hours, insights.TECHNICIAN_WEEKLY_HOURS_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
