@@ -406,6 +406,11 @@ def technician_weekly_hours(spark: SparkSession, tables_dir: str, standard_hours
     return insights.technician_weekly_hours(read_table(spark, tables_dir, "labor"), standard_hours)
 
 
+def repeat_visits(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Orders at the same site and job type within some days of the previous one."""
+    return insights.repeat_visits(read_tables(spark, tables_dir), days)
+
+
 # --- Dimensions ---
 
 

@@ -573,3 +573,63 @@ FROM (SELECT cod_usuario, CAST(date_trunc('week', {WALLCLOCK_SQL.format(c="fecha
 WHERE week IS NOT NULL AND s IS NOT NULL
 GROUP BY cod_usuario, week
 """
+
+
+REPEAT_WINDOW_DAYS = 30
+
+
+def repeat_visits(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Orders at the same site and job type as an earlier order reported at most ``days``
+    before (the previous one in report order), as a rework signal.
+
+    The previous order is found per (site, type, month): within the month by a window,
+    and for a month's first order from the last orders of the two months before (any
+    earlier order is further back than the limit). So the window never spans a site's whole
+    history, and a site with a large share of all orders is split by month.
+    """
+    if days < 0:
+        raise ValueError("days must not be negative")
+    # An order j+1 months back is at least 28*j days away, so these months suffice.
+    months_back = days // 28 + 1
+    orders = latest_orders(tables.work_orders, ["cod_sede", "tipo", "fecha_incidencia"]).where(
+        F.col("cod_sede").isNotNull() & F.col("fecha_incidencia").isNotNull()
+    )
+    orders = orders.withColumn("_month", F.trunc(F.col("fecha_incidencia"), "month"))
+    stamp = F.struct(F.col("fecha_incidencia").alias("t"), F.col(ORDER_KEY).alias("k"))
+    group = ["cod_sede", "tipo", "_month"]
+    in_month = Window.partitionBy(*group).orderBy("fecha_incidencia", ORDER_KEY)
+    with_prev = orders.withColumn("_prev", F.lag(stamp).over(in_month))
+    last = orders.groupBy(*group).agg(F.max(stamp).alias("_last"))
+    for back in range(1, months_back + 1):
+        shifted = last.select(
+            "cod_sede",
+            "tipo",
+            F.add_months(F.col("_month"), back).alias("_month"),
+            F.col("_last").alias(f"_last{back}"),
+        )
+        with_prev = with_prev.join(shifted, ["cod_sede", "tipo", "_month"], "left")
+    previous = F.coalesce(F.col("_prev"), *[F.col(f"_last{b}") for b in range(1, months_back + 1)])
+    seconds = F.timestamp_diff("SECOND", previous.getField("t"), F.col("fecha_incidencia"))
+    found = with_prev.select(
+        ORDER_KEY,
+        "cod_sede",
+        "tipo",
+        "fecha_incidencia",
+        previous.getField("k").alias("previous_order"),
+        (seconds.cast("double") / F.lit(86400.0)).alias("days_since"),
+    )
+    return found.where(F.col("days_since") <= F.lit(float(days)))
+
+
+REPEAT_VISITS_SQL = """
+SELECT cod_incidencia, cod_sede, tipo, fecha_incidencia, previous_order, days_since FROM (
+  SELECT cod_incidencia, cod_sede, tipo, fecha_incidencia,
+    lag(cod_incidencia) OVER w AS previous_order,
+    date_diff('second', lag(fecha_incidencia) OVER w, fecha_incidencia) / 86400.0 AS days_since
+  FROM (SELECT * EXCLUDE (_rank) FROM (SELECT *, row_number() OVER (PARTITION BY cod_incidencia
+          ORDER BY fecha_finalizacion DESC NULLS LAST, estado DESC NULLS LAST) AS _rank FROM work_orders)
+        WHERE _rank = 1)
+  WHERE cod_sede IS NOT NULL AND fecha_incidencia IS NOT NULL
+  WINDOW w AS (PARTITION BY cod_sede, tipo ORDER BY fecha_incidencia, cod_incidencia))
+WHERE days_since <= 30
+"""

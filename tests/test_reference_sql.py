@@ -84,6 +84,7 @@ CASES = {
     "customer_monthly_trend": (jobs.customer_monthly_trend, insights.CUSTOMER_MONTHLY_TREND_SQL),
     "material_markup": (jobs.material_markup, insights.MATERIAL_MARKUP_SQL),
     "technician_weekly_hours": (jobs.technician_weekly_hours, insights.TECHNICIAN_WEEKLY_HOURS_SQL),
+    "repeat_visits": (jobs.repeat_visits, insights.REPEAT_VISITS_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
