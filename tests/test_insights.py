@@ -46,3 +46,29 @@ def test_part_demand_needs_two_orders(edge):
 def test_hours_per_order(edge):
     rows = {r.cod_incidencia: r.horas for r in rollups.hours_per_order(edge.labor).collect()}
     assert rows == {1: 3.5, 2: 0.0, 4: 0.0, 99: 1.0}
+
+
+def test_repeat_visits_across_empty_months(spark, edge):
+    import datetime as dt
+
+    from jobledger.sources.schemas import WORK_ORDERS
+    from jobledger.sources.tables import Tables
+
+    def order(cod, when, sede=9, tipo="Obra"):
+        row = {f.name: None for f in WORK_ORDERS.fields}
+        row.update(cod_incidencia=cod, cod_sede=sede, tipo=tipo, fecha_incidencia=when)
+        return tuple(row[f.name] for f in WORK_ORDERS.fields)
+
+    # Made-up orders of one site: a repeat across an empty February, one too late, one
+    # of another job type, and two on the same day.
+    rows = [
+        order(1, dt.datetime(2026, 1, 31, 9)),
+        order(2, dt.datetime(2026, 3, 1, 9)),
+        order(3, dt.datetime(2026, 5, 15, 9)),
+        order(4, dt.datetime(2026, 5, 20, 9), tipo="Presupuesto"),
+        order(5, dt.datetime(2026, 7, 1, 9)),
+        order(6, dt.datetime(2026, 7, 1, 9)),
+    ]
+    tables = Tables(spark.createDataFrame(rows, WORK_ORDERS), edge.labor, edge.materials, edge.trips)
+    found = {r.cod_incidencia: (r.previous_order, r.days_since) for r in insights.repeat_visits(tables).collect()}
+    assert found == {2: (1, 29.0), 6: (5, 0.0)}
