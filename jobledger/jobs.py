@@ -411,6 +411,11 @@ def repeat_visits(spark: SparkSession, tables_dir: str, days: int = 30) -> DataF
     return insights.repeat_visits(read_tables(spark, tables_dir), days)
 
 
+def labor_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labor entries that overlap an earlier entry of the same technician."""
+    return insights.labor_overlaps(read_table(spark, tables_dir, "labor"))
+
+
 # --- Dimensions ---
 
 

@@ -633,3 +633,58 @@ SELECT cod_incidencia, cod_sede, tipo, fecha_incidencia, previous_order, days_si
   WINDOW w AS (PARTITION BY cod_sede, tipo ORDER BY fecha_incidencia, cod_incidencia))
 WHERE days_since <= 30
 """
+
+
+def labor_overlaps(labor: DataFrame) -> DataFrame:
+    """Labor entries that start before an earlier entry of the same technician has ended
+    (double-booked time), with that latest earlier end and the overlapping hours.
+
+    Entries count once and need a parsable start and end. Entries are ordered per
+    technician by start, then key. The sweep runs per (technician, start day): the
+    running latest end inside a day comes from a window over that day, and the latest
+    end of all earlier days from a small running maximum over per-day maxima, so no
+    window spans a technician's whole history and no pairs are formed.
+    """
+    lines = distinct_lines(labor.select("cod_mano_obra", "cod_usuario", "fecha_inicio", "fecha_fin"), "cod_mano_obra")
+    timed = lines.select(
+        "cod_mano_obra",
+        "cod_usuario",
+        parse_wallclock(F.col("fecha_inicio")).alias("inicio"),
+        parse_wallclock(F.col("fecha_fin")).alias("fin"),
+    ).where(F.col("inicio").isNotNull() & F.col("fin").isNotNull())
+    timed = timed.withColumn("_day", F.to_date("inicio"))
+    in_day = (
+        Window.partitionBy("cod_usuario", "_day")
+        .orderBy("inicio", "cod_mano_obra")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    swept = timed.withColumn("_prev_in_day", F.max("fin").over(in_day))
+    per_day = timed.groupBy("cod_usuario", "_day").agg(F.max("fin").alias("_day_end"))
+    earlier_days = Window.partitionBy("cod_usuario").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select("cod_usuario", "_day", F.max("_day_end").over(earlier_days).alias("_prev_days"))
+    joined = swept.join(carry, ["cod_usuario", "_day"], "left")
+    previous_end = F.greatest(F.col("_prev_in_day"), F.col("_prev_days"))
+    overlap_end = F.least(previous_end, F.col("fin"))
+    out = joined.select(
+        "cod_mano_obra",
+        "cod_usuario",
+        "inicio",
+        "fin",
+        previous_end.alias("ocupado_hasta"),
+        (F.timestamp_diff("SECOND", F.col("inicio"), overlap_end).cast("double") / F.lit(3600.0)).alias("horas_solapadas"),
+    )
+    return out.where(F.col("ocupado_hasta") > F.col("inicio"))
+
+
+LABOR_OVERLAPS_SQL = f"""
+SELECT cod_mano_obra, cod_usuario, inicio, fin, ocupado_hasta,
+  date_diff('second', inicio, least(ocupado_hasta, fin)) / 3600.0 AS horas_solapadas
+FROM (
+  SELECT *, max(fin) OVER (PARTITION BY cod_usuario ORDER BY inicio, cod_mano_obra
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ocupado_hasta
+  FROM (SELECT cod_mano_obra, cod_usuario, {WALLCLOCK_SQL.format(c="fecha_inicio")} AS inicio,
+          {WALLCLOCK_SQL.format(c="fecha_fin")} AS fin
+        FROM (SELECT DISTINCT cod_mano_obra, cod_usuario, fecha_inicio, fecha_fin FROM labor))
+  WHERE inicio IS NOT NULL AND fin IS NOT NULL)
+WHERE ocupado_hasta > inicio
+"""

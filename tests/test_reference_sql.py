@@ -85,6 +85,7 @@ CASES = {
     "material_markup": (jobs.material_markup, insights.MATERIAL_MARKUP_SQL),
     "technician_weekly_hours": (jobs.technician_weekly_hours, insights.TECHNICIAN_WEEKLY_HOURS_SQL),
     "repeat_visits": (jobs.repeat_visits, insights.REPEAT_VISITS_SQL),
+    "labor_overlaps": (jobs.labor_overlaps, insights.LABOR_OVERLAPS_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
