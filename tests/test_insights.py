@@ -72,3 +72,25 @@ def test_repeat_visits_across_empty_months(spark, edge):
     tables = Tables(spark.createDataFrame(rows, WORK_ORDERS), edge.labor, edge.materials, edge.trips)
     found = {r.cod_incidencia: (r.previous_order, r.days_since) for r in insights.repeat_visits(tables).collect()}
     assert found == {2: (1, 29.0), 6: (5, 0.0)}
+
+
+def test_labor_overlaps_across_midnight(spark):
+    from decimal import Decimal as D
+
+    from jobledger.sources.schemas import LABOR
+
+    def entry(cod, start, end, user="7"):
+        return (cod, 1, user, None, start, end, 1, "Oficial", D("1"), D("1"))
+
+    # Made-up entries: a night shift into the next day, an entry overlapping it, a clean
+    # one after it, one of another technician, and a copy of the overlapping entry.
+    rows = [
+        entry(1, "2026-01-05T22:00:00", "2026-01-06T02:00:00"),
+        entry(2, "2026-01-06T01:00:00", "2026-01-06T03:00:00"),
+        entry(3, "2026-01-06T03:00:00", "2026-01-06T04:00:00"),
+        entry(4, "2026-01-06T01:30:00", "2026-01-06T02:30:00", user="8"),
+        entry(2, "2026-01-06T01:00:00", "2026-01-06T03:00:00"),
+    ]
+    labor = spark.createDataFrame(rows, LABOR)
+    found = {r.cod_mano_obra: r.horas_solapadas for r in insights.labor_overlaps(labor).collect()}
+    assert found == {2: 1.0}
