@@ -416,6 +416,11 @@ def labor_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.labor_overlaps(read_table(spark, tables_dir, "labor"))
 
 
+def rework_margin(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Count, sale, cost and margin of repeat visits per job type and province."""
+    return insights.rework_margin(read_tables(spark, tables_dir), days)
+
+
 # --- Dimensions ---
 
 

@@ -688,3 +688,28 @@ FROM (
   WHERE inicio IS NOT NULL AND fin IS NOT NULL)
 WHERE ocupado_hasta > inicio
 """
+
+
+def rework_margin(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Repeat visits per job type and province of the order: how many, and their sale,
+    cost and margin (from the profitability view), as the price of rework."""
+    repeats = repeat_visits(tables, days).select(ORDER_KEY)
+    view = dashboard_view(tables).select(ORDER_KEY, "provincia_sede", "venta_total", "coste_total", "margen")
+    orders = latest_orders(tables.work_orders, ["tipo"])
+    joined = repeats.join(view, ORDER_KEY, "inner").join(orders, ORDER_KEY, "inner")
+    return joined.groupBy("tipo", "provincia_sede").agg(
+        F.count("*").alias("n_repeats"),
+        money.cents(money.exact_sum(F.col("venta_total"))).alias("venta_total"),
+        money.cents(money.exact_sum(F.col("coste_total"))).alias("coste_total"),
+        money.cents(money.exact_sum(F.col("margen"))).alias("margen"),
+    )
+
+
+REWORK_MARGIN_SQL = f"""
+SELECT r.tipo, v.provincia_sede, CAST(count(*) AS BIGINT) AS n_repeats,
+  CAST(round(sum(v.venta_total), 2) AS DECIMAL(20,2)) AS venta_total,
+  CAST(round(sum(v.coste_total), 2) AS DECIMAL(20,2)) AS coste_total,
+  CAST(round(sum(v.margen), 2) AS DECIMAL(20,2)) AS margen
+FROM ({REPEAT_VISITS_SQL}) r JOIN ({DASHBOARD_VIEW_SQL}) v USING (cod_incidencia)
+GROUP BY r.tipo, v.provincia_sede
+"""

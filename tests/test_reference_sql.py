@@ -86,6 +86,7 @@ CASES = {
     "technician_weekly_hours": (jobs.technician_weekly_hours, insights.TECHNICIAN_WEEKLY_HOURS_SQL),
     "repeat_visits": (jobs.repeat_visits, insights.REPEAT_VISITS_SQL),
     "labor_overlaps": (jobs.labor_overlaps, insights.LABOR_OVERLAPS_SQL),
+    "rework_margin": (jobs.rework_margin, insights.REWORK_MARGIN_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
