@@ -421,6 +421,11 @@ def rework_margin(spark: SparkSession, tables_dir: str, days: int = 30) -> DataF
     return insights.rework_margin(read_tables(spark, tables_dir), days)
 
 
+def site_profitability(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Orders, margin and repeat-visit share per customer site."""
+    return insights.site_profitability(read_tables(spark, tables_dir), days)
+
+
 # --- Dimensions ---
 
 

@@ -713,3 +713,38 @@ SELECT r.tipo, v.provincia_sede, CAST(count(*) AS BIGINT) AS n_repeats,
 FROM ({REPEAT_VISITS_SQL}) r JOIN ({DASHBOARD_VIEW_SQL}) v USING (cod_incidencia)
 GROUP BY r.tipo, v.provincia_sede
 """
+
+
+def site_profitability(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per customer site: orders, sale, cost and margin, and how many orders were repeat
+    visits, to rank sites for contract renegotiation. Aggregates only; a site holding a
+    large share of all orders is pre-aggregated map-side."""
+    orders = latest_orders(tables.work_orders, ["cod_sede"]).where(F.col("cod_sede").isNotNull())
+    view = dashboard_view(tables).select(ORDER_KEY, "venta_total", "coste_total", "margen")
+    repeats = repeat_visits(tables, days).select(ORDER_KEY, F.lit(True).alias("_repeat"))
+    joined = orders.join(view, ORDER_KEY, "inner").join(repeats, ORDER_KEY, "left")
+    agg = joined.groupBy("cod_sede").agg(
+        F.count("*").alias("n_orders"),
+        F.count_if(F.coalesce(F.col("_repeat"), F.lit(False))).alias("n_repeats"),
+        money.cents(money.exact_sum(F.col("venta_total"))).alias("venta_total"),
+        money.cents(money.exact_sum(F.col("coste_total"))).alias("coste_total"),
+        money.cents(money.exact_sum(F.col("margen"))).alias("margen"),
+    )
+    return agg.withColumn("repeat_share", (F.col("n_repeats") / F.col("n_orders")).cast("double"))
+
+
+SITE_PROFITABILITY_SQL = f"""
+SELECT v.cod_sede, CAST(count(*) AS BIGINT) AS n_orders,
+  CAST(count(r.cod_incidencia) AS BIGINT) AS n_repeats,
+  CAST(round(sum(v.venta_total), 2) AS DECIMAL(20,2)) AS venta_total,
+  CAST(round(sum(v.coste_total), 2) AS DECIMAL(20,2)) AS coste_total,
+  CAST(round(sum(v.margen), 2) AS DECIMAL(20,2)) AS margen,
+  CAST(count(r.cod_incidencia) AS DOUBLE) / count(*) AS repeat_share
+FROM (SELECT m.*, o.cod_sede FROM ({DASHBOARD_VIEW_SQL}) m
+      JOIN (SELECT * EXCLUDE (_rank) FROM (SELECT *, row_number() OVER (PARTITION BY cod_incidencia
+              ORDER BY fecha_finalizacion DESC NULLS LAST, estado DESC NULLS LAST) AS _rank FROM work_orders)
+            WHERE _rank = 1) o USING (cod_incidencia)
+      WHERE o.cod_sede IS NOT NULL) v
+LEFT JOIN ({REPEAT_VISITS_SQL}) r USING (cod_incidencia)
+GROUP BY v.cod_sede
+"""

@@ -87,6 +87,7 @@ CASES = {
     "repeat_visits": (jobs.repeat_visits, insights.REPEAT_VISITS_SQL),
     "labor_overlaps": (jobs.labor_overlaps, insights.LABOR_OVERLAPS_SQL),
     "rework_margin": (jobs.rework_margin, insights.REWORK_MARGIN_SQL),
+    "site_profitability": (jobs.site_profitability, insights.SITE_PROFITABILITY_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
