@@ -6,12 +6,24 @@ per document, with counts and digests that are easy to store and compare.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from jobledger.llm.decontamination import find_benchmark_text
+from jobledger.llm.language import identify_language, train_language_model
 from jobledger.llm.license_scan import scan_licenses
+from jobledger.llm.packing import pack_documents
+from jobledger.llm.pseudonyms import pseudonymize
+from jobledger.llm.quality import QualityModel, score_quality, train_quality_model
 from jobledger.llm.repeated_passages import remove_repeated_passages
 from jobledger.llm.simhash import simhash_groups
+from jobledger.llm.training import crc_fold
+from jobledger.llm.vector_links import link_vectors
+
+#: Quality scores from here on count as good.
+LEAST_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +34,63 @@ def _joined(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
+def tokenizer_file() -> str:
+    """The word-end BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in the setting ``spark.jobledger.pseudonymKey`` (hexadecimal), or a new random one.
+
+    With a random key, values are linked within one run only and nobody can undo them.
+    """
+    key = spark.conf.get("spark.jobledger.pseudonymKey", None)
+    return bytes.fromhex(key) if key else secrets.token_bytes(32)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of all documents, packed into sequences of up to 2,048 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal values replaced, and how many were in each."""
+    docs = _table(spark, tables_dir, "documents")
+    return pseudonymize(docs, pseudonym_key(spark), count_col="n_replaced")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    fold = crc_fold("doc_id", 4)
+    model = train_language_model(docs.where(fold != 2))
+    return identify_language(docs, model).select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A quality model from four fifths of the labelled documents."""
+    known = labels.select("doc_id", "quality").where(crc_fold("doc_id", 5) != 0)
+    return train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document and whether it counts as good."""
+    docs = _table(spark, tables_dir, "documents")
+    scores = score_quality(docs, quality_model(docs, _table(spark, tables_dir, "labels")))
+    return scores.select(
+        "doc_id",
+        (crc_fold("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each embedding at a cosine of 0.95 or more, and the one kept of each group."""
+    links = link_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.95)
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words each document loses to passages of 50 words that an earlier document holds."""
     return remove_repeated_passages(_table(spark, tables_dir, "documents"), length=50)
