@@ -17,6 +17,7 @@ from jobledger.llm.license_scan import scan_licenses
 from jobledger.llm.packing import pack_documents
 from jobledger.llm.pseudonyms import pseudonymize
 from jobledger.llm.quality import QualityModel, score_quality, train_quality_model
+from jobledger.llm.repeated_bytes import remove_repeated_bytes
 from jobledger.llm.repeated_passages import remove_repeated_passages
 from jobledger.llm.simhash import simhash_groups
 from jobledger.llm.training import crc_fold
@@ -96,6 +97,11 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(_table(spark, tables_dir, "documents"), length=50)
 
 
+def byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes each document loses to strings of 50 bytes that an earlier document holds."""
+    return remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and benchmark items that each document shares in runs of 10 words."""
     found = find_benchmark_text(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
