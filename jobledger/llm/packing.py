@@ -13,17 +13,19 @@ time, so memory does not grow with the task.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from jobledger.llm.text_arrays import as_lists, spread
+from jobledger.llm.text_arrays import as_lists, slices, spread
 
 #: Context sizes in tokens, powers of two.
 CONTEXTS = (256, 512, 1024, 2048)
@@ -33,46 +35,78 @@ WINDOW_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 15
 END_OF_DOCUMENT = 1
 #: Distinct words whose tokens a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
+
+#: Letters that lower-case one by one, then punctuation without apostrophes (those may start a suffix).
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PROBES = ("The", "naïve,", "ÉTÉ!!", "straßenbahn", "x", "unbelievably###", "Ñandú.")
 
 _tokenizers: dict[int, WordTokens] = {}
 
 
+def _byte_letters() -> list[str]:
+    """The printable character by which byte-level vocabularies write each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = iter(range(256, 512))
+    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
+
+
 class WordTokens:
     """Tokenizes texts word by word and remembers the words.
 
     Right for tokenizers that never join text across white space, such as BPE with word ends.
+    Plain words skip the tokenizer's own clean-up, which costs more than the merging itself, if
+    that gives the same ids for a few probes.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.letters, self.marks = _byte_letters(), {"": []}
+        full = [x.ids for x in self.tokenizer.encode_batch(_PROBES, add_special_tokens=False)]
+        self.quick = [self._plain_ids(word) for word in _PROBES] == full
         self.forget()
 
+    def _plain_ids(self, word: str) -> list[int] | None:
+        """Ids of a plain word with the punctuation after it; None for any other."""
+        if not (found := _PLAIN_WORD.fullmatch(word)):
+            return None
+        word, marks = found.groups()
+        if marks not in self.marks:
+            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        shown = "".join(map(self.letters.__getitem__, word.lower().encode()))
+        return [token.id for token in self.tokenizer.model.tokenize(shown)] + self.marks[marks]
+
     def forget(self) -> None:
         self.index: dict[bytes, int] = {}
+        self.marks = {"": []}
         self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
     def learn(self, words: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
+        texts = [word.decode() for word in words]
+        found = [self._plain_ids(text) if self.quick else None for text in texts]
+        rest = [n for n, ids in enumerate(found) if ids is None]
+        for n, full in zip(rest, self.tokenizer.encode_batch([texts[n] for n in rest], add_special_tokens=False)):
+            found[n] = full.ids
         counts = np.array([len(x) for x in found], np.int64)
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
-        self.pool = np.concatenate([self.pool, np.array([x for ids in found for x in ids], np.uint32)])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32)])
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text, and the end-of-document id after them."""
-        words = text.encode().split()
-        if new := {word: None for word in words if word not in self.index}:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text, and the end-of-document id after them."""
+        split = [text.encode().split() for text in texts]
+        if new := {word for words in split for word in words if word not in self.index}:
             if len(self.index) + len(new) > REMEMBERED_WORDS:
                 self.forget()
-                new = dict.fromkeys(words)
+                new = set(chain.from_iterable(split))
             self.learn(list(new))
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        return np.append(self.pool[spread(self.starts[at], self.counts[at])], np.uint32(END_OF_DOCUMENT))
+        for words in split:
+            at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            yield np.append(self.pool[spread(self.starts[at], self.counts[at])], np.uint32(END_OF_DOCUMENT))
 
 
 @dataclass
@@ -205,13 +239,15 @@ def _packer(definition, contexts: tuple[int, ...], step_tokens: int, with_tokens
         kind = None
         for batch in batches:
             kind = batch["doc_id"].type
-            for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                own = tokens.encode(value.as_py() or "")
-                ids[row] = doc_id, own
-                pieces.append(Piece(row, 0, len(own)))
-                row, waiting = row + 1, waiting + len(own)
-                if waiting >= WINDOW_TOKENS:
-                    yield packed(last=False)
+            for first, end, _, _ in slices(batch["text"]):
+                part = batch.slice(first, end - first)
+                texts = [text or "" for text in part["text"].to_pylist()]
+                for doc_id, own in zip(part["doc_id"].to_pylist(), tokens.encode(texts)):
+                    ids[row] = doc_id, own
+                    pieces.append(Piece(row, 0, len(own)))
+                    row, waiting = row + 1, waiting + len(own)
+                    if waiting >= WINDOW_TOKENS:
+                        yield packed(last=False)
         if pieces:
             yield packed(last=True)
 
