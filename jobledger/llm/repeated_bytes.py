@@ -38,45 +38,66 @@ _NO_ID = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
 
 NOTES = "chunk long, kind string, part int, bits binary, more binary, places array<int>"
+CHUNK_COLUMNS = ["chunk", "doc_ids", "offsets", "digests", "data", "anchors", "firsts"]
 RUNS = "chunk long, part int, shared binary, lengths binary, tails binary, docs binary"
 
 
+def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all anchors, and the first window of each."""
+    if len(data) < WINDOW:
+        return np.zeros((2, 0), np.int64)
+    chosen = lowest(gram_hashes(data.astype(np.uint64), ANCHOR), WINDOW - ANCHOR + 1)
+    ends = np.repeat(offsets[1:], np.diff(offsets))[: len(chosen)]
+    starts = np.flatnonzero(np.arange(len(chosen)) + WINDOW <= ends)
+    at = chosen[starts]
+    opens = np.ones(len(at), bool)
+    opens[1:] = at[1:] != at[:-1]
+    return at[opens].astype(np.int64), starts[opens]
+
+
+def _marked(places: np.ndarray, size: int, codec: pa.Codec) -> bytes:
+    marks = np.zeros(size, bool)
+    marks[places] = True
+    return codec.compress(np.packbits(marks), asbytes=True)
+
+
+def _places(marks: bytes, size: int, codec: pa.Codec) -> np.ndarray:
+    bits = np.frombuffer(codec.decompress(marks, (size + 7) // 8), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.flatnonzero(np.unpackbits(bits, count=size))
+
+
 def _to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codec, number = pa.Codec("zstd"), TaskContext.get().partitionId() << 32
+    kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.string()), *[pa.binary()] * 3
     for batch in batches:
         ids = batch["doc_id"].cast(pa.int64())
         for first, end, data, offsets in slices(batch["text"]):
             raw = data.tobytes()
             digests = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
-            columns = [[number], [ids[first:end].to_pylist()], [offsets.tolist()], [digests], [codec.compress(raw, asbytes=True)]]
-            kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.string()), pa.binary()
-            names = ["chunk", "doc_ids", "offsets", "digests", "data"]
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names)
+            marks = [_marked(places, len(data), codec) for places in _anchors(data, offsets)]
+            row = [number, ids[first:end].to_pylist(), offsets.tolist(), digests, codec.compress(raw, asbytes=True), *marks]
+            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], CHUNK_COLUMNS)
             number += 1
 
 
 class Chunk:
     """Texts of one chunk, and the anchors of all their windows."""
 
-    def __init__(self, doc_ids, offsets, data, parts: int):
-        self.doc_ids = np.array([_NO_ID if x is None else x for x in doc_ids.as_py()], np.int64)
-        self.offsets = np.array(offsets.as_py(), np.int64)
-        size = int(self.offsets[-1])
-        raw = pa.Codec("zstd").decompress(data.as_py(), size) if size else b""
-        self.data = np.frombuffer(raw, np.uint8)
-        grams = gram_hashes(self.data.astype(np.uint64), ANCHOR)
-        chosen = lowest(grams, WINDOW - ANCHOR + 1) if size >= WINDOW else np.zeros(0, np.int64)
-        ends = np.repeat(self.offsets[1:], np.diff(self.offsets))[: len(chosen)]
-        starts = np.flatnonzero(np.arange(len(chosen)) + WINDOW <= ends)
-        at = chosen[starts]
-        opens = np.ones(len(at), bool)
-        opens[1:] = at[1:] != at[:-1]
-        opens = np.flatnonzero(opens)
-        self.anchor = at[opens]
-        self.first = starts[opens]
-        self.last = starts[np.append(opens[1:], len(starts)) - 1] if len(starts) else starts
+    def __init__(self, row: dict, parts: int):
+        self.doc_ids = np.array([_NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
+        self.offsets = np.array(row["offsets"], np.int64)
+        size, codec = int(self.offsets[-1]), pa.Codec("zstd")
+        self.data = np.frombuffer(codec.decompress(row["data"], size) if size else b"", np.uint8)
+        self.anchor, self.first = (_places(row[name], size, codec) for name in ("anchors", "firsts"))
         self.doc = np.searchsorted(self.offsets, self.first, "right") - 1
-        key = grams[self.anchor]
+        ends = self.offsets[self.doc + 1] - WINDOW
+        self.last = np.minimum(np.append(self.first[1:] - 1, size), ends)
+        key = np.zeros(len(self.anchor), np.uint64)
+        for half in (0, 8):
+            value = np.zeros(len(key), np.uint64)
+            for step in range(half, half + 8):
+                value = value << np.uint64(8) | self.data[self.anchor + step]
+            key = mix(key + value)
         self.seed = (key >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | key & _LOW
         self.parts = parts
 
@@ -87,8 +108,8 @@ class Chunk:
 
 
 def _chunks_of(table, parts: int) -> Iterator[tuple[int, Chunk]]:
-    for chunk, doc_ids, offsets, data in zip(table["chunk"], table["doc_ids"], table["offsets"], table["data"]):
-        yield chunk.as_py(), Chunk(doc_ids, offsets, data, parts)
+    for row in table.to_pylist():
+        yield row["chunk"], Chunk(row, parts)
 
 
 def _seed_rows(parts: int):
@@ -311,7 +332,8 @@ def remove_repeated_bytes(
     ``kept_sha256`` (of the bytes left), one row per input row.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    schema = "chunk long, doc_ids array<long>, offsets array<long>, digests array<string>, data binary"
+    lists = "doc_ids array<long>, offsets array<long>, digests array<string>"
+    schema = f"chunk long, {lists}, data binary, anchors binary, firsts binary"
     chunks = stored(texts.mapInArrow(_to_chunks, schema), "text-chunks")
     parts = max(8, chunks.count() // 4)
     documents = chunks.select("chunk", F.posexplode(F.arrays_zip("doc_ids", "digests")).alias("place", "doc")).select(
@@ -329,7 +351,7 @@ def remove_repeated_bytes(
     anchors = seeds.groupBy("part").applyInArrow(_shared_seeds(crowded), NOTES)
     notes = stored(copies.unionByName(anchors), "anchor-notes")
     texts_by_chunk = chunks.groupBy("chunk")
-    runs = stored(texts_by_chunk.cogroup(notes.groupBy("chunk")).applyInArrow(_runs(parts), RUNS), "suffix-runs")
+    runs = texts_by_chunk.cogroup(notes.groupBy("chunk")).applyInArrow(_runs(parts), RUNS)
     answers = stored(runs.groupBy("part").applyInArrow(_merge, NOTES), "window-notes")
     everything = notes.unionByName(answers).groupBy("chunk")
     return texts_by_chunk.cogroup(everything).applyInArrow(_cut(parts), _RESULT)

@@ -111,11 +111,12 @@ def gram_hashes(units: np.ndarray, length: int) -> np.ndarray:
 
 def lowest(values: np.ndarray, span: int) -> np.ndarray:
     """For every run of ``span`` values, the index of its lowest one (the first, if several)."""
-    at, size = np.arange(len(values)), 1
+    at, size = np.arange(len(values), dtype=np.int32), 1
     while size < span:
         step = min(size, span - size)
-        left, right = at[:-step], at[step:]
-        at = np.where(values[left] <= values[right], left, right)
+        left = values[:-step] <= values[step:]
+        values = np.where(left, values[:-step], values[step:])
+        at = np.where(left, at[:-step], at[step:])
         size += step
     return at
 
