@@ -126,7 +126,8 @@ def _shared_windows(windows: DataFrame) -> DataFrame:
     groups = windows.groupBy("window").agg(
         F.min("doc_id").alias("first_doc"), F.min("row_key").alias("low"), F.max("row_key").alias("high")
     )
-    return groups.where("low < high").select("window", "first_doc")
+    # Written first, so that Spark can split a crowded window in the joins that follow.
+    return stored(groups.where("low < high").select("window", "first_doc"), "shared-windows")
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50):
