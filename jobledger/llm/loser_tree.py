@@ -80,9 +80,13 @@ def merged(runs: list[list[bytes]], shared: list[bytes]) -> tuple[list[int], lis
         if place < len(runs[best]):
             keys[best], known[best] = runs[best][place], shared[best][place]
         else:
-            keys[best] = None
+            keys[best], known[best] = None, -1
         node = (best + count) // 2
         while node:
-            best, losers[node] = play(best, losers[node])
+            other = losers[node]
+            if known[other] > known[best]:
+                best, losers[node] = other, best
+            elif known[other] == known[best]:
+                best, losers[node] = play(best, other)
             node //= 2
     return order, lengths

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -224,14 +225,15 @@ def _runs(parts: int):
     """Each chunk's suffixes as one front-coded run for each part."""
 
     def run(chunks: pa.Table, notes: pa.Table) -> pa.Table:
-        rows = []
+        rows, pack = [], zstandard.ZstdCompressor().compress
         for number, chunk in _chunks_of(chunks, parts):
             found = Suffixes(chunk, notes)
             for part in np.unique(found.part).tolist():
                 own = slice(found.bounds[part], found.bounds[part + 1])
                 keys = found.keys[own]
                 shared, tails = front_coded(keys)
-                rows.append((number, part, shared, keys[:, CONTENT:].tobytes(), tails, found.least[own].tobytes()))
+                packed = [shared, keys[:, CONTENT:].tobytes(), tails, found.least[own].tobytes()]
+                rows.append((number, part, *map(pack, packed)))
         columns = list(zip(*rows)) or [[]] * 6
         kinds = pa.int64(), pa.int32(), *[pa.binary()] * 4
         names = ["chunk", "part", "shared", "lengths", "tails", "docs"]
@@ -242,12 +244,15 @@ def _runs(parts: int):
 
 def _merge(part: pa.Table) -> pa.Table:
     """For every suffix of every run, which of its windows also start in an earlier document."""
-    shared = part["shared"].to_pylist()
-    runs = [decoded(*x) for x in zip(shared, part["lengths"].to_pylist(), part["tails"].to_pylist())]
+    docs, shared, runs, unpack = [], [], [], zstandard.ZstdDecompressor().decompress
+    for row in part.select(["shared", "lengths", "tails", "docs"]).to_pylist():
+        docs.append(np.frombuffer(unpack(row["docs"]), np.int64))
+        shared.append(unpack(row["shared"]))
+        runs.append(decoded(shared[-1], unpack(row["lengths"]), unpack(row["tails"])))
     order, lengths = map(np.array, merged(runs, shared))
     by_run = np.argsort(order, kind="stable")
     doc = np.zeros(len(order), np.int64)
-    doc[by_run] = np.concatenate([np.frombuffer(x, np.int64) for x in part["docs"].to_pylist()])
+    doc[by_run] = np.concatenate(docs)
     keys = np.zeros((len(order), WIDTH), np.uint8)
     keys[by_run] = np.frombuffer(b"".join(key for run in runs for key in run), np.uint8).reshape(-1, WIDTH)
     opens = np.flatnonzero(lengths < WIDTH)
@@ -352,6 +357,7 @@ def remove_repeated_bytes(
     notes = stored(copies.unionByName(anchors), "anchor-notes")
     texts_by_chunk = chunks.groupBy("chunk")
     runs = texts_by_chunk.cogroup(notes.groupBy("chunk")).applyInArrow(_runs(parts), RUNS)
-    answers = stored(runs.groupBy("part").applyInArrow(_merge, NOTES), "window-notes")
+    # Nothing is written from here on, so that both steps use one exchange of the chunks.
+    answers = runs.groupBy("part").applyInArrow(_merge, NOTES)
     everything = notes.unionByName(answers).groupBy("chunk")
     return texts_by_chunk.cogroup(everything).applyInArrow(_cut(parts), _RESULT)
