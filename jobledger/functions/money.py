@@ -35,19 +35,27 @@ def cents_or_zero(amount: Column) -> Column:
     return cents(F.coalesce(amount, F.lit(0)))
 
 
-def margin_pct_exact(margin: Column, sale: Column) -> Column:
-    """100 * margin / sale as an exact decimal when sale > 0, else 0, even for a loss."""
-    return F.when(sale > 0, F.try_divide(margin * F.lit(100), sale)).otherwise(F.lit(0))
+def margin_pct(margin: Column, sale: Column) -> Column:
+    """Unrounded margin percentage as a double when sale > 0, else 0, even for a loss."""
+    return F.when(sale > 0, margin.cast("double") * F.lit(100.0) / sale.cast("double")).otherwise(F.lit(0.0))
 
 
-def margin_pct(margin: Column, sale: Column) -> Column:
-    """Unrounded margin percentage as a double."""
-    return margin_pct_exact(margin, sale).cast("double")
+def _margin_pct_hundredths(margin: Column, sale: Column) -> Column:
+    """The margin percentage in whole hundredths, rounded half-up (away from 0) once.
+
+    Both amounts are taken as whole ten-thousandths and divided as whole numbers: a decimal
+    quotient would already be cut to a few places before it is rounded.
+    """
+    part, whole = (
+        (amount.cast(DecimalType(28, 4)) * F.lit(UNITS_PER_EURO)).cast(DecimalType(30, 0)) for amount in (margin, sale)
+    )
+    rounded = F.call_function("div", F.abs(part) * F.lit(20_000) + whole, whole * F.lit(2))
+    return F.when(sale > 0, F.when(margin < 0, -rounded).otherwise(rounded)).otherwise(F.lit(0))
 
 
 def margin_pct_rounded(margin: Column, sale: Column) -> Column:
     """Margin percentage rounded half-up to 2 places from exact values, as a double."""
-    return F.round(margin_pct_exact(margin, sale), 2).cast("double")
+    return _margin_pct_hundredths(margin, sale).cast("double") / F.lit(100.0)
 
 
 def euro_text(amount: Column) -> Column:
@@ -57,7 +65,7 @@ def euro_text(amount: Column) -> Column:
 
 def pct_text(margin: Column, sale: Column) -> Column:
     """'28.48%': the margin percentage, half-up to 2 places; never '-0.00%'."""
-    rounded = F.round(margin_pct_exact(margin, sale), 2).cast(DecimalType(38, 2))
+    rounded = (_margin_pct_hundredths(margin, sale) * F.lit(Decimal("0.01"))).cast(DecimalType(24, 2))
     return F.concat(F.regexp_replace(F.format_number(rounded, 2), ",", ""), F.lit("%"))
 
 

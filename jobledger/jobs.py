@@ -460,9 +460,11 @@ def json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Loading and streams ---
 
 
-def load_exports(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+def load_exports(spark: SparkSession, tables_dir: str, runs: int = 2, folder: str | None = None) -> DataFrame:
     """Loads the four exports into fresh, empty targets ``runs`` times, parent first.
 
+    To restart a broken load, pass the ``folder`` it was given; its targets are kept.
+
     The first run inserts every row; a repeated run inserts nothing. Returns the rows
     inserted per table and run.
     """
@@ -473,25 +475,33 @@ def load_exports(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFra
         "materials": sources.materials,
         "trips": sources.trips,
     }
-    target_root = run_folder(spark, "load_exports")
+    target_root = folder or run_folder(spark, "load_exports")
     report = []
     for run in range(1, runs + 1):
         report += incremental.load_exports(spark, exports, target_root, run)
     return spark.createDataFrame(report, incremental.REPORT_SCHEMA)
 
 
-def trip_feed_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the trip export into a fresh trips target, once per trip key."""
-    folder = run_folder(spark, "trip_feed")
+def trip_feed_stream_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Streams the trip export into a trips target, once per trip key.
+
+    Target and progress lie in ``folder`` (by default a new one); a run that is given the
+    folder of an earlier one goes on where that stopped.
+    """
+    folder = folder or run_folder(spark, "trip_feed")
     source = table_path(tables_dir, "trip[s]")
     query = trip_feed.start_trip_feed(spark, source, f"{folder}/target", f"{folder}/checkpoint")
     query.awaitTermination()
     return trip_feed.read_trip_target(spark, f"{folder}/target")
 
 
-def labor_hours_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the labor export and keeps hours worked per order up to date."""
-    folder = run_folder(spark, "labor_hours")
+def labor_hours_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Streams the labor export and keeps hours worked per order up to date.
+
+    Target and progress lie in ``folder`` (by default a new one); a run that is given the
+    folder of an earlier one goes on where that stopped.
+    """
+    folder = folder or run_folder(spark, "labor_hours")
     source = table_path(tables_dir, "labo[r]")
     query = labor_hours.start_labor_hours(spark, source, f"{folder}/target", f"{folder}/checkpoint")
     query.awaitTermination()

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jobledger.operators.quality import content_digest, explode_copies
 from jobledger.sources.schemas import KEYS, SCHEMAS
@@ -47,11 +48,13 @@ def new_lines_by_content(batch: DataFrame, target: DataFrame) -> DataFrame:
 def read_target(spark: SparkSession, path: str, name: str, before_run: int | None = None) -> DataFrame:
     """The committed rows of a target folder (all batches, or those before a run).
 
-    Only a missing folder counts as an empty target; any other read error propagates.
+    The schema is given, not inferred, so a target that holds only the leftovers of a
+    broken first write reads as empty. A missing folder is an empty target too; any other
+    read error propagates.
     """
     schema = SCHEMAS[name]
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(StructType([*schema.fields, StructField(RUN_COLUMN, IntegerType())])).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise

@@ -506,12 +506,13 @@ def material_markup(materials: DataFrame) -> DataFrame:
     """Pricing of each part and brand: lines, units, cost and sale, and the markup of
     sale over cost (a ratio of sums), with the mean recorded discount.
 
-    Every line counts; the part code is trimmed, lines without a code are left out.
+    Every line counts; the part code is trimmed. Lines without a code, or with the code '0' that
+    stands for any part outside the catalogue, are left out.
     Popular parts are pre-aggregated map-side.
     """
     coste, venta = material_amounts(materials)
     part = F.trim(F.col("cod_pieza"))
-    lines = materials.where(part.isNotNull() & (part != F.lit(""))).select(
+    lines = materials.where(part.isNotNull() & ~part.isin("", "0")).select(
         part.alias("cod_pieza"), "marca", "unidades", "descuento", coste.alias("_c"), venta.alias("_v")
     )
     agg = lines.groupBy("cod_pieza", "marca").agg(
@@ -528,9 +529,9 @@ def material_markup(materials: DataFrame) -> DataFrame:
         "units",
         money.cents(F.col("_cost")).alias("coste"),
         money.cents(F.col("_sale")).alias("venta"),
-        F.when(F.col("_cost") > 0, F.try_divide(F.col("_sale") - F.col("_cost"), F.col("_cost")))
-        .cast("double")
-        .alias("markup"),
+        F.when(
+            F.col("_cost") > 0, (F.col("_sale") - F.col("_cost")).cast("double") / F.col("_cost").cast("double")
+        ).alias("markup"),
         "avg_descuento",
     )
 
@@ -560,7 +561,7 @@ SELECT trim(cod_pieza) AS cod_pieza, marca, CAST(count(*) AS BIGINT) AS n_lines,
     CAST(coalesce(sum(unidades * precio_venta), 0) - coalesce(sum(unidades * precio_coste), 0) AS DOUBLE)
     / CAST(sum(unidades * precio_coste) AS DOUBLE) END AS markup,
   CAST(avg(descuento) AS DOUBLE) AS avg_descuento
-FROM materials WHERE trim(cod_pieza) <> ''
+FROM materials WHERE trim(cod_pieza) NOT IN ('', '0')
 GROUP BY 1, 2
 """
 
@@ -585,7 +586,8 @@ def repeat_visits(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     The previous order is found per (site, type, month): within the month by a window,
     and for a month's first order from the last orders of the two months before (any
     earlier order is further back than the limit). So the window never spans a site's whole
-    history, and a site with a large share of all orders is split by month.
+    history, and a site with a large share of all orders is split by month. Orders without a
+    job type count as one type of their own.
     """
     if days < 0:
         raise ValueError("days must not be negative")
@@ -594,20 +596,27 @@ def repeat_visits(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     orders = latest_orders(tables.work_orders, ["cod_sede", "tipo", "fecha_incidencia"]).where(
         F.col("cod_sede").isNotNull() & F.col("fecha_incidencia").isNotNull()
     )
-    orders = orders.withColumn("_month", F.trunc(F.col("fecha_incidencia"), "month"))
+    orders = orders.withColumns(
+        {
+            "_month": F.trunc(F.col("fecha_incidencia"), "month"),
+            "_type": F.coalesce("tipo", F.lit("")),
+            "_typeless": F.col("tipo").isNull(),
+        }
+    )
     stamp = F.struct(F.col("fecha_incidencia").alias("t"), F.col(ORDER_KEY).alias("k"))
-    group = ["cod_sede", "tipo", "_month"]
+    group = ["cod_sede", "_type", "_typeless", "_month"]
     in_month = Window.partitionBy(*group).orderBy("fecha_incidencia", ORDER_KEY)
     with_prev = orders.withColumn("_prev", F.lag(stamp).over(in_month))
     last = orders.groupBy(*group).agg(F.max(stamp).alias("_last"))
     for back in range(1, months_back + 1):
         shifted = last.select(
             "cod_sede",
-            "tipo",
+            "_type",
+            "_typeless",
             F.add_months(F.col("_month"), back).alias("_month"),
             F.col("_last").alias(f"_last{back}"),
         )
-        with_prev = with_prev.join(shifted, ["cod_sede", "tipo", "_month"], "left")
+        with_prev = with_prev.join(shifted, group, "left")
     previous = F.coalesce(F.col("_prev"), *[F.col(f"_last{b}") for b in range(1, months_back + 1)])
     seconds = F.timestamp_diff("SECOND", previous.getField("t"), F.col("fecha_incidencia"))
     found = with_prev.select(
@@ -639,7 +648,7 @@ def labor_overlaps(labor: DataFrame) -> DataFrame:
     """Labor entries that start before an earlier entry of the same technician has ended
     (double-booked time), with that latest earlier end and the overlapping hours.
 
-    Entries count once and need a parsable start and end. Entries are ordered per
+    Entries count once and need a parsable start and an end that is not before it. Entries are ordered per
     technician by start, then key. The sweep runs per (technician, start day): the
     running latest end inside a day comes from a window over that day, and the latest
     end of all earlier days from a small running maximum over per-day maxima, so no
@@ -651,7 +660,7 @@ def labor_overlaps(labor: DataFrame) -> DataFrame:
         "cod_usuario",
         parse_wallclock(F.col("fecha_inicio")).alias("inicio"),
         parse_wallclock(F.col("fecha_fin")).alias("fin"),
-    ).where(F.col("inicio").isNotNull() & F.col("fin").isNotNull())
+    ).where(F.col("fin") >= F.col("inicio"))
     timed = timed.withColumn("_day", F.to_date("inicio"))
     in_day = (
         Window.partitionBy("cod_usuario", "_day")
@@ -685,7 +694,7 @@ FROM (
   FROM (SELECT cod_mano_obra, cod_usuario, {WALLCLOCK_SQL.format(c="fecha_inicio")} AS inicio,
           {WALLCLOCK_SQL.format(c="fecha_fin")} AS fin
         FROM (SELECT DISTINCT cod_mano_obra, cod_usuario, fecha_inicio, fecha_fin FROM labor))
-  WHERE inicio IS NOT NULL AND fin IS NOT NULL)
+  WHERE fin >= inicio)
 WHERE ocupado_hasta > inicio
 """
 

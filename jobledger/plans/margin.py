@@ -72,10 +72,13 @@ def margin_pct(tables: Tables) -> DataFrame:
 
 
 def formatted_amounts(tables: Tables) -> DataFrame:
-    """Display texts of every order's sale ('1,234.56 €') and margin percent ('28.48%')."""
+    """Display texts of every order's sale ('1,234.56 €') and margin percent ('28.48%').
+
+    Both start from the profitability view's amounts, which are in cents.
+    """
     base = order_margins(tables, [])
-    sale = F.col("venta_exact")
-    margin = F.col("venta_exact") - F.col("coste_exact")
+    sale = money.cents(F.col("venta_exact"))
+    margin = money.cents(F.col("venta_exact") - F.col("coste_exact"))
     return base.select(
         ORDER_KEY,
         money.euro_text(sale).alias("venta_txt"),
@@ -185,7 +188,9 @@ SELECT position, cod_incidencia, margen_bruto FROM (
 FORMATTED_AMOUNTS_SQL = f"""
 SELECT cod_incidencia,
   format('{{:,.2f}} €', CAST(round(venta_exact, 2) AS DECIMAL(38,2))) AS venta_txt,
-  format('{{:.2f}}%', CASE WHEN venta_exact > 0
-    THEN round(CAST(venta_exact - coste_exact AS DECIMAL(38,6)) * 100 / venta_exact, 2) ELSE 0 END) AS pct_txt
-FROM ({ORDER_MARGINS_SQL})
+  format('{{:.2f}}%', CASE WHEN v > 0
+    THEN sign(m) * ((CAST(abs(m) * 10000 AS HUGEINT) * 20000 + CAST(v * 10000 AS HUGEINT))
+      // (2 * CAST(v * 10000 AS HUGEINT))) / 100.0 ELSE 0 END) AS pct_txt
+FROM (SELECT cod_incidencia, venta_exact, round(venta_exact, 2) AS v, round(venta_exact - coste_exact, 2) AS m
+      FROM ({ORDER_MARGINS_SQL}))
 """

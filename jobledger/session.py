@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 
@@ -40,16 +41,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def _local_root(master: str) -> str:
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return tempfile.mkdtemp(prefix="jobledger-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    neither is set, as on a laptop or in tests, a fresh local folder is made and set.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
+    set, a session on one machine gets a fresh local folder; on a cluster, where executors
+    do not see each other's disks, this raises ``ValueError``.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="jobledger-")
+        root = _local_root(context.master)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
