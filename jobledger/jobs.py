@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import quality, rollups
-from jobledger.operators import incremental
-from jobledger.plans import analytic, dashboard, dimensions, insights, margin, service
+from jobledger.operators import incremental, upsert
+from jobledger.plans import analytic, customers, dashboard, dimensions, facts, insights, margin, planning, risk, service
 from jobledger.sources.tables import table_path
-from jobledger.streaming import labor_hours, trip_feed
-from jobledger.session import run_folder
+from jobledger.streaming import labor_hours, margin_alerts, trip_feed
+from jobledger.session import run_folder, written
 from jobledger.sources import files
 from jobledger.sources.tables import read_table, read_tables
 
@@ -444,6 +444,51 @@ def normalize_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.normalize_dimensions(read_table(spark, tables_dir, "work_orders"))
 
 
+def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the slim fact table of work orders and returns it."""
+    return written(facts.order_fact(read_table(spark, tables_dir, "work_orders")), "order_fact")
+
+
+def line_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the slim fact table of labor, material and trip lines and returns it."""
+    return written(facts.line_fact(read_tables(spark, tables_dir)), "line_fact")
+
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer codes that stand for the same customer, under one master code."""
+    return customers.customer_master(read_table(spark, tables_dir, "work_orders"))
+
+
+# --- Planning ---
+
+
+def assign_technicians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A technician who knows the province for every unassigned order."""
+    return planning.assign_technicians(read_table(spark, tables_dir, "work_orders"))
+
+
+def part_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each part that each province will use next month."""
+    return planning.part_forecast(read_tables(spark, tables_dir))
+
+
+def route_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each province groups its technicians' trips into days."""
+    return planning.route_grouping(read_tables(spark, tables_dir))
+
+
+def zone_floor_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel revenue per zone if unbilled trips were billed at the zone's floor."""
+    return planning.zone_floor_impact(
+        read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "zone_floors")
+    )
+
+
+def margin_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted risk of a loss for every order."""
+    return risk.margin_risk(read_tables(spark, tables_dir))
+
+
 # --- Text and JSON helpers over the exports ---
 
 
@@ -506,3 +551,28 @@ def labor_hours_stream(spark: SparkSession, tables_dir: str, folder: str | None
     query = labor_hours.start_labor_hours(spark, source, f"{folder}/target", f"{folder}/checkpoint")
     query.awaitTermination()
     return labor_hours.current_hours(spark, f"{folder}/target")
+
+
+def margin_alert_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Streams all lines and keeps the list of loss-making orders current.
+
+    Target and progress lie in ``folder`` (by default a new one); a run that is given the
+    folder of an earlier one goes on where that stopped.
+    """
+    folder = folder or run_folder(spark, "margin_alerts")
+    sources = {name: table_path(tables_dir, f"{name[:-1]}[{name[-1]}]") for name in ("labor", "materials", "trips")}
+    query = margin_alerts.start_margin_alerts(spark, sources, f"{folder}/target", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return margin_alerts.current_alerts(spark, f"{folder}/target")
+
+
+def order_upsert(spark: SparkSession, tables_dir: str, loads: int = 2, folder: str | None = None) -> DataFrame:
+    """Loads the order export ``loads`` times, later versions of an order replacing earlier ones.
+
+    The stored table lies in ``folder`` (by default a new one).
+    """
+    orders = read_table(spark, tables_dir, "work_orders")
+    folder = folder or run_folder(spark, "order_upsert")
+    for _ in range(loads):
+        stored = upsert.upsert_orders(spark, orders, folder)
+    return upsert.order_versions(stored, orders)

@@ -38,16 +38,18 @@ TIE_COLUMNS = (
 )
 
 
-def latest_orders(work_orders: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def latest_orders(work_orders: DataFrame, columns: Sequence[str] = (), then_by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``cod_incidencia``: its latest row, limited to ``columns``.
 
-    Planned as a top-1 per key: Spark runs a partial ``WindowGroupLimit`` before the
-    shuffle, so repeated keys are reduced map-side, and the output stays hash-partitioned
-    by the order key for the joins that follow. Only the named columns are read.
+    Rows that tie are compared by the columns of ``then_by`` (some of ``columns``) before
+    the fingerprint. Planned as a top-1 per key: Spark runs a partial ``WindowGroupLimit``
+    before the shuffle, so repeated keys are reduced map-side, and the output stays
+    hash-partitioned by the order key for the joins that follow. Only the named columns are
+    read.
     """
     wanted = [c for c in columns if c != ORDER_KEY]
     helpers = [c for c in _LATEST_FIRST if c not in wanted]
-    ordering = [F.col(c).desc_nulls_last() for c in _LATEST_FIRST]
+    ordering = [F.col(c).desc_nulls_last() for c in (*_LATEST_FIRST, *then_by)]
     ordering.append(F.col("_tie").desc())
     ordering += [F.col(c).desc_nulls_last() for c in wanted if c not in _LATEST_FIRST]
     window = Window.partitionBy(ORDER_KEY).orderBy(*ordering)

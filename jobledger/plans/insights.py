@@ -105,7 +105,7 @@ def part_demand(tables: Tables, min_orders: int = 2) -> DataFrame:
     return agg.where(F.col("n_orders") >= min_orders)
 
 
-def province_key(col: F.Column) -> F.Column:
+def province_name(col: F.Column) -> F.Column:
     """Province name trimmed, without accents and upper-cased ('Málaga' -> 'MALAGA')."""
     return F.upper(F.translate(F.trim(col), ACCENTED, PLAIN))
 
@@ -148,7 +148,7 @@ def branch_benchmark(tables: Tables) -> DataFrame:
     aggregate of the stacked child lines.
     """
     orders = latest_orders(tables.work_orders, ["provincia_sede"]).select(
-        ORDER_KEY, province_key(F.col("provincia_sede")).alias("provincia")
+        ORDER_KEY, province_name(F.col("provincia_sede")).alias("provincia")
     ).where(F.col("provincia").isNotNull())
     per_order = orders.join(_branch_order_facts(tables), ORDER_KEY, "left")
     agg = per_order.groupBy("provincia").agg(

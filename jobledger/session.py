@@ -69,6 +69,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/jobledger/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table into a new folder under the shared root and reads it back.
+
+    Later steps then start from files that every executor can read again, so a lost
+    executor costs a re-read and not the steps before it.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reliable(df: DataFrame) -> DataFrame:
     """Materialises a DataFrame into the shared checkpoint folder and cuts its lineage.
 

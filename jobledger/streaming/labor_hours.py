@@ -40,7 +40,9 @@ def hours_updates(stream: DataFrame) -> DataFrame:
     return agg.select(ORDER_KEY, (F.coalesce(F.col("_sec"), F.lit(0)).cast("double") / F.lit(3600.0)).alias("horas"))
 
 
-def _writer(target_path: str):
+def batch_writer(target_path: str):
+    """Writes each micro-batch into its own folder, which a replayed batch writes again."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/batch_id={batch_id}")
 
@@ -59,7 +61,7 @@ def start_labor_hours(
     writer = (
         hours_updates(labor_stream(spark, source_path, max_files_per_trigger))
         .writeStream.outputMode("update")
-        .foreachBatch(_writer(target_path))
+        .foreachBatch(batch_writer(target_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

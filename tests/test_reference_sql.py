@@ -9,9 +9,9 @@ import duckdb
 import pytest
 
 from jobledger import jobs
-from jobledger.operators import incremental, quality, rollups
-from jobledger.plans import analytic, dashboard, dimensions, insights, margin, service
-from jobledger.streaming import trip_feed
+from jobledger.operators import incremental, quality, rollups, upsert
+from jobledger.plans import analytic, dashboard, dimensions, facts, insights, margin, planning, service
+from jobledger.streaming import margin_alerts, trip_feed
 
 CASES = {
     "gross_margin": (jobs.gross_margin, margin.GROSS_MARGIN_SQL),
@@ -88,6 +88,13 @@ CASES = {
     "labor_overlaps": (jobs.labor_overlaps, insights.LABOR_OVERLAPS_SQL),
     "rework_margin": (jobs.rework_margin, insights.REWORK_MARGIN_SQL),
     "site_profitability": (jobs.site_profitability, insights.SITE_PROFITABILITY_SQL),
+    "order_fact": (jobs.order_fact, facts.ORDER_FACT_SQL),
+    "line_fact": (jobs.line_fact, facts.LINE_FACT_SQL),
+    "part_forecast": (jobs.part_forecast, planning.PART_FORECAST_SQL),
+    "route_grouping": (jobs.route_grouping, planning.ROUTE_GROUPING_SQL),
+    "zone_floor_impact": (jobs.zone_floor_impact, planning.ZONE_FLOOR_IMPACT_SQL),
+    "margin_alert_stream": (jobs.margin_alert_stream, margin_alerts.MARGIN_ALERTS_SQL),
+    "order_upsert": (jobs.order_upsert, upsert.ORDER_VERSIONS_SQL),
 }
 
 TABLES = ("work_orders", "labor", "materials", "trips", "zone_floors")
