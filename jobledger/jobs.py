@@ -178,7 +178,9 @@ def analytic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hours_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the analytic table, with hours and without."""
-    return analytic.hours_coverage(analytic.analytic_table(read_tables(spark, tables_dir)))
+    return analytic.hours_coverage(
+        read_table(spark, tables_dir, "work_orders"), read_table(spark, tables_dir, "labor")
+    )
 
 
 def status_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,8 +442,8 @@ def site_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All dimensions split out of the order export, as one long table."""
-    return dimensions.normalize_dimensions(read_table(spark, tables_dir, "work_orders"))
+    """Writes the dimension and fact tables of all exports and returns every row with its table."""
+    return dimensions.normalize_dimensions(read_tables(spark, tables_dir), run_folder(spark, "normalized"))
 
 
 def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,7 +500,7 @@ def lenient_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order's nested detail as a JSON object text."""
+    """Each order's closure check as a JSON object text."""
     return service.order_documents(read_tables(spark, tables_dir))
 
 

@@ -91,13 +91,18 @@ def analytic_table(tables: Tables) -> DataFrame:
     return joined.select(*WORK_ORDERS.fieldNames(), *ADDED_COLUMNS)
 
 
-def hours_coverage(analytic: DataFrame) -> DataFrame:
-    """Rows processed, with hours (0 counts) and without (no labor row at all)."""
-    hours = F.col("horasimputadas_h")
-    return analytic.agg(
-        F.count("*").alias("filas_procesadas"),
-        F.count(hours).alias("con_horas"),
-        F.count_if(hours.isNull()).alias("sin_horas"),
+def hours_coverage(work_orders: DataFrame, labor: DataFrame) -> DataFrame:
+    """Order rows processed, with hours (0 counts) and without (no labor row at all).
+
+    Only the keys matter, so each side is counted or made distinct before they meet.
+    """
+    rows = work_orders.groupBy(ORDER_KEY).agg(F.count("*").alias("n"))
+    worked = labor.select(ORDER_KEY).where(F.col(ORDER_KEY).isNotNull()).distinct().withColumn("worked", F.lit(True))
+    n = F.col("n")
+    return rows.join(worked, ORDER_KEY, "left").agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("filas_procesadas"),
+        F.coalesce(F.sum(F.when(F.col("worked"), n)), F.lit(0)).alias("con_horas"),
+        F.coalesce(F.sum(F.when(F.col("worked").isNull(), n)), F.lit(0)).alias("sin_horas"),
     )
 
 

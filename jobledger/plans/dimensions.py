@@ -2,18 +2,21 @@
 
 The export repeats customer, site, staff, status and department attributes on every
 order. Each dimension keeps, per code, the attributes of its latest order row; the fact
-table keeps only codes, dates, flags and free text.
+tables keep only codes, dates and amounts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.documents import json_text
 from jobledger.operators.dedupe import ORDER_KEY
+from jobledger.plans.facts import line_fact, order_fact
+from jobledger.sources.tables import Tables
 
 # Dimension name -> (code column, attribute columns).
 DIMENSIONS: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -29,6 +32,13 @@ DIMENSIONS: dict[str, tuple[str, tuple[str, ...]]] = {
     "tecnico": ("cod_tecnico", ("nombre_tecnico",)),
 }
 
+# The same for the line exports: dimension name -> (export, code column, attribute columns).
+LINE_DIMENSIONS: dict[str, tuple[str, str, tuple[str, ...]]] = {
+    "categoria": ("labor", "cod_categoria_mobra", ("categoria_mano_obra",)),
+    "pieza": ("materials", "cod_pieza", ("referencia", "descripcion", "marca", "modelo")),
+    "zona": ("trips", "cod_zona", ("nombre_zona",)),
+}
+
 
 def latest_by_code(
     work_orders: DataFrame, code: str, attributes: Sequence[str], tie_breaker: str | None = None
@@ -72,33 +82,48 @@ def dimension_tables(work_orders: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def fact_table(work_orders: DataFrame) -> DataFrame:
-    """The slim order fact: the export without the attributes moved to dimensions."""
-    moved = {a for _, attributes in DIMENSIONS.values() for a in attributes if not a.startswith("cod_")}
-    return work_orders.drop(*sorted(moved))
+def line_dimension(lines: DataFrame, code: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per non-null code of a line export: its most frequent attributes and its line count.
+
+    Equal counts are settled by the attributes themselves. Lines are counted per distinct
+    set of attributes first, so a popular code costs a few rows per task.
+    """
+    values = F.struct(*attributes)
+    counts = lines.where(F.col(code).isNotNull()).groupBy(code, values.alias("_v")).agg(F.count("*").alias("_n"))
+    best = counts.groupBy(code).agg(F.max(F.struct("_n", "_v")).alias("_best"), F.sum("_n").alias("n_lines"))
+    return best.select(code, "_best._v.*", "n_lines")
+
+
+def normalized_tables(tables: Tables) -> dict[str, DataFrame]:
+    """Dimension tables of all four exports and the two slim fact tables, keyed by name."""
+    return {
+        **dimension_tables(tables.work_orders),
+        **{
+            name: line_dimension(getattr(tables, export), code, attributes)
+            for name, (export, code, attributes) in LINE_DIMENSIONS.items()
+        },
+        "orden": order_fact(tables.work_orders),
+        "linea": line_fact(tables),
+    }
 
 
-def normalize_dimensions(work_orders: DataFrame) -> DataFrame:
-    """All dimensions in one long table: (dimension, code, attributes as JSON, n_orders).
+def normalize_dimensions(tables: Tables, folder: str) -> DataFrame:
+    """Writes every normalized table below ``folder`` and returns their rows in one long table.
 
-    Each member's attributes come from its latest order row. The fact table is
-    ``fact_table``; ``dimension_tables`` gives the dimensions as separate frames.
+    Columns: ``table_name``, ``code`` (the row's first column that is a code, as text) and
+    ``attributes`` (the other columns as a JSON object).
     """
-    parts = []
-    for name, (code, attributes) in DIMENSIONS.items():
-        dim = latest_by_code(work_orders, code, list(attributes))
+    spark, parts = tables.work_orders.sparkSession, []
+    for name, table in normalized_tables(tables).items():
+        table.write.parquet(f"{folder}/{name}")
+        code = "cod_linea" if name == "linea" else table.columns[0]
+        others = [c for c in table.columns if c != code]
         parts.append(
-            dim.select(
-                F.lit(name).alias("dimension"),
-                F.col(code).alias("code"),
-                json_text(*attributes).alias("attributes"),
-                "n_orders",
-            )
+            spark.read.schema(table.schema)
+            .parquet(f"{folder}/{name}")
+            .select(F.lit(name).alias("table_name"), F.col(code).cast("string").alias("code"), json_text(*others).alias("attributes"))
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- Reference SQL (DuckDB dialect) for tests over the same tables. ---

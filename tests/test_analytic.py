@@ -35,7 +35,7 @@ def test_analytic_keeps_repeated_order_rows(edge_repeated):
 
 
 def test_hours_coverage_and_rejects(edge):
-    cov = analytic.hours_coverage(analytic.analytic_table(edge)).first()
+    cov = analytic.hours_coverage(edge.work_orders, edge.labor).first()
     assert (cov.filas_procesadas, cov.con_horas, cov.sin_horas) == (5, 3, 2)
     rejects = rollups.parse_rejects(edge.labor).collect()
     assert [(r.cod_mano_obra, r.column_name, r.raw_value) for r in rejects] == [(4, "fecha_inicio", "bad")]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from jobledger import jobs
+from jobledger.functions.documents import with_json_document
 from jobledger.operators import quality
 from jobledger.plans import dashboard, dimensions, service
 from jobledger.sources.tables import read_table, read_tables
@@ -44,18 +46,25 @@ def test_lenient_number_odd_texts(spark):
 
 
 def test_json_documents_round_trip(spark, sf001):
-    detail = service.order_detail(read_tables(spark, sf001))
+    checks = service.closure_validation(read_tables(spark, sf001))
     docs = jobs.json_documents(spark, sf001)
+    parsed = docs.select(F.from_json("documento", checks.schema).alias("d")).select("d.*")
+    assert parsed.exceptAll(checks).count() == 0
+    assert checks.exceptAll(parsed).count() == 0
+    assert docs.count() == checks.count()
+
+
+def test_nested_json_documents_round_trip(spark, edge):
+    detail = service.order_detail(edge)
+    docs = with_json_document(detail, "cod_incidencia")
     parsed = docs.select(F.from_json("documento", detail.schema).alias("d")).select("d.*")
-    assert parsed.exceptAll(detail).count() == 0
-    assert detail.exceptAll(parsed).count() == 0
-    assert docs.count() == detail.count()
+    assert sorted(map(str, parsed.collect())) == sorted(map(str, detail.collect()))
 
 
 def test_normalize_dimensions_against_brute_force(spark, sf001):
     wo = read_table(spark, sf001, "work_orders").toPandas()
-    got = {(r.dimension, r.code): (r.attributes, r.n_orders) for r in jobs.normalize_dimensions(spark, sf001).collect()}
-    import json
+    rows = jobs.normalize_dimensions(spark, sf001).where(F.col("table_name").isin(*dimensions.DIMENSIONS)).collect()
+    got = {(r.table_name, int(r.code)): json.loads(r.attributes) for r in rows}
 
     for name, (code, attributes) in dimensions.DIMENSIONS.items():
         sub = wo[wo[code].notna()]
@@ -70,22 +79,32 @@ def test_normalize_dimensions_against_brute_force(spark, sf001):
                 )
 
             latest = max((row for _, row in group.iterrows()), key=sort_key)
-            attrs, n = got[(name, int(value))]
-            decoded = json.loads(attrs)
+            decoded = got[(name, int(value))]
             for a in attributes:
                 expected = latest[a]
                 expected = None if pd.isna(expected) else expected
                 if isinstance(expected, float):
                     expected = int(expected)
                 assert decoded[a] == expected, (name, value, a)
-            assert n == group["cod_incidencia"].nunique()
+            assert decoded["n_orders"] == group["cod_incidencia"].nunique()
     assert len(got) == sum(wo[code].dropna().nunique() for code, _ in dimensions.DIMENSIONS.values())
 
 
-def test_fact_table_drops_moved_attributes(spark, sf001):
-    fact = dimensions.fact_table(read_table(spark, sf001, "work_orders"))
-    assert "cliente" not in fact.columns and "cod_cliente" in fact.columns
-    assert fact.count() == read_table(spark, sf001, "work_orders").count()
+def test_facts_join_back_to_their_dimensions(spark, sf001):
+    tables = read_tables(spark, sf001)
+    parts = dimensions.normalized_tables(tables)
+    fact = parts["orden"]
+    n_orders = tables.work_orders.select("cod_incidencia").distinct().count()
+    assert fact.count() == n_orders
+    for name, (code, _) in dimensions.DIMENSIONS.items():
+        known = fact.where(F.col(code).isNotNull())
+        assert known.join(parts[name].select(code), code).count() == known.count(), name
+    lines = parts["linea"]
+    for name, (export, code, _) in dimensions.LINE_DIMENSIONS.items():
+        codes = parts[name].select(F.trim(F.col(code).cast("string")).alias("cod_concepto")).distinct()
+        kind = {"labor": "horas", "materials": "materiales", "trips": "desplazamientos"}[export]
+        known = lines.where((F.col("kind") == kind) & F.col("cod_concepto").isNotNull())
+        assert known.join(codes, "cod_concepto").count() == known.count(), name
 
 
 def test_dashboard_snapshot_sections_agree_with_reports(spark, sf001):
