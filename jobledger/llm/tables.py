@@ -1,21 +1,10 @@
-"""Small helpers shared by the corpus operators: row keys and written intermediate tables."""
+"""Small helpers shared by the corpus operators: row keys, and ``stored`` intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from jobledger.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes a table into the cluster's shared folder and reads it back.
-
-    Later steps then start from files that every executor can read again, so a lost
-    executor costs a re-read and not the steps before it.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from jobledger.session import written as stored
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
