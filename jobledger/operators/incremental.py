@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from jobledger.operators.ingest import warn_of_lost_values
 from jobledger.operators.quality import content_digest, explode_copies
 from jobledger.sources.schemas import KEYS, SCHEMAS
+from jobledger.sources.tables import conform_export, lowercase_columns
 
 RUN_COLUMN = "load_run"
 # Load order: the parent first, then its children.
@@ -113,8 +115,9 @@ def ingest_manifest(
     """Loads a list of ``(path, table)`` feeds, parent table first.
 
     Each feed is read with its table's fixed schema (CSV text is cast by column name).
-    A missing feed is skipped with a warning and reported with status 'missing'; any
-    other error stops the run.
+    Malformed values of CSV and JSON feeds become null and are counted in a warning per
+    column. A missing feed is skipped with a warning and reported with status 'missing';
+    any other error stops the run.
     """
     import logging
 
@@ -125,10 +128,10 @@ def ingest_manifest(
     report = []
     for path, name in sorted(feeds, key=lambda feed: rank.get(feed[1], len(rank))):
         try:
-            if file_format == "csv":
-                batch = files.read_csv_export(spark, path, name)
-            elif file_format == "json":
-                batch = files.read_json_export(spark, path, name)
+            if file_format in ("csv", "json"):
+                texts = files.read_csv_back(spark, path) if file_format == "csv" else files.read_json_text(spark, path, name)
+                warn_of_lost_values(lowercase_columns(texts), name)
+                batch = conform_export(texts, name)
             else:
                 batch = spark.read.schema(SCHEMAS[name]).format(file_format).load(path)
         except AnalysisException as err:

@@ -44,14 +44,15 @@ def typed_columns(name: str) -> dict[str, Column]:
     }
 
 
-def malformed_values(texts: DataFrame, name: str) -> DataFrame:
+def malformed_values(texts: DataFrame, name: str, typed: dict[str, Column] | None = None) -> DataFrame:
     """Columns of one text export with malformed values: how many are present, how many malformed.
 
-    A value is present unless it is null or blank, and malformed if it is present but not
-    readable as its column's type. Text columns are never malformed.
+    A value is present unless it is null or blank, and malformed if it is present but its
+    typed value (by default that of ``typed_columns``) is null. Text columns are never
+    malformed.
     """
     schema: StructType = SCHEMAS[name]
-    typed = {
+    typed = typed or {
         column: value
         for column, value in typed_columns(name).items()
         if not isinstance(schema[column].dataType, StringType) or (name, column) in _TIMES
@@ -70,6 +71,23 @@ def malformed_values(texts: DataFrame, name: str) -> DataFrame:
     return counts.select(F.inline(F.array(*typed))).where("n_malformed > 0")
 
 
+def warn_of_lost_values(texts: DataFrame, name: str) -> None:
+    """Logs each column of a text export that loses values when it is cast to its schema."""
+    present = set(texts.columns)
+    casts = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in SCHEMAS[name].fields
+        if field.name in present and not isinstance(field.dataType, StringType)
+    }
+    if casts:
+        _warn(malformed_values(texts, name, casts))
+
+
+def _warn(report: DataFrame) -> None:
+    for row in report.collect():  # at most one row per column
+        log.warning("%s.%s: %d of %d values malformed", row.table_name, row.column_name, row.n_malformed, row.n_present)
+
+
 def typed_ingest(exports: dict[str, DataFrame], folder: str) -> DataFrame:
     """Writes each text export as a typed table below ``folder`` and reports malformed values.
 
@@ -85,8 +103,7 @@ def typed_ingest(exports: dict[str, DataFrame], folder: str) -> DataFrame:
     report = reduce(DataFrame.unionByName, reports)
     report.write.parquet(f"{folder}/malformed")
     report = report.sparkSession.read.schema(report.schema).parquet(f"{folder}/malformed")
-    for row in report.collect():  # at most one row per column
-        log.warning("%s.%s: %d of %d values malformed", *row[:2], row.n_malformed, row.n_present)
+    _warn(report)
     return report
 
 

@@ -49,23 +49,24 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Reads a CSV export as text and casts it by column name to the export's schema."""
-    names = _csv_header(spark, path)
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    raw = spark.read.options(**_CSV_READ).schema(schema).csv(path)
-    return conform_export(raw, name)
+    return conform_export(read_csv_back(spark, path), name)
 
 
 def read_json_export(spark: SparkSession, path: str, name: str, upper_keys: bool = True) -> DataFrame:
+    """Reads exports given as JSON arrays of objects and casts them to the export's schema."""
+    return conform_export(read_json_text(spark, path, name, upper_keys), name)
+
+
+def read_json_text(spark: SparkSession, path: str, name: str, upper_keys: bool = True) -> DataFrame:
     """Reads exports given as JSON arrays of objects (indented, one array per file).
 
     Keys are the export's column names, upper-case by default. Every value is read as its
-    JSON text, then cast by name to the export's schema, so money keeps its exact digits.
+    JSON text, so money keeps its exact digits.
     """
     fields = SCHEMAS[name].fieldNames()
     keys = [f.upper() if upper_keys else f for f in fields]
     raw_schema = StructType([StructField(k, StringType(), True) for k in keys])
-    raw = spark.read.option("multiLine", "true").option("encoding", "UTF-8").schema(raw_schema).json(path)
-    return conform_export(raw, name)
+    return spark.read.option("multiLine", "true").option("encoding", "UTF-8").schema(raw_schema).json(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -93,7 +94,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_back(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a folder written by ``write_csv`` with every field as text."""
+    """Reads headed CSV, as ``write_csv`` writes it, with every field as text and empty cells null."""
     names = _csv_header(spark, path)
     schema = StructType([StructField(n, StringType(), True) for n in names])
     return spark.read.options(**_CSV_READ).schema(schema).csv(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from jobledger.operators import ingest, upsert
+from jobledger.operators import incremental, ingest, upsert
 from jobledger.sources.schemas import TRIPS, WORK_ORDERS
 
 
@@ -50,3 +50,11 @@ def test_later_versions_replace_earlier_ones_in_any_order(spark, tmp_path):
         upsert.upsert_orders(spark, _orders(spark, batch), target)
     got = sorted((r.cod_incidencia, r.estado) for r in upsert.current_orders(spark, target).collect())
     assert got == [(1, "Finalizado"), (2, "Pendiente")]
+
+
+def test_feeds_with_malformed_values_load_with_a_warning(spark, tmp_path, caplog):
+    path = str(tmp_path / "trips.csv")
+    _trip_texts(spark, ["35,00", "7.50", None]).coalesce(1).write.option("header", "true").csv(path)
+    report = incremental.ingest_manifest(spark, [(path, "trips")], str(tmp_path / "target"), run=1)
+    assert report == [("trips", 1, "ok", 3)]
+    assert [r.getMessage() for r in caplog.records] == ["trips.precio_venta: 1 of 2 values malformed"]
