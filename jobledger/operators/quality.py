@@ -49,24 +49,21 @@ def _children(tables: Tables) -> list[tuple[str, DataFrame]]:
     return [("labor", tables.labor), ("materials", tables.materials), ("trips", tables.trips)]
 
 
-def orphan_lines(tables: Tables) -> DataFrame:
-    """Orphan child lines per table and unknown order key: (table_name, cod_incidencia, n_lines).
+def _lines_per_order(tables: Tables) -> DataFrame:
+    """Child lines per table and order key, null keys included.
 
-    Child keys are counted per (table, key) before the anti join, so an order holding a
-    large share of all lines reaches the join as one row per task, not as raw lines.
+    Lines are counted before any join, so an order holding a large share of all lines
+    reaches the join as one row, not as raw lines.
     """
-    keys = order_keys(tables.work_orders)
-    parts = [
-        df.select(F.lit(name).alias("table_name"), ORDER_KEY).where(F.col(ORDER_KEY).isNotNull())
-        for name, df in _children(tables)
-    ]
-    counts = _union_all(parts).groupBy("table_name", ORDER_KEY).agg(F.count("*").alias("n_lines"))
-    return counts.join(keys, ORDER_KEY, "left_anti").select("table_name", ORDER_KEY, "n_lines")
+    parts = [df.select(F.lit(name).alias("table_name"), ORDER_KEY) for name, df in _children(tables)]
+    return _union_all(parts).groupBy("table_name", ORDER_KEY).agg(F.count("*").alias("n_lines"))
 
 
 def foreign_key_audit(tables: Tables) -> DataFrame:
     """Orphan child lines per table and unknown order key, repeats counted."""
-    return orphan_lines(tables)
+    counts = _lines_per_order(tables).where(F.col(ORDER_KEY).isNotNull())
+    orphans = counts.join(order_keys(tables.work_orders), ORDER_KEY, "left_anti")
+    return orphans.select("table_name", ORDER_KEY, "n_lines")
 
 
 # Columns the source declares mandatory.
@@ -240,38 +237,42 @@ def closure_completeness(work_orders: DataFrame, fields: Sequence[str] = CLOSURE
     return orders.select(ORDER_KEY, names.alias("missing")).where(F.size("missing") > 0)
 
 
+def _checks(counts: DataFrame, *names: str) -> DataFrame:
+    """(check_name, table_name, n) from one row of counts per table; a missing count is 0."""
+    pairs = [F.struct(F.lit(c).alias("check_name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("n")) for c in names]
+    return counts.select("table_name", F.explode(F.array(*pairs)).alias("p")).select("p.check_name", "table_name", "p.n")
+
+
 def quality_report(tables: Tables) -> DataFrame:
     """One summary of key, orphan, null-key, copy and date checks, zero counts included."""
     spark = tables.work_orders.sparkSession
     parts = []
     for name, df, key in _keyed_tables(tables):
-        counts = df.groupBy(key).agg(F.count("*").alias("n")).where(F.col(key).isNotNull() & (F.col("n") > 1))
-        parts.append(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
-            F.lit("repeated_key").alias("check_name"), F.lit(name).alias("table_name"), "n"
-        ))
-    orphans = orphan_lines(tables).groupBy("table_name").agg(F.sum("n_lines").alias("n"))
-    child_names = spark.createDataFrame([(n,) for n, _ in _children(tables)], "table_name string")
-    parts.append(
-        child_names.join(orphans, "table_name", "left").select(
-            F.lit("orphan_line").alias("check_name"), "table_name", F.coalesce(F.col("n"), F.lit(0)).alias("n")
-        )
+        repeated = df.groupBy(key).agg(F.count("*").alias("n")).where(F.col(key).isNotNull() & (F.col("n") > 1))
+        parts.append(_checks(repeated.agg(F.lit(name).alias("table_name"), F.sum("n").alias("repeated_key")), "repeated_key"))
+    known = order_keys(tables.work_orders).withColumn("_known", F.lit(True))
+    lines = _lines_per_order(tables).join(known, ORDER_KEY, "left")
+    keyless = F.col(ORDER_KEY).isNull()
+    faults = lines.groupBy("table_name").agg(
+        F.sum(F.when(keyless, F.col("n_lines"))).alias("null_order_key"),
+        F.sum(F.when(~keyless & F.col("_known").isNull(), F.col("n_lines"))).alias("orphan_line"),
     )
-    for name, df in _children(tables):
-        parts.append(df.agg(F.count_if(F.col(ORDER_KEY).isNull()).alias("n")).select(
-            F.lit("null_order_key").alias("check_name"), F.lit(name).alias("table_name"), "n"
-        ))
+    names = spark.createDataFrame([(n,) for n, _ in _children(tables)], "table_name string")
+    parts.append(_checks(names.join(faults, "table_name", "left"), "null_order_key", "orphan_line"))
+    bad_dates = sum(is_unparsable(F.col(c)).cast("int") for c in ("fecha_inicio", "fecha_fin"))
     for name, df in [("work_orders", tables.work_orders), *_children(tables)]:
         # Rows are compared by a SHA-256 digest of all their values, so the shuffle
-        # carries 32 bytes per row instead of the row's free text.
-        copies = df.groupBy(content_digest(df.columns).alias("_d")).agg(F.count("*").alias("_n"))
-        parts.append(copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("n")).select(
-            F.lit("exact_copy").alias("check_name"), F.lit(name).alias("table_name"), "n"
-        ))
-    bad_dates = tables.labor.agg(
-        (F.count_if(is_unparsable(F.col("fecha_inicio"))) + F.count_if(is_unparsable(F.col("fecha_fin")))).alias("n")
-    )
-    parts.append(bad_dates.select(F.lit("unparsable_date").alias("check_name"), F.lit("labor").alias("table_name"), "n"))
-    return _union_all(parts).select("check_name", "table_name", F.col("n").cast("bigint").alias("n"))
+        # carries 32 bytes per row instead of the row's free text. Equal rows have equally
+        # many bad dates, which are counted on the same pass.
+        bad = bad_dates if name == "labor" else F.lit(0)
+        rows = df.groupBy(content_digest(df.columns).alias("_d")).agg(F.count("*").alias("_n"), F.max(bad).alias("_bad"))
+        counts = rows.agg(
+            F.lit(name).alias("table_name"),
+            F.sum(F.col("_n") - 1).alias("exact_copy"),
+            F.sum(F.col("_n") * F.col("_bad")).alias("unparsable_date"),
+        )
+        parts.append(_checks(counts, "exact_copy", *["unparsable_date"] * (name == "labor")))
+    return _union_all(parts)
 
 
 # --- Reference SQL (DuckDB dialect) for tests over the same tables. ---

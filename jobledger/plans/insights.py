@@ -15,6 +15,7 @@ from jobledger.operators.dedupe import ORDER_KEY, distinct_lines, latest_orders
 from jobledger.operators.ledger import material_amounts, trip_lines
 from jobledger.operators.rollups import ENTRY_SECONDS_SQL, WALLCLOCK_SQL
 from jobledger.plans.dashboard import DASHBOARD_VIEW_SQL, dashboard_view
+from jobledger.plans.margin import with_margins
 from jobledger.plans.service import CLOSURE_VALIDATION_SQL, closure_validation
 from jobledger.sources.tables import Tables
 
@@ -579,24 +580,21 @@ GROUP BY cod_usuario, week
 REPEAT_WINDOW_DAYS = 30
 
 
-def repeat_visits(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
-    """Orders at the same site and job type as an earlier order reported at most ``days``
-    before (the previous one in report order), as a rework signal.
+VISIT_COLUMNS = ("cod_sede", "tipo", "fecha_incidencia")
+
+
+def _repeats(orders: DataFrame, days: int) -> DataFrame:
+    """The given orders (one row each) that follow another at the same site and job type
+    within ``days``, with that ``previous_order`` and ``days_since``.
 
-    The previous order is found per (site, type, month): within the month by a window,
-    and for a month's first order from the last orders of the two months before (any
-    earlier order is further back than the limit). So the window never spans a site's whole
-    history, and a site with a large share of all orders is split by month. Orders without a
-    job type count as one type of their own.
+    Within a month the order before comes from a window over that month. The first order of
+    a month follows the last one of the latest earlier month, found among one row per month,
+    so a site with a large share of all orders is split by month. Orders without a job type
+    count as one type of their own.
     """
     if days < 0:
         raise ValueError("days must not be negative")
-    # An order j+1 months back is at least 28*j days away, so these months suffice.
-    months_back = days // 28 + 1
-    orders = latest_orders(tables.work_orders, ["cod_sede", "tipo", "fecha_incidencia"]).where(
-        F.col("cod_sede").isNotNull() & F.col("fecha_incidencia").isNotNull()
-    )
-    orders = orders.withColumns(
+    dated = orders.where(F.col("cod_sede").isNotNull() & F.col("fecha_incidencia").isNotNull()).withColumns(
         {
             "_month": F.trunc(F.col("fecha_incidencia"), "month"),
             "_type": F.coalesce("tipo", F.lit("")),
@@ -604,32 +602,28 @@ def repeat_visits(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
         }
     )
     stamp = F.struct(F.col("fecha_incidencia").alias("t"), F.col(ORDER_KEY).alias("k"))
-    group = ["cod_sede", "_type", "_typeless", "_month"]
-    in_month = Window.partitionBy(*group).orderBy("fecha_incidencia", ORDER_KEY)
-    with_prev = orders.withColumn("_prev", F.lag(stamp).over(in_month))
-    last = orders.groupBy(*group).agg(F.max(stamp).alias("_last"))
-    for back in range(1, months_back + 1):
-        shifted = last.select(
-            "cod_sede",
-            "_type",
-            "_typeless",
-            F.add_months(F.col("_month"), back).alias("_month"),
-            F.col("_last").alias(f"_last{back}"),
-        )
-        with_prev = with_prev.join(shifted, group, "left")
-    previous = F.coalesce(F.col("_prev"), *[F.col(f"_last{b}") for b in range(1, months_back + 1)])
+    group = ["cod_sede", "_type", "_typeless"]
+    in_month = Window.partitionBy(*group, "_month").orderBy("fecha_incidencia", ORDER_KEY)
+    by_month = Window.partitionBy(*group).orderBy("_month")
+    months = dated.groupBy(*group, "_month").agg(F.max(stamp).alias("_last"))
+    before = months.select(*group, "_month", F.lag("_last").over(by_month).alias("_before"))
+    visits = dated.withColumn("_previous", F.lag(stamp).over(in_month)).join(before, [*group, "_month"])
+    previous = F.coalesce("_previous", "_before")
     seconds = F.timestamp_diff("SECOND", previous.getField("t"), F.col("fecha_incidencia"))
-    found = with_prev.select(
-        ORDER_KEY,
-        "cod_sede",
-        "tipo",
-        "fecha_incidencia",
+    found = visits.select(
+        *orders.columns,
         previous.getField("k").alias("previous_order"),
         (seconds.cast("double") / F.lit(86400.0)).alias("days_since"),
     )
     return found.where(F.col("days_since") <= F.lit(float(days)))
 
 
+def repeat_visits(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Orders at the same site and job type as an earlier order reported at most ``days``
+    before (the previous one in report order), as a rework signal."""
+    return _repeats(latest_orders(tables.work_orders, VISIT_COLUMNS), days)
+
+
 REPEAT_VISITS_SQL = """
 SELECT cod_incidencia, cod_sede, tipo, fecha_incidencia, previous_order, days_since FROM (
   SELECT cod_incidencia, cod_sede, tipo, fecha_incidencia,
@@ -699,19 +693,19 @@ WHERE ocupado_hasta > inicio
 """
 
 
+def _summed_margins() -> list[F.Column]:
+    """Sums of the sale, cost and margin of orders, each in cents as in the profitability view."""
+    sale, cost = F.col("venta_exact"), F.col("coste_exact")
+    amounts = {"venta_total": sale, "coste_total": cost, "margen": sale - cost}
+    return [money.cents(money.exact_sum(money.cents(c))).alias(name) for name, c in amounts.items()]
+
+
 def rework_margin(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """Repeat visits per job type and province of the order: how many, and their sale,
-    cost and margin (from the profitability view), as the price of rework."""
-    repeats = repeat_visits(tables, days).select(ORDER_KEY)
-    view = dashboard_view(tables).select(ORDER_KEY, "provincia_sede", "venta_total", "coste_total", "margen")
-    orders = latest_orders(tables.work_orders, ["tipo"])
-    joined = repeats.join(view, ORDER_KEY, "inner").join(orders, ORDER_KEY, "inner")
-    return joined.groupBy("tipo", "provincia_sede").agg(
-        F.count("*").alias("n_repeats"),
-        money.cents(money.exact_sum(F.col("venta_total"))).alias("venta_total"),
-        money.cents(money.exact_sum(F.col("coste_total"))).alias("coste_total"),
-        money.cents(money.exact_sum(F.col("margen"))).alias("margen"),
-    )
+    cost and margin (as in the profitability view), as the price of rework."""
+    repeats = _repeats(latest_orders(tables.work_orders, [*VISIT_COLUMNS, "provincia_sede"]), days)
+    priced = with_margins(repeats, tables)
+    return priced.groupBy("tipo", "provincia_sede").agg(F.count("*").alias("n_repeats"), *_summed_margins())
 
 
 REWORK_MARGIN_SQL = f"""
@@ -728,16 +722,11 @@ def site_profitability(tables: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFr
     """Per customer site: orders, sale, cost and margin, and how many orders were repeat
     visits, to rank sites for contract renegotiation. Aggregates only; a site holding a
     large share of all orders is pre-aggregated map-side."""
-    orders = latest_orders(tables.work_orders, ["cod_sede"]).where(F.col("cod_sede").isNotNull())
-    view = dashboard_view(tables).select(ORDER_KEY, "venta_total", "coste_total", "margen")
-    repeats = repeat_visits(tables, days).select(ORDER_KEY, F.lit(True).alias("_repeat"))
-    joined = orders.join(view, ORDER_KEY, "inner").join(repeats, ORDER_KEY, "left")
-    agg = joined.groupBy("cod_sede").agg(
-        F.count("*").alias("n_orders"),
-        F.count_if(F.coalesce(F.col("_repeat"), F.lit(False))).alias("n_repeats"),
-        money.cents(money.exact_sum(F.col("venta_total"))).alias("venta_total"),
-        money.cents(money.exact_sum(F.col("coste_total"))).alias("coste_total"),
-        money.cents(money.exact_sum(F.col("margen"))).alias("margen"),
+    orders = latest_orders(tables.work_orders, VISIT_COLUMNS)
+    repeats = _repeats(orders, days).select(ORDER_KEY, F.lit(1).alias("_repeat"))
+    priced = with_margins(orders.where(F.col("cod_sede").isNotNull()), tables).join(repeats, ORDER_KEY, "left")
+    agg = priced.groupBy("cod_sede").agg(
+        F.count("*").alias("n_orders"), F.count("_repeat").alias("n_repeats"), *_summed_margins()
     )
     return agg.withColumn("repeat_share", (F.col("n_repeats") / F.col("n_orders")).cast("double"))
 

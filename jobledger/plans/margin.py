@@ -9,6 +9,7 @@ own (or becomes a broadcast when adaptive execution measures one side as small).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,11 @@ VIEW_DIMENSIONS = ("estado", "provincia_sede", "departamento", "cliente")
 def order_margins(tables: Tables, dimensions: Sequence[str] = VIEW_DIMENSIONS) -> DataFrame:
     """One row per distinct order: its dimensions, the six components (exact, null if
     absent) and ``venta_exact``, ``coste_exact``. Lines of unknown orders drop out."""
-    orders = latest_orders(tables.work_orders, dimensions)
+    return with_margins(latest_orders(tables.work_orders, dimensions), tables)
+
+
+def with_margins(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The given orders with their six components, ``venta_exact`` and ``coste_exact``."""
     totals = order_totals(ledger(tables)).select(ORDER_KEY, *COMPONENTS)
     joined = orders.join(totals, ORDER_KEY, "left")
     return joined.withColumns({"venta_exact": total_sale(), "coste_exact": total_cost()})
@@ -101,6 +106,19 @@ def page_of_ranking(ranking: DataFrame, page: int, limit: int, key: str = ORDER_
     return rows.select((F.row_number().over(order) + F.lit(first)).cast("bigint").alias("position"), key, "margen_bruto")
 
 
+def ranking_after(ranking: DataFrame, margin: Decimal, key: int, limit: int) -> DataFrame:
+    """The next ``limit`` rows of ``gross_margin`` after the row with this margin and key.
+
+    Each task keeps ``limit`` rows only, so going on from the last row read stays cheap at
+    any depth, where a page number makes Spark keep all rows before the page as well.
+    """
+    if limit < 1:
+        raise ValueError("limit must be a positive integer")
+    value = F.col("margen_bruto")
+    later = (value < F.lit(margin)) | ((value == F.lit(margin)) & (F.col(ORDER_KEY) > key))
+    return ranking.where(later).orderBy(value.desc(), ORDER_KEY).limit(limit)
+
+
 def page_rows(tables: Tables, page: int = 3, limit: int = 100) -> DataFrame:
     """One page of the margin ranking, numbered from 1; a page past the end is empty."""
     return page_of_ranking(gross_margin(tables), page, limit)

@@ -3,9 +3,9 @@
 Each entry key counts once however often it arrives (streaming de-duplication), and the
 per-order sum of worked seconds is kept in streaming aggregation state. Both states and
 the source offsets live in the checkpoint. Every micro-batch emits the orders it changed
-(update mode); ``foreachBatch`` writes them as batch folder ``batch_id=N``, overwriting it
-when a batch is replayed after a restart, so the written history is exactly-once. The
-current table is the latest written value of each order.
+(update mode), and ``foreachBatch`` adds them to the written history, where a batch that is
+replayed after a restart replaces itself. The current table is the latest written value of
+each order.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobledger.functions.hours import entry_seconds
 from jobledger.sources.schemas import LABOR
+from jobledger.streaming.history import current, history_writer
 
 ORDER_KEY = "cod_incidencia"
 ENTRY_KEY = "cod_mano_obra"
@@ -40,15 +41,6 @@ def hours_updates(stream: DataFrame) -> DataFrame:
     return agg.select(ORDER_KEY, (F.coalesce(F.col("_sec"), F.lit(0)).cast("double") / F.lit(3600.0)).alias("horas"))
 
 
-def batch_writer(target_path: str):
-    """Writes each micro-batch into its own folder, which a replayed batch writes again."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/batch_id={batch_id}")
-
-    return write_batch
-
-
 def start_labor_hours(
     spark: SparkSession,
     source_path: str,
@@ -61,7 +53,7 @@ def start_labor_hours(
     writer = (
         hours_updates(labor_stream(spark, source_path, max_files_per_trigger))
         .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(target_path))
+        .foreachBatch(history_writer(target_path, ORDER_KEY))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -70,5 +62,4 @@ def start_labor_hours(
 
 def current_hours(spark: SparkSession, target_path: str) -> DataFrame:
     """The latest written hours of every order: ``(cod_incidencia, horas)``."""
-    history = spark.read.parquet(target_path)
-    return history.groupBy(ORDER_KEY).agg(F.max_by("horas", "batch_id").alias("horas"))
+    return current(spark.read.parquet(target_path), ORDER_KEY)

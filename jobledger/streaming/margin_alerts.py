@@ -2,7 +2,7 @@
 
 Labor, material and trip exports are read as streams. Copies of a keyed line count once
 however often they arrive, and the sums per order are kept in streaming state. Every batch
-writes the orders it changed into its own folder; the alert table is the latest sum of each
+adds the orders it changed to the written history; the alert table is the latest sum of each
 order, where it is a loss. An order that recovers is written again and so leaves the list.
 """
 
@@ -16,7 +16,7 @@ from jobledger.functions.money import cents, exact_sum
 from jobledger.operators.dedupe import ORDER_KEY
 from jobledger.operators.ledger import material_amounts
 from jobledger.sources.schemas import LABOR, MATERIALS, TRIPS
-from jobledger.streaming.labor_hours import batch_writer
+from jobledger.streaming.history import current, history_writer
 
 
 def _lines(stream: DataFrame, key: F.Column, cost: F.Column, sale: F.Column, table: str) -> DataFrame:
@@ -50,7 +50,7 @@ def start_margin_alerts(
     writer = (
         order_sums(**streams)
         .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(target_path))
+        .foreachBatch(history_writer(target_path, ORDER_KEY))
         .option("checkpointLocation", checkpoint_path)
     )
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
@@ -58,11 +58,7 @@ def start_margin_alerts(
 
 def current_alerts(spark: SparkSession, target_path: str) -> DataFrame:
     """Orders whose lines sell for less than they cost, in cents; the comparison is exact."""
-    sums = F.struct("coste", "venta")
-    latest = (
-        spark.read.parquet(target_path).groupBy(ORDER_KEY).agg(F.max_by(sums, "batch_id").alias("s")).select(ORDER_KEY, "s.*")
-    )
-    return latest.where("venta < coste").select(
+    return current(spark.read.parquet(target_path), ORDER_KEY).where("venta < coste").select(
         ORDER_KEY,
         cents(F.col("coste")).alias("coste_total"),
         cents(F.col("venta")).alias("venta_total"),

@@ -109,3 +109,11 @@ def test_latest_orders_on_a_projection(edge_repeated):
     slim = edge_repeated.work_orders.select("cod_incidencia", "estado", "fecha_finalizacion", "cliente")
     rows = {r.cod_incidencia: r.estado for r in latest_orders(slim, ["estado", "cliente"]).collect()}
     assert rows[2] == "Finalizado" and len(rows) == 5
+
+
+def test_reading_on_from_a_row_gives_the_whole_ranking(edge):
+    ranking = margin.gross_margin(edge)
+    rows = ranking.limit(1).collect()
+    while more := margin.ranking_after(ranking, rows[-1].margen_bruto, rows[-1].cod_incidencia, 2).collect():
+        rows += more
+    assert rows == ranking.collect()

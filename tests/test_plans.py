@@ -42,3 +42,10 @@ def test_key_filter_reaches_every_scan(spark, sf001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert len(scans) >= 3
     assert all("EqualTo(cod_incidencia,100000)" in line for line in scans)
+
+
+@pytest.mark.parametrize(
+    "query, most", [(jobs.quality_report, 11), (jobs.rework_margin, 7), (jobs.site_profitability, 8), (jobs.repeat_visits, 2)]
+)
+def test_tables_are_not_read_over_and_over(spark, sf001, query, most):
+    assert _plan(query(spark, sf001)).count("FileScan parquet") <= most

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from jobledger import jobs
 from jobledger.operators import rollups
 from jobledger.sources.tables import read_table
-from jobledger.streaming import labor_hours, trip_feed
+from jobledger.streaming import history, labor_hours, trip_feed
 
 
 def _split_into_files(df, folder, parts):
@@ -59,3 +59,16 @@ def test_streams_go_on_after_a_stop(spark, sf001, tmp_path):
     trips = jobs.trip_feed_stream_load(spark, exports, f"{folder}/trips")
     assert trips.exceptAll(jobs.trip_feed_stream_load(spark, sf001)).count() == 0
     assert trips.count() == jobs.trip_feed_stream_load(spark, sf001).count()
+
+
+def test_readers_skip_history_before_a_full_copy(spark, tmp_path):
+    target = str(tmp_path / "target")
+    write = history.history_writer(target, "k", full_every=2)
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 22)], [(4, None)]]
+    for n, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k int, v int"), n)
+    write(spark.createDataFrame(batches[-1], "k int, v int"), 4)  # replayed after a stop
+    stored = spark.read.parquet(target)
+    read = {(r.kind, r.batch_id) for r in history.recent(stored).collect()}
+    assert read == {("full", 2), ("changes", 3), ("changes", 4)}
+    assert sorted(map(tuple, history.current(stored, "k").collect())) == [(1, 11), (2, 22), (3, 30), (4, None)]
