@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Content bytes of a key; two more hold the lengths of its parts.
-CONTENT = 86
+CONTENT = 78
 WIDTH = CONTENT + 2
 
 

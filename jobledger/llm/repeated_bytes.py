@@ -1,8 +1,9 @@
 """Removes byte strings that an earlier document already holds, by merging sorted suffixes.
 
 Every window of 50 bytes is represented by the suffix that starts at its anchor, the place
-inside it with the lowest hash of 16 bytes. Equal windows have equal anchors, and neighbouring
-windows mostly share one, so one suffix with a little context stands for about twenty windows.
+inside it with the lowest hash of 24 bytes. Equal windows have equal anchors, and neighbouring
+windows mostly share one, so one suffix with a little context stands for about fourteen
+windows. Shorter anchors would be fewer, but more of them repeat by chance as a corpus grows.
 
 1. Documents are written as compressed chunks.
 2. Chunks exchange the hashes of their anchors, and only anchors that occur in two documents
@@ -32,7 +33,7 @@ from jobledger.llm.tables import stored
 from jobledger.llm.text_arrays import covered, gram_hashes, lowest, mix, slices, spread
 
 WINDOW = 50
-ANCHOR = 16
+ANCHOR = 24
 #: An anchor found in more chunks than this is dealt out by window.
 CROWDED = 256
 _NO_ID = np.iinfo(np.int64).max
@@ -94,9 +95,9 @@ class Chunk:
         ends = self.offsets[self.doc + 1] - WINDOW
         self.last = np.minimum(np.append(self.first[1:] - 1, size), ends)
         key = np.zeros(len(self.anchor), np.uint64)
-        for half in (0, 8):
+        for begin in range(0, ANCHOR, 8):
             value = np.zeros(len(key), np.uint64)
-            for step in range(half, half + 8):
+            for step in range(begin, begin + 8):
                 value = value << np.uint64(8) | self.data[self.anchor + step]
             key = mix(key + value)
         self.seed = (key >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | key & _LOW
