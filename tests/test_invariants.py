@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from jobledger.operators.ledger import ledger
-from jobledger.operators.quality import orphan_lines
+from jobledger.operators.quality import foreign_key_audit
 from jobledger.plans import analytic, margin, service
 from jobledger.sources.tables import Tables, read_tables
 
@@ -38,7 +38,7 @@ def test_kpi_totals_are_order_margins_plus_unmatched_lines(spark, sf001):
     tables = read_tables(spark, sf001)
     kpi = service.kpi_summary(tables).first()
     orders = margin.order_margins(tables, []).agg(F.sum("venta_exact").alias("v"), F.sum("coste_exact").alias("c")).first()
-    orphan_keys = orphan_lines(tables).select("cod_incidencia").distinct()
+    orphan_keys = foreign_key_audit(tables).select("cod_incidencia").distinct()
     lines = ledger(tables)
     unmatched = lines.join(orphan_keys, "cod_incidencia", "left_semi").unionByName(lines.where(F.col("cod_incidencia").isNull()))
     extra = unmatched.agg(F.sum("venta").alias("v"), F.sum("coste").alias("c")).first()
