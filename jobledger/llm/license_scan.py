@@ -101,9 +101,9 @@ def scan_licenses(
     its word pairs lie on diagonals within ``DRIFT`` words of each other. Every template
     needs two words or more. Null, empty and one-word texts hold nothing.
 
-    Returns one row per input row (fully repeated rows once): ``doc_id``, ``n_words`` and
-    ``found``, an array of ``first_word``, ``last_word``, ``label``, ``is_phrase`` and
-    ``share`` (of the template's word pairs).
+    Returns one row per input row: ``doc_id``, ``n_words`` and ``found``, an array of
+    ``first_word``, ``last_word``, ``label``, ``is_phrase`` and ``share`` (of the template's
+    word pairs).
     """
     texts = keyed_texts(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -118,12 +118,22 @@ def scan_licenses(
         hits.withColumn("diagonal", F.col("doc_word") - F.col("place"))
         .groupBy(*document, "template", "label", "is_phrase", "size", "diagonal")
         .agg(
+            F.count("*").alias("entries"),
             F.count("place").alias("votes"),
             F.min("doc_word").alias("first_word"),
             F.max("doc_word").alias("last_pair"),
         )
         .where("is_phrase or template is null or votes > 1")
     )
+    # Rows that repeat id and text vote together. Each has one entry without a template, so
+    # these tell how many rows there are, and every vote was given that many times.
+    by_document = Window.partitionBy("doc_id", "row_key")
+    votes = (
+        votes.withColumn("copies", F.max(F.when(F.col("template").isNull(), F.col("entries"))).over(by_document))
+        .withColumn("votes", F.col("votes") / F.col("copies"))
+        .where("is_phrase or template is null or votes > 1")
+    )
+    document.append("copies")
     by_diagonal = Window.partitionBy("doc_id", "row_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.lit(DRIFT), F.lit(False))
     merged = F.sum(F.col("apart").cast("int")).over(by_diagonal)
@@ -147,5 +157,6 @@ def scan_licenses(
     return (
         spans.groupBy(*document)
         .agg(F.array_sort(F.collect_list(F.when(complete, span))).alias("found"))
-        .drop("row_key")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", "n_words", "found")
     )

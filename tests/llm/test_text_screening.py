@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobledger.llm import queries
 from jobledger.llm.decontamination import remove_contaminated
+from jobledger.llm.license_scan import NOTICES, scan_licenses
 from jobledger.llm.repeated_passages import longest_repeats, remove_repeated_passages, repeated_windows
 from jobledger.llm.simhash import simhash_groups
 
@@ -143,6 +144,18 @@ def test_license_names_match_brute_force(spark, texts, tables):
     assert got[max(texts)].labels == "bsd" and 0.7 < got[max(texts)].score < 1
 
 
+def test_licenses_of_repeated_rows(spark):
+    notice = next(iter(NOTICES)).split()
+    half = " ".join(notice[: len(notice) // 2])
+    texts = [f"see the MIT License {' '.join(notice)}", half, "one", None]
+    rows = [(i, text) for i, text in [*enumerate(texts), (None, texts[0])]]
+    once = scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    found = {r.doc_id: [(x.label, x.is_phrase, x.share) for x in r.found] for r in once}
+    assert found == {0: [("mit", True, 1.0), ("mit", False, 1.0)], 1: [], 2: [], 3: [], None: found[0]}
+    thrice = scan_licenses(spark.createDataFrame(rows * 3, "doc_id int, text string")).collect()
+    assert sorted(map(repr, thrice)) == sorted(map(repr, once * 3))
+
+
 def expected_print(text):
     words = SPACE_WORDS.findall((text or "").translate(CAPITALS))
     grams = [" ".join(words[at : at + 3]) for at in range(max(1, len(words) - 2))] if words else []
