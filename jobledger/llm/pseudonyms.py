@@ -31,10 +31,22 @@ PATTERNS = {
     "ssn": rf"{_EDGE}\d{{3}}-\d\d-\d{{4}}(?![\w-])",
     "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "iban": rf"{_EDGE}[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?!\w)",
-    "card": rf"{_EDGE}\d(?:[ -]?\d){{12,18}}(?![\w-])",
+    "card": r"(?<![\w.+])(?<!(?<!\d)-)\d(?:[ -]?\d){12,18}(?![\w-])",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)",
 }
 NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+CARD = re.compile(PATTERNS["card"])
+#: Letters and digits of an IBAN in each country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def permuted(rank: int, size: int, key: bytes, kind: str, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -91,10 +103,15 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(c) * (1 + at % 2), 10)) for at, c in enumerate(reversed(digits))) % 10
 
 
-def _card(text: str, key: bytes) -> str | None:
+def _is_card(text: str) -> bool:
     digits = re.sub(r"\D", "", text)
-    if luhn_sum(digits) or not digits.strip("0"):
+    return not luhn_sum(digits) and digits.strip("0") != ""
+
+
+def _card(text: str, key: bytes) -> str | None:
+    if not _is_card(text):
         return None
+    digits = re.sub(r"\D", "", text)
     body = _permuted_characters(digits[:-1], key, "card")
     return _with_digits(text, body + str(-luhn_sum(body + "0") % 10))
 
@@ -112,6 +129,36 @@ def _iban(text: str, key: bytes) -> str | None:
     return _with_digits(text, f"{plain[:2]}{check:02}{body}")
 
 
+def _card_spans(text: str) -> list[str]:
+    """The cards that may begin a row of numbers, likeliest first.
+
+    Only the last group may have fewer than four digits: among all groupings, some part of
+    almost any row of small numbers has a right check digit.
+    """
+    spans, digits = [], 0
+    for group in re.finditer(r"\d+", text):
+        short = len(group[0]) < 4
+        digits += len(group[0])
+        if digits >= 13:
+            spans.append((short, -digits, text[: group.end()]))
+        if short:
+            break
+    return [span for *_, span in sorted(spans)]
+
+
+def _card_begins_in(match: re.Match) -> bool:
+    """Whether a group of digits in the match is the first of a card, which may go on behind it."""
+    groups = re.finditer(r"\d+", match[0])
+    cards = (CARD.match(match.string, match.start() + group.start()) for group in groups)
+    return any(_is_card(span) for card in cards if card for span in _card_spans(card[0]))
+
+
+def _iban_spans(text: str) -> list[str]:
+    """The IBANs that may begin a row of words: the length of the country first, then the longest."""
+    spans = [text[: word.end()] for word in re.finditer(r"\w+", text)][::-1]
+    return sorted(spans, key=lambda span: len(span.replace(" ", "")) != IBAN_SIZES.get(text[:2]))
+
+
 def _phone(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
     return _with_digits(text, digits[:-10] + _permuted_characters(digits[-10:], key, "phone"))
@@ -175,17 +222,46 @@ def _secret(text: str, key: bytes) -> str | None:
 _MAKERS = {
     "date": _date, "ip": _ip, "ssn": _ssn, "phone": _phone, "iban": _iban, "card": _card, "secret": _secret,
 }
+#: Formats whose longest match may hold neighbouring words, and the parts to try.
+_SPANS = {"iban": _iban_spans, "card": _card_spans}
+
+
+def _with_new_numbers(text: str, key: bytes) -> tuple[str, int]:
+    """The text with all values but e-mail addresses replaced, and how many there were."""
+    parts, count, done, at, fresh = [], 0, 0, 0, 0
+    while match := NUMBERS.search(text, at):
+        kind, start, at = match.lastgroup, match.start(), match.end()
+        spans = _SPANS[kind](match[0]) if kind in _SPANS else [match[0]]
+        if kind == "card" and start >= fresh:
+            # A row of numbers may be a card in any grouping, but only as a whole and around no likelier one.
+            fresh = at
+            if not _card_begins_in(match):
+                spans.append(match[0])
+        elif kind == "phone" and _card_begins_in(match):
+            spans = []
+        for span in spans:
+            new = _MAKERS[kind](span, key)
+            if new is not None:
+                parts += [text[done:start], new]
+                count += 1
+                done = at = fresh = start + len(span)
+                break
+        else:
+            if kind in _SPANS or not spans:
+                # The next word may begin another value.
+                at = start + re.search(r"\w+", match[0]).end()
+    return "".join([*parts, text[done:]]), count
 
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal values replaced, and how many there were."""
     count = 0
 
-    def number(match: re.Match) -> str:
+    def numbers(part: str) -> str:
         nonlocal count
-        new = _MAKERS[match.lastgroup](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
+        new, found = _with_new_numbers(part, key)
+        count += found
+        return new
 
     def email(match: re.Match) -> str:
         nonlocal count
@@ -195,9 +271,9 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, int]:
     # Addresses go first and are set aside, so that digits in them are not permuted twice.
     parts, last = [], 0
     for match in EMAIL.finditer(text) if "@" in text else ():
-        parts += [NUMBERS.sub(number, text[last : match.start()]), email(match)]
+        parts += [numbers(text[last : match.start()]), email(match)]
         last = match.end()
-    return "".join([*parts, NUMBERS.sub(number, text[last:])]), count
+    return "".join([*parts, numbers(text[last:])]), count
 
 
 def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str | None = None) -> DataFrame:

@@ -47,6 +47,22 @@ def test_linked_across_separators_and_invalid_values_stay():
         assert pseudonymized(text, KEY) == (text, 0)
 
 
+# Cards, accounts and the texts around them are made up for the test.
+@pytest.mark.parametrize("value", [
+    "4539148803436467", "4539 1488 0343 6467", "4539-1488-0343-6467", "ES9121000418450200051332", "BE68 5390 0754 7034",
+    "AT61 1904 3002 3457 3201", "PL61109010140000071219812874",
+])
+def test_cards_and_accounts_beside_short_words(value):
+    new = pseudonymized(value, KEY)[0]
+    assert new != value
+    before, after = ["", "7 ", "12 ", "123 ", "123 456 "], ["", " 123", " 12/27", " 2024", " BIC", " 7 8 9", " 01/12/20270"]
+    for text in [f"{a}{{}}{b}" for a in before for b in after]:
+        assert pseudonymized(text.format(value), KEY) == (text.format(new), 1)
+    assert pseudonymized(f"{value} {value} 12", KEY) == (f"{new} {new} 12", 2)
+    day = pseudonymized("2024-02-29", KEY)[0]
+    assert pseudonymized(f"12345 2024-02-29 {value} 2024-02-29", KEY) == (f"12345 {day} {new} {day}", 3)
+
+
 def test_pseudonymize_keeps_rows_and_columns(spark):
     rows = [(1, None, 5), (2, "", 6), (None, "mail ann.1@x.example twice ann.1@x.example", 7), (2, "no digits", 8)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, n int")
