@@ -24,12 +24,16 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 _EDGE = r"(?<![\w.+-])"
+#: A further digit of an international number. Those of +1, +33 and +34 have a fixed length, others 8 to 15 digits.
+_DIGIT = r"(?:[ .-]?\(?\d\)?)"
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 EMAIL = re.compile(r"(?<![\w.%+-])([\w.%+-]++)(@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}+)")
 PATTERNS = {
-    "date": rf"{_EDGE}(?:\d{{4}}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{{4}})(?![\w/-])",
+    "date": rf"{_EDGE}(?:\d{{4}}-\d\d-\d\d(?=[Tt]\d\d)|(?:\d{{4}}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{{4}})(?![\w/-]))",
     "ip": rf"{_EDGE}\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w|\.\d)",
     "ssn": rf"{_EDGE}\d{{3}}-\d\d-\d{{4}}(?![\w-])",
-    "phone": r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "phone": r"(?<![\w.-])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+    rf"|\+(?:1{_DIGIT}{{10}}|3[34](?: ?\(0\))?{_DIGIT}{{9}}|(?!1|3[34])[2-9]{_DIGIT}{{7,14}})(?![\w-]|[/.]\d\d?[/.]\d))",
     "iban": rf"{_EDGE}[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?!\w)",
     "card": r"(?<![\w.+])(?<!(?<!\d)-)\d(?:[ -]?\d){12,18}(?![\w-])",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)",
@@ -161,7 +165,8 @@ def _iban_spans(text: str) -> list[str]:
 
 def _phone(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    return _with_digits(text, digits[:-10] + _permuted_characters(digits[-10:], key, "phone"))
+    code = COUNTRY_CODE.match(digits).end() if text[0] == "+" else 0
+    return _with_digits(text, digits[:code] + _permuted_characters(digits[code:], key, "phone"))
 
 
 def _ssn(text: str, key: bytes) -> str | None:
@@ -280,7 +285,8 @@ def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", count_col:
     """``docs`` with pseudonyms in ``text_col``; rows, order of columns and text lengths stay.
 
     Replaced are valid card numbers (Luhn), IBANs, social security numbers, IPv4 addresses,
-    calendar dates from 1900 to 2099, phone numbers, the local part of e-mail addresses and
+    calendar dates from 1900 to 2099, phone numbers (with a leading + in any grouping, else
+    grouped as 3-3-4; the country code stays), the local part of e-mail addresses and
     hexadecimal secrets of 32 digits or more. Numbers that fail their validation stay. Null
     and empty texts stay as they are. ``count_col`` adds the number of replaced values.
 

@@ -63,6 +63,21 @@ def test_cards_and_accounts_beside_short_words(value):
     assert pseudonymized(f"12345 2024-02-29 {value} 2024-02-29", KEY) == (f"12345 {day} {new} {day}", 3)
 
 
+# The numbers are made up for the test.
+def test_international_numbers_and_timestamps():
+    for value, code in [("+44 20 7946 0958", "+44 "), ("+34 612 345 678", "+34 "), ("+15551234567", "+1"), ("+49 (0)30 1234567", "+49 "),
+                        ("+33 1 23 45 67 89", "+33 "), ("+351 21 123 4567", "+351 ")]:
+        new, count = pseudonymized(f"Call {value}, or not", KEY)
+        assert count == 1 and value not in new and new.startswith(f"Call {code}")
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {value}, or not")
+    assert pseudonymized("+15551234567", KEY)[0][2:] == re.sub(r"\D", "", pseudonymized("(555) 123-4567", KEY)[0])
+    day = pseudonymized("2024-02-29", KEY)[0]
+    for rest in ("T10:00", "T10:00:00.5+02:00", "t10:00Z", " 10:00"):
+        assert pseudonymized(f"at 2024-02-29{rest}", KEY) == (f"at {day}{rest}", 1)
+    for text in ("+1 000 000 people", "+123456", "+1234567890123456", "2024-02-29th", "2024-02-30T10:00"):
+        assert pseudonymized(text, KEY) == (text, 0)
+
+
 def test_pseudonymize_keeps_rows_and_columns(spark):
     rows = [(1, None, 5), (2, "", 6), (None, "mail ann.1@x.example twice ann.1@x.example", 7), (2, "no digits", 8)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, n int")
