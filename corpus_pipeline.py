@@ -25,9 +25,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    """Keeps one document of each group of near duplicates: the one with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by a number that is written with
+    them. A document without an id is kept where no other of its group has one.
+    """
+    numbered = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = simhash_groups(numbered, "row", "document.text", shingle_words=3, max_bits=2)
+    ids = numbered.select(F.col("row").alias("doc_id"), F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", F.col("doc_id").alias("row")))
+    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("document.*")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

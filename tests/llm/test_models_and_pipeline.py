@@ -70,6 +70,16 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf001):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids
 
 
+def test_one_document_is_kept_of_each_group_whatever_its_id(spark):
+    rows = [(None, "alone and without an id", 1), (None, "a copy with an id", 2), (7, "a copy with an id", 3), (4, "A copy with an id", 4)]
+    rows += [(5, "the same id twice", 5), (5, "the same id twice", 5), (5, "another text under this id", 6)]
+    rows += [(None, "twice without an id", 7), (None, "twice without an id", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.row for r in kept.collect()) == [1, 4, 5, 6, 7]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_reports_agree_on_the_number_of_documents(spark, sf001):
     n = spark.read.parquet(f"{sf001}/documents.parquet").count()
