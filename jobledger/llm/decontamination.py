@@ -176,11 +176,18 @@ def _matches_by_row(texts: DataFrame, items: DataFrame, window: int) -> DataFram
     found = [texts.mapInArrow(_screen(send(block)), schema) for block in _blocks(items, window)]
     if len(found) == 1:
         return found[0]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("doc_id", "row_key")
-        .agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    # Rows that repeat id and text have the same matches: these are merged once and returned for each.
+    by_block = (
+        reduce(DataFrame.unionByName, [part.withColumn("block", F.lit(n)) for n, part in enumerate(found)])
+        .groupBy("doc_id", "row_key", "block")
+        .agg(F.first("n_words").alias("n_words"), F.first("matches").alias("matches"), F.count("*").alias("copies"))
     )
+    merged = by_block.groupBy("doc_id", "row_key", "n_words", "copies").agg(
+        F.array_sort(F.collect_list(F.struct("block", "matches"))).alias("blocks")
+    )
+    return merged.select(
+        "doc_id", "row_key", "n_words", F.flatten("blocks.matches").alias("matches"), F.explode(F.sequence(F.lit(1), "copies"))
+    ).drop("col")
 
 
 def find_benchmark_text(
@@ -198,9 +205,8 @@ def find_benchmark_text(
     ``window`` consecutive words of one item, or the whole item if that is shorter. Items
     and documents without words (null or empty) match nothing.
 
-    Returns one row per document: ``doc_id``, ``n_words`` and ``matches``, an array of
+    Returns one row per input row: ``doc_id``, ``n_words`` and ``matches``, an array of
     ``item_id``, ``item_word``, ``doc_word`` (first word on either side) and ``n_words``.
-    A benchmark of several blocks returns fully repeated document rows once.
     """
     items = benchmark.select(benchmark[item_col], benchmark[item_text_col].cast("string"))
     return _matches_by_row(keyed_texts(docs, id_col, text_col), items, window).drop("row_key")

@@ -9,8 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from jobledger.llm import queries
-from jobledger.llm.decontamination import remove_contaminated
+from jobledger.llm import decontamination, queries
+from jobledger.llm.decontamination import find_benchmark_text, remove_contaminated
 from jobledger.llm.license_scan import NOTICES, scan_licenses
 from jobledger.llm.repeated_passages import longest_repeats, remove_repeated_passages, repeated_windows
 from jobledger.llm.simhash import simhash_groups
@@ -128,6 +128,16 @@ def test_removing_contaminated_rows_keeps_all_columns(spark, tables):
     assert remove_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_benchmark_in_blocks_gives_the_same_rows(spark, monkeypatch):
+    items = spark.createDataFrame([(1, "a b c"), (2, "d e"), (3, "b c d")], "item_id int, text string")
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (None, "d e d e"), (None, "d e d e"), (2, "x"), (2, "x"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    whole = find_benchmark_text(docs, items).collect()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1)
+    parts = find_benchmark_text(docs, items).collect()
+    assert len(whole) == len(rows) and sorted(map(repr, parts)) == sorted(map(repr, whole))
+
+
 def test_license_names_match_brute_force(spark, texts, tables):
     names = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     got = {r.doc_id: r for r in queries.license_labels(spark, tables[0]).collect()}
