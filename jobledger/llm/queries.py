@@ -12,6 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from jobledger.llm.decontamination import find_benchmark_text
+from jobledger.llm.filter_audit import filter_orders
 from jobledger.llm.language import identify_language, train_language_model
 from jobledger.llm.license_scan import scan_licenses
 from jobledger.llm.packing import pack_documents
@@ -19,7 +20,10 @@ from jobledger.llm.pseudonyms import pseudonymize
 from jobledger.llm.quality import QualityModel, score_quality, train_quality_model
 from jobledger.llm.repeated_bytes import remove_repeated_bytes
 from jobledger.llm.repeated_passages import remove_repeated_passages
+from jobledger.llm.sharding import interleave_shards
 from jobledger.llm.simhash import simhash_groups
+from jobledger.llm.tables import stored
+from jobledger.llm.token_alignment import align_tokens
 from jobledger.llm.training import crc_fold
 from jobledger.llm.vector_links import link_vectors
 
@@ -35,9 +39,9 @@ def _joined(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
-def tokenizer_file() -> str:
-    """The word-end BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary, by default one with word ends, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -137,3 +141,57 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = simhash_groups(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in 16 shards that have equally many rows and the same mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return interleave_shards(docs, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in all orders of applying them.
+
+    A: under 200 words. B: under half of the words are distinct. C: over 2 % of the characters
+    are capital letters A-Z. D: holds one of ``#$%&*|``. E: repeats the text of a document with
+    a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]", ""))
+    marked = _table(spark, tables_dir, "documents").select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("source"),
+        F.unhex(F.md5(text)).alias("digest"),
+        (F.size(words) < 200).alias("short"),
+        (F.size(F.array_distinct(words)) * 100 < F.size(words) * 50).alias("repetitive"),
+        (capitals * 100 > F.length(text) * 2).alias("shouting"),
+        text.rlike("[#$%&*|]").alias("symbols"),
+    )
+    marked = stored(marked, "document-marks")
+    groups = marked.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    repeated = stored(groups.where("n > 1").drop("n"), "repeated-texts")
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    rows = marked.join(repeated, "digest", "left").join(labels, "doc_id", "left")
+    failures = {
+        "A": F.col("short"),
+        "B": F.col("repetitive"),
+        "C": F.col("shouting"),
+        "D": F.col("symbols"),
+        "E": F.col("doc_id") > F.col("first_id"),
+    }
+    outcomes = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_orders(rows, F.col("source"), failures, outcomes)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in each document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokens(_table(spark, tables_dir, "documents"), *files)
