@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.documents import json_text
@@ -74,54 +74,79 @@ def site_dimension(work_orders: DataFrame) -> DataFrame:
     return latest_by_code(work_orders, "cod_sede", attributes, tie_breaker="provincia_sede")
 
 
-def dimension_tables(work_orders: DataFrame) -> dict[str, DataFrame]:
-    """Every dimension of the export, keyed by name."""
-    return {
-        name: latest_by_code(work_orders, code, list(attributes))
-        for name, (code, attributes) in DIMENSIONS.items()
-    }
+def order_dimensions(work_orders: DataFrame) -> DataFrame:
+    """All dimensions of the order export in one pass: ``table_name``, ``code``, ``attributes``, ``n_orders``.
+
+    ``attributes`` holds the columns of every dimension, those of others being null. Values are
+    chosen as in ``latest_by_code``. Rows of one order are counted once per code: they meet in a
+    first aggregate over code and order, which also spreads codes that most orders carry.
+    """
+    columns = sorted({a for _, attributes in DIMENSIONS.values() for a in attributes})
+
+    def entry(name: str, code: str, attributes: Sequence[str]) -> Column:
+        values = F.struct(*[(F.col(c) if c in attributes else F.lit(None).cast(work_orders.schema[c].dataType)).alias(c) for c in columns])
+        return F.struct(F.lit(name).alias("table_name"), F.col(code).alias("code"), values.alias("attributes"), F.col(attributes[0]).cast("string").alias("tie"))
+
+    entries = F.array(*[entry(name, code, attributes) for name, (code, attributes) in DIMENSIONS.items()])
+    found = work_orders.select(ORDER_KEY, "fecha_incidencia", F.inline(entries)).where(F.col("code").isNotNull())
+    rank = F.struct("fecha_incidencia", ORDER_KEY, "tie", "attributes")
+    per_order = found.groupBy("table_name", "code", ORDER_KEY).agg(F.max(rank).alias("latest"))
+    return per_order.groupBy("table_name", "code").agg(
+        F.max("latest").getField("attributes").alias("attributes"), F.count("*").alias("n_orders")
+    )
 
 
 def line_dimension(lines: DataFrame, code: str, attributes: Sequence[str]) -> DataFrame:
-    """One row per non-null code of a line export: its most frequent attributes and its line count.
+    """One row per code of a line export: its most frequent attributes and its line count.
 
-    Equal counts are settled by the attributes themselves. Lines are counted per distinct
-    set of attributes first, so a popular code costs a few rows per task.
+    Codes are trimmed text, as in the fact table. Code 0 stands for anything that has no code,
+    so it has no attributes. Equal counts are settled by the attributes themselves. Lines are
+    counted per distinct set of attributes first, so a popular code costs a few rows per task.
     """
-    values = F.struct(*attributes)
-    counts = lines.where(F.col(code).isNotNull()).groupBy(code, values.alias("_v")).agg(F.count("*").alias("_n"))
+    key = F.trim(F.col(code).cast("string"))
+    values = F.when(key != "0", F.struct(*attributes))
+    counts = lines.where(key.isNotNull()).groupBy(key.alias(code), values.alias("_v")).agg(F.count("*").alias("_n"))
     best = counts.groupBy(code).agg(F.max(F.struct("_n", "_v")).alias("_best"), F.sum("_n").alias("n_lines"))
     return best.select(code, "_best._v.*", "n_lines")
 
 
-def normalized_tables(tables: Tables) -> dict[str, DataFrame]:
-    """Dimension tables of all four exports and the two slim fact tables, keyed by name."""
-    return {
-        **dimension_tables(tables.work_orders),
-        **{
-            name: line_dimension(getattr(tables, export), code, attributes)
-            for name, (export, code, attributes) in LINE_DIMENSIONS.items()
-        },
-        "orden": order_fact(tables.work_orders),
-        "linea": line_fact(tables),
+def write_normalized(tables: Tables, folder: str) -> dict[str, DataFrame]:
+    """Writes all dimension tables and the two slim fact tables below ``folder``, and reads them back by name.
+
+    The order export is read twice: for its dimensions, which are written together, and for
+    the fact table.
+    """
+    spark = tables.work_orders.sparkSession
+    order_dimensions(tables.work_orders).write.partitionBy("table_name").parquet(f"{folder}/dimensions")
+    stacked = spark.read.parquet(f"{folder}/dimensions")
+    out = {
+        name: stacked.where(F.col("table_name") == name).select(
+            F.col("code").alias(code), *[F.col(f"attributes.{a}").alias(a) for a in attributes], "n_orders"
+        )
+        for name, (code, attributes) in DIMENSIONS.items()
     }
+    others = {
+        name: line_dimension(getattr(tables, export), code, attributes)
+        for name, (export, code, attributes) in LINE_DIMENSIONS.items()
+    }
+    for name, table in {**others, "orden": order_fact(tables.work_orders), "linea": line_fact(tables)}.items():
+        table.write.parquet(f"{folder}/{name}")
+        out[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    return out
 
 
 def normalize_dimensions(tables: Tables, folder: str) -> DataFrame:
     """Writes every normalized table below ``folder`` and returns their rows in one long table.
 
-    Columns: ``table_name``, ``code`` (the row's first column that is a code, as text) and
-    ``attributes`` (the other columns as a JSON object).
+    Columns: ``table_name``, ``code`` (the code of a dimension, the key of an order or line, as
+    text) and ``attributes`` (the other columns as a JSON object).
     """
-    spark, parts = tables.work_orders.sparkSession, []
-    for name, table in normalized_tables(tables).items():
-        table.write.parquet(f"{folder}/{name}")
+    parts = []
+    for name, table in write_normalized(tables, folder).items():
         code = "cod_linea" if name == "linea" else table.columns[0]
         others = [c for c in table.columns if c != code]
         parts.append(
-            spark.read.schema(table.schema)
-            .parquet(f"{folder}/{name}")
-            .select(F.lit(name).alias("table_name"), F.col(code).cast("string").alias("code"), json_text(*others).alias("attributes"))
+            table.select(F.lit(name).alias("table_name"), F.col(code).cast("string").alias("code"), json_text(*others).alias("attributes"))
         )
     return reduce(DataFrame.unionByName, parts)
 

@@ -20,12 +20,15 @@ from jobledger.operators.ledger import COMPONENTS, ledger, order_totals, total_c
 from jobledger.sources.tables import Tables
 
 VIEW_DIMENSIONS = ("estado", "provincia_sede", "departamento", "cliente")
+# Which of these are greatest decides between rows of an order that tie on close time and status.
+_TIES = ("cliente", "provincia_sede", "departamento", "fecha_incidencia")
 
 
 def order_margins(tables: Tables, dimensions: Sequence[str] = VIEW_DIMENSIONS) -> DataFrame:
     """One row per distinct order: its dimensions, the six components (exact, null if
     absent) and ``venta_exact``, ``coste_exact``. Lines of unknown orders drop out."""
-    return with_margins(latest_orders(tables.work_orders, dimensions), tables)
+    ties = [c for c in _TIES if c in dimensions]
+    return with_margins(latest_orders(tables.work_orders, dimensions, then_by=ties), tables)
 
 
 def with_margins(orders: DataFrame, tables: Tables) -> DataFrame:
@@ -130,7 +133,8 @@ LATEST_ORDERS_SQL = """
 SELECT * EXCLUDE (_rank) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY cod_incidencia
-    ORDER BY fecha_finalizacion DESC NULLS LAST, estado DESC NULLS LAST) AS _rank
+    ORDER BY fecha_finalizacion DESC NULLS LAST, estado DESC NULLS LAST, cliente DESC NULLS LAST,
+      provincia_sede DESC NULLS LAST, departamento DESC NULLS LAST, fecha_incidencia DESC NULLS LAST) AS _rank
   FROM work_orders) WHERE _rank = 1
 """
 

@@ -90,9 +90,10 @@ def test_normalize_dimensions_against_brute_force(spark, sf001):
     assert len(got) == sum(wo[code].dropna().nunique() for code, _ in dimensions.DIMENSIONS.values())
 
 
-def test_facts_join_back_to_their_dimensions(spark, sf001):
+def test_facts_join_back_to_their_dimensions(spark, sf001, tmp_path):
     tables = read_tables(spark, sf001)
-    parts = dimensions.normalized_tables(tables)
+    assert tables.materials.where("cod_pieza <> trim(cod_pieza)").count() > 0
+    parts = dimensions.write_normalized(tables, str(tmp_path / "normalized"))
     fact = parts["orden"]
     n_orders = tables.work_orders.select("cod_incidencia").distinct().count()
     assert fact.count() == n_orders
@@ -101,10 +102,14 @@ def test_facts_join_back_to_their_dimensions(spark, sf001):
         assert known.join(parts[name].select(code), code).count() == known.count(), name
     lines = parts["linea"]
     for name, (export, code, _) in dimensions.LINE_DIMENSIONS.items():
-        codes = parts[name].select(F.trim(F.col(code).cast("string")).alias("cod_concepto")).distinct()
+        codes = parts[name].select(F.col(code).alias("cod_concepto"))
+        assert codes.count() == codes.distinct().count()
         kind = {"labor": "horas", "materials": "materiales", "trips": "desplazamientos"}[export]
         known = lines.where((F.col("kind") == kind) & F.col("cod_concepto").isNotNull())
         assert known.join(codes, "cod_concepto").count() == known.count(), name
+        assert known.select("cod_concepto").distinct().count() == codes.count(), name
+    none = parts["pieza"].where("cod_pieza = '0'").first()
+    assert none.n_lines > 1 and none.descripcion is None and none.marca is None
 
 
 def test_dashboard_snapshot_sections_agree_with_reports(spark, sf001):
