@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import quality, rollups
 from jobledger.operators import incremental, upsert
-from jobledger.plans import analytic, customers, dashboard, dimensions, facts, insights, margin, planning, risk, service
+from jobledger.plans import (
+    analytic, branches, customers, dashboard, dimensions, facts, insights, margin, names, parts, planning, risk, service, visits,
+)
 from jobledger.sources.tables import table_path
 from jobledger.streaming import labor_hours, margin_alerts, trip_feed
 from jobledger.session import run_folder, written
@@ -491,6 +493,65 @@ def margin_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.margin_risk(read_tables(spark, tables_dir))
 
 
+# --- Parts, visits and branches ---
+
+
+def material_price_asof(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Material lines with the last known cost of unpriced parts.
+
+    Order margins restated with these costs are written to ``order_margins`` in ``folder`` (by
+    default a new one).
+    """
+    tables = read_tables(spark, tables_dir)
+    lines = written(parts.price_lines(tables), "priced_lines")
+    folder = folder or run_folder(spark, "restated")
+    parts.restated_margins(tables, lines).write.parquet(f"{folder}/order_margins")
+    return lines
+
+
+def trip_visit_match(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every trip with the labor entry it served.
+
+    Entries that no billed trip served are written to ``unbilled_visits`` in ``folder`` (by
+    default a new one).
+    """
+    entries = visits.labor_visits(read_table(spark, tables_dir, "labor"))
+    matches = written(visits.match_trips(read_table(spark, tables_dir, "trips"), entries), "served_visits")
+    folder = folder or run_folder(spark, "visits")
+    visits.visits_without_billed_trip(entries, matches).write.parquet(f"{folder}/unbilled_visits")
+    return matches
+
+
+def van_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parts per province that spare over half of the jobs a second trip."""
+    return parts.van_stock(read_tables(spark, tables_dir))
+
+
+def parts_used_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of parts that recur together on orders of one job type."""
+    return parts.parts_used_together(read_tables(spark, tables_dir))
+
+
+def failure_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each customer's sites break down again within 30, 90 and 365 days."""
+    return visits.failure_intervals(read_table(spark, tables_dir, "work_orders"))
+
+
+def branch_gap_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What makes each province earn more or less per order than the company."""
+    return branches.branch_gap_causes(read_tables(spark, tables_dir))
+
+
+def fault_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin of breakdowns by the words of their report."""
+    return branches.fault_margins(read_tables(spark, tables_dir))
+
+
+def customer_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of customer names that differ only by typing errors."""
+    return names.customer_name_matches(read_table(spark, tables_dir, "work_orders"))
+
+
 # --- Text and JSON helpers over the exports ---
 
 
