@@ -1,42 +1,22 @@
 """Keeps stored work orders up to date: later versions of an order replace earlier ones.
 
-A target folder holds complete versions of the table, each in a folder of its own, and a
-log that names them in order. A load merges its rows with the last version in the log,
-writes the result beside it and only then adds it to the log. A load that stops part-way
-therefore leaves the table as it was, and can simply be started again.
+The target is stored in blocks of order keys (see ``blocks``), so a load rewrites the blocks
+that its orders lie in and leaves all others as they are.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.operators.blocks import BlockStore, block_of, touched_blocks
 from jobledger.operators.dedupe import ORDER_KEY, latest_orders
 from jobledger.sources.schemas import WORK_ORDERS
 
-LOG_SCHEMA = "version long, folder string"
-
-
-def _last_version(spark: SparkSession, target: str) -> tuple[int, str | None]:
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/log")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return 0, None
-    last = log.agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
-    return (last["version"], last["folder"]) if last else (0, None)
-
 
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     """The stored work orders, one whole row per order key; empty before the first load."""
-    _, folder = _last_version(spark, target)
-    if folder is None:
-        return spark.createDataFrame([], WORK_ORDERS)
-    return spark.read.schema(WORK_ORDERS).parquet(f"{target}/{folder}")
+    return BlockStore(spark, target).rows("orders", WORK_ORDERS)
 
 
 def upsert_orders(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
@@ -45,13 +25,10 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     The row with the latest close time, then status, is kept for each key, whether it was
     stored or has just arrived, so neither the order of loads nor a repeated load matters.
     """
-    version, _ = _last_version(spark, target)
-    columns = WORK_ORDERS.fieldNames()
-    rows = current_orders(spark, target).unionByName(batch.select(*columns))
-    folder = f"version-{version + 1}-{uuid.uuid4().hex[:8]}"
-    latest_orders(rows, columns).select(*columns).write.parquet(f"{target}/{folder}")
-    spark.createDataFrame([(version + 1, folder)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/log")
-    return current_orders(spark, target)
+    store, columns = BlockStore(spark, target), WORK_ORDERS.fieldNames()
+    stored = store.rows("orders", WORK_ORDERS, touched_blocks(batch.select(block_of(ORDER_KEY))))
+    merged = latest_orders(stored.unionByName(batch.select(*columns)), columns)
+    return store.finish({"orders": merged.select(*columns, block_of(ORDER_KEY))}).rows("orders", WORK_ORDERS)
 
 
 def order_versions(stored: DataFrame, exported: DataFrame) -> DataFrame:
