@@ -13,15 +13,17 @@ time, so memory does not grow with the task.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -38,17 +40,51 @@ END_OF_DOCUMENT = 1
 REMEMBERED_WORDS = 1_500_000
 
 #: Letters that lower-case one by one, then punctuation without apostrophes (those may start a suffix).
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:-@\[-`{-~]*")
+_LETTER_THEN_MARK = re.compile(r"(?<=[a-zß-öø-ÿ])(?=[!-&(-/:-@\[-`{-~])")
 _PROBES = ("The", "naïve,", "ÉTÉ!!", "straßenbahn", "x", "unbelievably###", "Ñandú.")
+#: Stands for the end of a word; no plain word holds it.
+_END = "\x01"
 
 _tokenizers: dict[int, WordTokens] = {}
 
 
-def _byte_letters() -> list[str]:
-    """The printable character by which byte-level vocabularies write each byte."""
+def _letter_bytes() -> dict[str, int]:
+    """The byte that each printable character stands for in a byte-level vocabulary."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
+
+
+class PlainWords:
+    """Tokenizes many plain words in one call.
+
+    A vocabulary with word ends numbers its tokens in the order of its merges. Written with a
+    sign for the word's end, its words can be merged by rank, all in one text.
+    """
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        model, letters = json.loads(definition)["model"], _letter_bytes()
+        suffix = model["end_of_word_suffix"]
+        ranks = {}
+        for token, number in model["vocab"].items():
+            text = token.removesuffix(suffix)
+            if all(letter in letters for letter in text) and not token.startswith("<|"):
+                ranks[bytes(map(letters.__getitem__, text)) + (_END.encode() if text != token else b"")] = number
+        self.merger = tiktoken.Encoding("words", pat_str=f"[^{_END} ]+{_END}", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[number for token, number in ranks.items() if token.endswith(_END.encode())]] = True
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words one after the other, and how many each word has."""
+        text = _LETTER_THEN_MARK.sub(_END, " ".join(words).lower()).replace(" ", _END + " ") + _END
+        ids = np.array(self.merger.encode_ordinary(text), np.int64)
+        # Punctuation after the letters is a piece of its own.
+        pieces = np.fromiter((1 if word[-1].isalpha() else 2 for word in words), np.int64, len(words))
+        ends = np.flatnonzero(self.ends[ids])[np.cumsum(pieces) - 1] + 1
+        return ids, np.diff(ends, prepend=0)
 
 
 class WordTokens:
@@ -63,50 +99,59 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.letters, self.marks = _byte_letters(), {"": []}
-        full = [x.ids for x in self.tokenizer.encode_batch(_PROBES, add_special_tokens=False)]
-        self.quick = [self._plain_ids(word) for word in _PROBES] == full
+        self.plain = None
+        if json.loads(definition)["model"].get("end_of_word_suffix"):
+            plain = PlainWords(definition)
+            ids, counts = plain.encode(list(_PROBES))
+            full = [x.ids for x in self.tokenizer.encode_batch(_PROBES, add_special_tokens=False)]
+            if ids.tolist() == list(chain.from_iterable(full)) and counts.tolist() == [len(x) for x in full]:
+                self.plain = plain
         self.forget()
 
-    def _plain_ids(self, word: str) -> list[int] | None:
-        """Ids of a plain word with the punctuation after it; None for any other."""
-        if not (found := _PLAIN_WORD.fullmatch(word)):
-            return None
-        word, marks = found.groups()
-        if marks not in self.marks:
-            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
-        shown = "".join(map(self.letters.__getitem__, word.lower().encode()))
-        return [token.id for token in self.tokenizer.model.tokenize(shown)] + self.marks[marks]
-
     def forget(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self.marks = {"": []}
+        self.index: dict[str, int] = {}
         self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
-    def learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        found = [self._plain_ids(text) if self.quick else None for text in texts]
-        rest = [n for n, ids in enumerate(found) if ids is None]
-        for n, full in zip(rest, self.tokenizer.encode_batch([texts[n] for n in rest], add_special_tokens=False)):
-            found[n] = full.ids
-        counts = np.array([len(x) for x in found], np.int64)
+    def _add(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32)])
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Token ids of each text, and the end-of-document id after them."""
-        split = [text.encode().split() for text in texts]
-        if new := {word for words in split for word in words if word not in self.index}:
-            if len(self.index) + len(new) > REMEMBERED_WORDS:
-                self.forget()
-                new = set(chain.from_iterable(split))
-            self.learn(list(new))
-        for words in split:
-            at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-            yield np.append(self.pool[spread(self.starts[at], self.counts[at])], np.uint32(END_OF_DOCUMENT))
+        self.pool = np.concatenate([self.pool, ids.astype(np.uint32)])
+
+    def learn(self, words: list[str]) -> None:
+        plain = [word for word in words if _PLAIN_WORD.fullmatch(word)] if self.plain else []
+        if plain:
+            self._add(plain, *self.plain.encode(plain))
+        if rest := [word for word in words if word not in self.index]:
+            found = [x.ids for x in self.tokenizer.encode_batch(rest, add_special_tokens=False)]
+            counts = np.array([len(x) for x in found], np.int64)
+            self._add(rest, np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts)
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where each word is remembered, after learning the new ones."""
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(missing) and len(self.index) + len(missing) > REMEMBERED_WORDS:
+            self.forget()
+            missing = np.arange(len(words))
+        if len(missing):
+            new = [words[n] for n in missing]
+            self.learn(new)
+            at[missing] = np.fromiter(map(self.index.__getitem__, new), np.int64, len(new))
+        return at
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text (null: empty), and the end-of-document id after them."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        at = self.places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        counts = self.counts[at]
+        tokens = self.pool[spread(self.starts[at], counts)]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        ends = before[np.cumsum(pc.list_value_length(split).to_numpy())]
+        for first, end in zip(chain([0], ends), ends):
+            yield np.append(tokens[first:end], np.uint32(END_OF_DOCUMENT))
 
 
 @dataclass
@@ -241,8 +286,7 @@ def _packer(definition, contexts: tuple[int, ...], step_tokens: int, with_tokens
             kind = batch["doc_id"].type
             for first, end, _, _ in slices(batch["text"]):
                 part = batch.slice(first, end - first)
-                texts = [text or "" for text in part["text"].to_pylist()]
-                for doc_id, own in zip(part["doc_id"].to_pylist(), tokens.encode(texts)):
+                for doc_id, own in zip(part["doc_id"].to_pylist(), tokens.encode(part["text"])):
                     ids[row] = doc_id, own
                     pieces.append(Piece(row, 0, len(own)))
                     row, waiting = row + 1, waiting + len(own)
