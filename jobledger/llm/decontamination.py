@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from jobledger.llm.tables import keyed_texts
-from jobledger.llm.text_arrays import LETTER_OR_DIGIT, LOWER, slices, split_words, spread, word_hashes
+from jobledger.llm.text_arrays import LETTER_OR_DIGIT, LOWER, mix, slices, split_words, spread, word_hashes
 
 #: Bytes of benchmark text sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
@@ -58,11 +58,22 @@ class Benchmark:
         ids = self.ids(np.concatenate(hashes)) if hashes else np.zeros(0, np.int64)
         self.words = _lined_up(ids, firsts)
         begins = firsts[:-1] + np.arange(len(sizes))
-        self.need = np.minimum(sizes, window)
-        counts = np.where(sizes > 0, sizes - self.need + 1, 0)
-        self.places = spread(begins, counts)
-        self.item = np.repeat(np.arange(len(sizes)), counts)
-        self.item_word = self.places - begins[self.item]
+        need = np.minimum(sizes, window)
+        counts = np.where(sizes > 0, sizes - need + 1, 0)
+        places, item = spread(begins, counts), np.repeat(np.arange(len(sizes)), counts)
+        # Windows of the same words are looked for once; each knows the items that hold it.
+        content = mix(need[item].astype(np.uint64))
+        for step in range(window):
+            inside = need[item] > step
+            content[inside] = mix(content[inside] + mix(self.words[places[inside] + step].astype(np.uint64)))
+        _, first, same = np.unique(content, return_index=True, return_inverse=True)
+        self.places, self.need = places[first], need[item[first]]
+        order = np.lexsort([places, item, same])
+        held = np.ones(len(order), bool)
+        held[1:] = (np.diff(same[order]) != 0) | (np.diff(item[order]) != 0)
+        held = order[held]
+        self.item, self.item_word = item[held], (places - begins[item])[held]
+        self.holders = np.searchsorted(same[held], np.arange(len(first) + 1))
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """1 and up for words of the benchmark, 0 for any other."""
@@ -92,7 +103,7 @@ def suffix_array(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndarra
 
 def search(words: np.ndarray, suffixes: np.ndarray, bench: Benchmark, after: bool) -> np.ndarray:
     """For every benchmark window, where it would stand before (or after) all suffixes that begin with it."""
-    need = bench.need[bench.item]
+    need = bench.need
     low, high = np.zeros(len(need), np.int64), np.full(len(need), len(suffixes), np.int64)
     while (active := np.flatnonzero(low < high)).size:
         middle = (low[active] + high[active]) // 2
@@ -108,23 +119,28 @@ def search(words: np.ndarray, suffixes: np.ndarray, bench: Benchmark, after: boo
 
 
 def _matches(bench: Benchmark, data: np.ndarray, offsets: np.ndarray):
-    """(words per document, document, item, item word, document word, length) of all verbatim matches."""
+    """(words per document, document, item, item word, document word, length) of all verbatim matches.
+
+    A place is listed once for each item, however often the item repeats its words.
+    """
     hashes, firsts = _words(data, offsets)
     words = _lined_up(bench.ids(hashes), firsts)
-    need = bench.need[bench.item]
+    need = bench.need
     places = np.flatnonzero(_run_lengths(words) >= (need.min() if len(need) else len(words) + 1))
     suffixes = suffix_array(words, places, int(need.max()) if len(need) else 0)
     low = search(words, suffixes, bench, after=False)
     counts = search(words, suffixes, bench, after=True) - low
-    found = np.repeat(np.arange(len(need)), counts)
-    place = suffixes[spread(low, counts)]
-    item, item_word = bench.item[found], bench.item_word[found]
-    order = np.lexsort([place, place - item_word, item])
-    place, item, item_word = place[order], item[order], item_word[order]
+    window, place = np.repeat(np.arange(len(need)), counts), suffixes[spread(low, counts)]
+    holders = np.diff(bench.holders)[window]
+    held = spread(bench.holders[window], holders)
+    place, need, item, item_word = np.repeat(place, holders), np.repeat(need[window], holders), bench.item[held], bench.item_word[held]
+    order = np.lexsort([place, item])
+    place, need, item, item_word = place[order], need[order], item[order], item_word[order]
     opens = np.ones(len(place), bool)
-    opens[1:] = (np.diff(item) != 0) | (np.diff(place) != 1) | (np.diff(item_word) != 1)
+    opens[1:] = (np.diff(item) != 0) | (np.diff(place) >= need[1:])
     opens = np.flatnonzero(opens)
-    length = np.diff(np.append(opens, len(place))) - 1 + bench.need[item[opens]]
+    last = np.append(opens[1:], len(place)) - 1
+    length = place[last] + need[last] - place[opens] if len(opens) else opens
     ends = firsts[1:] + np.arange(len(firsts) - 1)
     doc = np.searchsorted(ends, place[opens])
     return np.diff(firsts), doc, item[opens], item_word[opens], place[opens] - firsts[doc] - doc, length
@@ -202,8 +218,9 @@ def find_benchmark_text(
     """Longest verbatim matches of benchmark items in each document, with their locations.
 
     Texts are compared as words of letters and digits, A-Z lower-cased. A match is at least
-    ``window`` consecutive words of one item, or the whole item if that is shorter. Items
-    and documents without words (null or empty) match nothing.
+    ``window`` consecutive words of one item, or the whole item if that is shorter; matches of
+    one item that overlap in a document are one. Items and documents without words (null or
+    empty) match nothing.
 
     Returns one row per input row: ``doc_id``, ``n_words`` and ``matches``, an array of
     ``item_id``, ``item_word``, ``doc_word`` (first word on either side) and ``n_words``.

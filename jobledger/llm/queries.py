@@ -109,12 +109,19 @@ def byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and benchmark items that each document shares in runs of 10 words."""
     found = find_benchmark_text(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
-    places = F.transform("matches", lambda m: F.sequence(m["doc_word"], m["doc_word"] + m["n_words"] - 1))
+    ranges = F.array_sort(F.transform("matches", lambda m: F.struct(m["doc_word"].alias("first"), (m["doc_word"] + m["n_words"]).alias("end"))))
+
+    def count(so_far: Column, x: Column) -> Column:
+        """Adds the words of a range that no earlier one covers."""
+        new = F.greatest(x["end"] - F.greatest(x["first"], so_far["end"]), F.lit(0))
+        return F.struct(F.greatest(x["end"], so_far["end"]).alias("end"), (so_far["n"] + new).alias("n"))
+
+    hit = F.aggregate(ranges, F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")), count)["n"]
     items = F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string")))
     return found.select(
         "doc_id",
         "n_words",
-        F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
+        hit.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(_joined(items), 256).alias("items_sha256"),
         (F.size("matches") > 0).alias("contaminated"),

@@ -5,6 +5,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -215,3 +217,38 @@ def test_simhash_of_empty_table_and_null_ids(spark):
     got = sorted((r.doc_id or 0, r.component_id) for r in simhash_groups(docs).collect())
     assert got == [(0, 3), (3, 3), (5, 5)]
     assert simhash_groups(docs.where(F.lit(False))).collect() == []
+
+
+def test_benchmark_search_of_repetitive_text_stays_small():
+    # Made-up text: one word over and over, in the item as in the document.
+    import resource
+
+    item = decontamination.Benchmark(pa.array(["x"]), ["la " * 300], 10)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    text = np.frombuffer(b"start " + b"la " * 320_000 + b"end", np.uint8)
+    sizes, doc, found, _, first, length = decontamination._matches(item, text, np.array([0, len(text)]))
+    assert (sizes.tolist(), doc.tolist(), found.tolist(), first.tolist(), length.tolist()) == ([320_002], [0], [0], [1], [320_000])
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 500_000  # in kilobytes
+
+
+def test_contamination_of_periodic_texts_matches_brute_force(spark, tmp_path):
+    rng = random.Random(11)
+    docs = [(n, " ".join(("ab" if rng.random() < 0.9 else "ac")[x % 2] for x in range(rng.randrange(0, 80)))) for n in range(40)]
+    items = [(f"i{n}", " ".join("ab"[(x + n) % 2] for x in range(rng.randrange(0, 30)))) for n in range(6)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {}
+    for doc_id, own in docs:
+        words, hit, found = own.split(), set(), set()
+        for item_id, other in items:
+            other = other.split()
+            size = min(10, len(other))
+            windows = {tuple(other[n : n + size]) for n in range(len(other) - size + 1)} if size else set()
+            for n in range(len(words) - size + 1):
+                if tuple(words[n : n + size]) in windows:
+                    hit |= set(range(n, n + size))
+                    found.add(item_id)
+        expected[doc_id] = len(words), len(hit), len(found), bool(hit)
+    rows = queries.benchmark_contamination(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.n_words, row.n_hit, row.n_items, row.contaminated) for row in rows} == expected
+    assert any(row.n_hit > 10 for row in rows)
