@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.operators import quality, rollups
 from jobledger.operators import incremental, upsert
 from jobledger.plans import (
-    analytic, branches, customers, dashboard, dimensions, facts, insights, margin, names, parts, planning, risk, service, visits,
+    analytic, branches, customers, dashboard, dimensions, dispatch, facts, insights, margin, names, parts, planning, risk, service, visits,
 )
 from jobledger.sources.tables import table_path
 from jobledger.streaming import labor_hours, margin_alerts, trip_feed
@@ -552,6 +552,11 @@ def customer_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.customer_name_matches(read_table(spark, tables_dir, "work_orders"))
 
 
+def dispatch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The working day on which each assigned open job starts, per technician."""
+    return dispatch.dispatch_plan(read_table(spark, tables_dir, "work_orders"))
+
+
 # --- Text and JSON helpers over the exports ---
 
 
