@@ -12,15 +12,16 @@ def _toward_lowest(links: DataFrame) -> DataFrame:
     """One round: every node's links move to the lowest node it is linked with.
 
     First the higher neighbours of a node are moved, then the lower ones. Nodes get only a
-    minimum from their neighbours, never a list of them, so a node with very many links
-    costs a partial aggregate and a join that can be split.
+    minimum from their neighbours, never a list of them. The minima are written before they
+    are joined: Spark splits a crowded key only if both sides come straight from a table, and
+    a node with very many links is such a key.
     """
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    lowest = both.groupBy(F.col("high").alias("node")).agg(F.min(F.least("low", "high")).alias("root"))
+    lowest = written(both.groupBy(F.col("high").alias("node")).agg(F.min(F.least("low", "high")).alias("root")), "lowest")
     higher = links.select(F.col("low").alias("node"), F.col("high").alias("other"))
     moved = higher.join(lowest, "node").select(F.col("other").alias("high"), F.col("root").alias("low"))
-    moved = moved.distinct()
-    lowest = moved.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+    moved = written(moved.distinct(), "moved")
+    lowest = written(moved.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")), "lowest")
     lower = moved.select(F.col("high").alias("node"), F.col("low").alias("other")).join(lowest, "node")
     return (
         lower.where("other <> root")
