@@ -148,12 +148,14 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "passage-sketch",
     )
-    firsts = sketch.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
+    # Aggregates are written before they are joined, so that Spark can split a crowded text or window.
+    firsts = stored(sketch.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "first-copies")
     marked = sketch.join(firsts, "digest").withColumn("is_copy", comes_after("doc_id", "copy_of"))
     seeds = marked.where("not is_copy").select("doc_id", "row_key", F.explode("seeds").alias("seed"))
     shared = seeds.groupBy("seed").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high"))
+    shared = stored(shared.where("low < high").select("seed"), "shared-seeds")
     wanted = (
-        seeds.join(shared.where("low < high").select("seed"), "seed")
+        seeds.join(shared, "seed")
         .groupBy("doc_id", "row_key")
         .agg(F.collect_set("seed").alias("seeds"))
     )
