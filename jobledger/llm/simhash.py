@@ -1,13 +1,13 @@
-"""SimHash near-duplicates: Golay keys find candidates, shared one-bit neighbours verify them.
+"""SimHash near-duplicates: fingerprints that share a Golay key are compared bit by bit.
 
 A 64-bit fingerprint is cut into segments of 23, 23 and 18 bits. With two wrong bits in all,
 one segment is free of errors, and the Golay keys of the next one still agree. So each
-fingerprint gets up to 18 keys, and only fingerprints that share a key with another one go on.
+fingerprint gets up to 18 keys, and two that are near share one of them.
 
-Two fingerprints differ in two bits or fewer exactly when some value lies within one bit of
-both. Candidates are therefore verified by grouping them under all values one bit away and
-linking each group to its lowest member. This finds every link without comparing pairs, so a
-family of many thousand near copies costs no more per document than any other.
+A family of many thousand near copies can crowd a key, and comparing all pairs in it would cost
+the square of its size. Members of crowded keys are linked in another exact way: two
+fingerprints differ in two bits or fewer just when some value lies within one bit of both, so
+they are grouped under all values one bit away, and each group is linked to its lowest member.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from jobledger.llm.text_arrays import LOWER, text_bytes
 from jobledger.operators.components import components
 
 SHINGLE_SEED = 42
+#: Fingerprints that may share a key before they are no longer compared in pairs.
+PAIRED_FINGERPRINTS = 50
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -70,7 +72,8 @@ def _segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 near = tolerant_keys(segments[(at + 1) % 3])
                 row, place = np.nonzero(near >= 0)
                 keys = (at << BITS | segments[at][row]) << 12 | near[row, place]
-                yield pa.RecordBatch.from_arrays([column.take(pa.array(first + row)), pa.array(keys)], ["fingerprint", "key"])
+                taken = batch.take(pa.array(first + row))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(keys)], ["node", "fingerprint", "key"])
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
@@ -78,23 +81,32 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
     ``prints`` has distinct ``fingerprint`` values and the ``node`` that stands for each.
     """
-    keys = stored(prints.select("fingerprint").mapInArrow(_segment_keys, "fingerprint long, key long"), "simhash-keys")
-    shared = keys.groupBy("key").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    near = keys.join(shared.where("low < high").select("key"), "key").select("fingerprint").distinct()
+    kind = prints.schema["node"].dataType.simpleString()
+    keyed = prints.select("node", "fingerprint").mapInArrow(_segment_keys, f"node {kind}, fingerprint long, key long")
+    keys = stored(keyed, "simhash-keys")
+    sizes = stored(keys.groupBy("key").count().where("count > 1"), "simhash-key-sizes")
+    paired = keys.join(sizes.where(F.col("count") <= PAIRED_FINGERPRINTS).select("key"), "key")
+    one, other = (paired.select("key", *[F.col(name).alias(f"{name}_{n}") for name in ("node", "fingerprint")]) for n in (1, 2))
+    compared = (
+        one.join(other, "key")
+        .where("node_1 < node_2 and bit_count(fingerprint_1 ^ fingerprint_2) <= 2")
+        .select(F.col("node_2").alias("high"), F.col("node_1").alias("low"))
+    )
+    crowded = keys.join(sizes.where(F.col("count") > PAIRED_FINGERPRINTS).select("key"), "key").select("node", "fingerprint").distinct()
+    return compared.unionByName(_neighbour_links(crowded)).distinct()
+
+
+def _neighbour_links(prints: DataFrame) -> DataFrame:
+    """The same links, through values one bit away and the lowest member of each."""
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long") for bit in range(64)])
     around = (
-        prints.join(near, "fingerprint")
-        .select("node", "fingerprint", F.explode(flips).alias("flip"))
+        prints.select("node", "fingerprint", F.explode(flips).alias("flip"))
         .select("node", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
     )
     around = stored(around, "simhash-neighbours")
     lowest = around.groupBy("value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return (
-        around.join(lowest.select("value", "low"), "value")
-        .where("node > low")
-        .select(F.col("node").alias("high"), "low")
-        .distinct()
-    )
+    lowest = stored(lowest.select("value", "low"), "simhash-lowest")
+    return around.join(lowest, "value").where("node > low").select(F.col("node").alias("high"), "low")
 
 
 def simhash_groups(

@@ -186,11 +186,13 @@ def test_simhash_groups_match_brute_force(spark, texts, tables):
     assert {i: r.component_id for i, r in got.items()} == root
 
 
-def test_fingerprint_links_on_made_up_fingerprints(spark, monkeypatch):
+@pytest.mark.parametrize("paired", [50, 4, 0])
+def test_fingerprint_links_on_made_up_fingerprints(spark, monkeypatch, paired):
     """Fingerprints are made up here: families around random centres, up to three bits away."""
     from jobledger.operators.components import components
     from jobledger.llm.simhash import fingerprint_links
 
+    monkeypatch.setattr("jobledger.llm.simhash.PAIRED_FINGERPRINTS", paired)
     rng = random.Random(1)
     values = {0, (1 << 64) - 1}
     for _ in range(25):
