@@ -288,13 +288,15 @@ def pseudonymize(docs: DataFrame, key: bytes, text_col: str = "text", count_col:
     calendar dates from 1900 to 2099, phone numbers (with a leading + in any grouping, else
     grouped as 3-3-4; the country code stays), the local part of e-mail addresses and
     hexadecimal secrets of 32 digits or more. Numbers that fail their validation stay. Null
-    and empty texts stay as they are. ``count_col`` adds the number of replaced values.
+    and empty texts stay as they are. ``count_col`` adds the number of replaced values, in place
+    of a column of that name.
 
     The key has 16 to 64 bytes. Whoever holds it can undo the pseudonyms, and values stay
     linked across runs only under the same key.
     """
     if not 16 <= len(key) <= 64:
         raise ValueError("the key needs 16 to 64 bytes")
+    docs = docs.drop(count_col) if count_col else docs
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -164,7 +164,7 @@ def link_vectors(
 
     All rows are compared, in double precision. Vectors that are null, empty or zero or hold
     null or non-finite components link with nothing, and neither do vectors of different
-    lengths. Ids must not repeat; a row without an id is left out.
+    lengths. Ids must not repeat; a row without an id links with nothing and has no component.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and ``component_id`` (the
     smallest id reachable over links).
@@ -174,9 +174,9 @@ def link_vectors(
     spark, limit = vectors.sparkSession, float(np.sqrt(2 - 2 * cosine))
     rows = vectors.select(vectors[id_col].alias("vec_id"), vectors[vector_col].alias("embedding"))
     kind = rows.schema["vec_id"].dataType.simpleString()
-    units = rows.where("vec_id is not null").mapInArrow(_unit_vectors, f"vec_id {kind}, unit binary")
+    units = rows.mapInArrow(_unit_vectors, f"vec_id {kind}, unit binary")
     units = stored(units, "unit-vectors")
-    different = units.where("unit is not null").groupBy("unit")
+    different = units.where("unit is not null and vec_id is not null").groupBy("unit")
     nodes = stored(different.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "different-vectors")
     share = min(1.0, min(MOST_CENTRES, 1 + nodes.count() // block_rows) / max(1, nodes.count()))
     order = F.pmod(F.xxhash64("unit"), F.lit(1 << 30))
@@ -231,6 +231,9 @@ def link_vectors(
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = nodes.select("unit", "node").join(counts, "node", "left").join(roots, "node", "left")
     answer = groups.select("unit", F.coalesce("component", "node").alias("component_id"), (F.col("links") - 1).alias("n_links"))
+    known = F.col("vec_id").isNotNull()
     return units.join(answer, "unit", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+        "vec_id",
+        F.coalesce(F.when(known, F.col("n_links")), F.lit(0)).alias("n_links"),
+        F.when(known, F.coalesce("component_id", "vec_id")).alias("component_id"),
     )

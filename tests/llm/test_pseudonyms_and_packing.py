@@ -130,3 +130,10 @@ def test_packed_pieces_give_the_documents_back(spark):
         assert [r.offset for r in own] == list(np.cumsum([0, *sizes])[:-1])
         assert sum(sizes) == own[0].context <= 2048 and sum(sizes) & (sum(sizes) - 1) == 0
     assert pack_documents(docs.limit(0), path).collect() == []
+
+
+def test_count_takes_the_place_of_a_column_of_its_name(spark):
+    # The address is made up.
+    docs = spark.createDataFrame([("old", "write to ann@example.com"), ("old", None)], "n_replaced string, text string")
+    found = pseudonymize(docs, KEY, count_col="n_replaced")
+    assert found.columns == ["text", "n_replaced"] and sorted(row.n_replaced for row in found.collect()) == [0, 1]

@@ -46,3 +46,9 @@ def test_empty_table_and_bad_threshold(spark):
     assert link_vectors(table).collect() == []
     with pytest.raises(ValueError):
         link_vectors(table, cosine=1.0)
+
+
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [1.0, 0.01]), (None, None)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1), (2, 1, 1), (None, 0, None), (None, 0, None)]
