@@ -107,10 +107,16 @@ def typed_ingest(exports: dict[str, DataFrame], folder: str) -> DataFrame:
     return report
 
 
-def _values(table: DataFrame, name: str, side: int) -> DataFrame:
+def _checksums(table: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """For each column, a checksum of its values and their order keys that row order doesn't change."""
+    sums = [F.sum(F.xxhash64(F.lit(column), ORDER_KEY, F.isnull(column), column).cast("decimal(38,0)")).alias(column) for column in columns]
+    row = table.agg(F.count("*").alias("_rows"), *sums).first()
+    return {column: (row["_rows"], row[column]) for column in columns}
+
+
+def _values(table: DataFrame, name: str, columns: list[str], side: int) -> DataFrame:
     pairs = [
-        F.struct(F.lit(column).alias("column_name"), F.sha2(F.col(column).cast("string"), 256).alias("value"))
-        for column in SCHEMAS[name].fieldNames()
+        F.struct(F.lit(column).alias("column_name"), F.sha2(F.col(column).cast("string"), 256).alias("value")) for column in columns
     ]
     return table.select(
         F.lit(name).alias("table_name"), ORDER_KEY, F.lit(side).alias("side"), F.inline(F.array(*pairs))
@@ -120,13 +126,22 @@ def _values(table: DataFrame, name: str, side: int) -> DataFrame:
 def load_reconciliation(exports: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
     """Columns whose values differ between exports and the tables loaded from them.
 
-    For each column, the pairs of order key and value are counted on both sides: one side
-    adds, the other takes away, so a single grouped sum finds every difference and neither
-    row order nor a missing row key matters. ``n_missing`` values are in the export only,
-    ``n_extra`` in the stored table only. Values are compared by their SHA-256 digest.
+    Columns are first compared by one checksum each, which needs no shuffle; only those that
+    differ are looked at value by value. For these, the pairs of order key and value are counted
+    on both sides: one side adds, the other takes away, so a single grouped sum finds every
+    difference and neither row order nor a missing row key matters. ``n_missing`` values are in
+    the export only, ``n_extra`` in the stored table only. Values are compared by their SHA-256
+    digest.
     """
-    sides = [_values(table, name, 1) for name, table in exports.items()]
-    sides += [_values(table, name, -1) for name, table in stored.items()]
+    sides = []
+    for name, table in exports.items():
+        columns = SCHEMAS[name].fieldNames()
+        ours, theirs = _checksums(table, columns), _checksums(stored[name], columns)
+        if changed := [column for column in columns if ours[column] != theirs[column]]:
+            sides += [_values(table, name, changed, 1), _values(stored[name], name, changed, -1)]
+    if not sides:
+        spark = next(iter(exports.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, n_missing long, n_extra long")
     differences = (
         reduce(DataFrame.unionByName, sides)
         .groupBy("table_name", "column_name", ORDER_KEY, "value")
