@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from jobledger.llm.tables import comes_after, keyed_texts, same_row, stored
 from jobledger.llm.text_arrays import (
@@ -114,8 +114,14 @@ def _remaining(length: int):
                 removed.append(int(gone.sum()))
                 digests.append(_joined([word for word, out in zip(words, gone.tolist()) if not out]))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_words"], pa.array(removed, pa.int64()), pa.array(digests, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_sha256"],
+                [
+                    batch["doc_id"],
+                    batch["n_words"],
+                    pa.array(removed, pa.int64()),
+                    pa.array(digests, pa.string()),
+                    batch["longest_repeat"],
+                ],
+                ["doc_id", "n_words", "n_removed", "kept_sha256", "longest_repeat"],
             )
 
     return run
@@ -133,8 +139,8 @@ def _shared_windows(windows: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50):
     """(sketch, windows): per-document facts, and every shared window of ``length`` words.
 
-    ``sketch`` has a row per input row with ``n_words``, ``digest`` and ``copy_of`` (the first
-    document with the same words). ``windows`` has ``doc_id``, ``row_key``, ``start``,
+    ``sketch`` has a row per input row with ``n_words``, ``digest``, ``copy_of`` (the first
+    document with the same words) and ``has_copies``. ``windows`` has ``doc_id``, ``row_key``, ``start``,
     ``window`` and ``first_doc`` for the documents that are no such copies.
     """
     if length < 2 or length % 2:
@@ -149,7 +155,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "passage-sketch",
     )
     # Aggregates are written before they are joined, so that Spark can split a crowded text or window.
-    firsts = stored(sketch.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "first-copies")
+    several = F.min("row_key") < F.max("row_key")
+    same_words = sketch.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), several.alias("has_copies"))
+    firsts = stored(same_words, "first-copies")
     marked = sketch.join(firsts, "digest").withColumn("is_copy", comes_after("doc_id", "copy_of"))
     seeds = marked.where("not is_copy").select("doc_id", "row_key", F.explode("seeds").alias("seed"))
     shared = seeds.groupBy("seed").agg(F.min("row_key").alias("low"), F.max("row_key").alias("high"))
@@ -176,19 +184,14 @@ def longest_repeats(windows: DataFrame, length: int = 50) -> DataFrame:
     """
     found, level = None, windows.select("doc_id", "row_key", "start", "window")
     while True:
-        here = level.groupBy("doc_id", "row_key").agg(F.lit(length).alias("longest_repeat"))
+        here = level.select("doc_id", "row_key").distinct().withColumn("longest_repeat", F.lit(length).cast("long"))
         found = here if found is None else found.unionByName(here)
-        after = level.select(
-            F.col("doc_id").alias("next_doc"),
-            F.col("row_key").alias("next_row"),
-            (F.col("start") - length).alias("next_start"),
-            F.col("window").alias("next_window"),
+        follows = Window.partitionBy("doc_id", "row_key").orderBy("start").rangeBetween(length, length)
+        doubled = level.withColumn("next_window", F.first("window").over(follows)).where("next_window is not null")
+        longer = stored(
+            doubled.select("doc_id", "row_key", "start", F.xxhash64("window", "next_window").alias("window")),
+            "passage-level",
         )
-        follows = "row_key = next_row and start = next_start and doc_id <=> next_doc"
-        joined = level.join(after, F.expr(follows)).select(
-            "doc_id", "row_key", "start", F.xxhash64("window", "next_window").alias("window")
-        )
-        longer = stored(joined, "passage-level")
         level = stored(longer.join(_shared_windows(longer).select("window"), "window"), "passage-level")
         length *= 2
         if level.isEmpty():
@@ -206,19 +209,32 @@ def remove_repeated_passages(
     rows get the same answer each; a null id counts as the largest. Other columns are not
     looked at.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` (of the words left,
-    joined by single spaces), one row per input row.
+    Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the words left, joined
+    by single spaces) and ``longest_repeat``, one row per input row. The last is the greatest of
+    ``length``, twice ``length`` and so on at which the document shares a passage with another
+    row of any id, or 0. It tells boilerplate from copied chapters.
     """
     marked, windows = repeated_windows(docs, id_col, text_col, length)
     kind = marked.schema["doc_id"].dataType.simpleString()
-    starts = (
-        windows.where(comes_after("doc_id", "first_doc"))
+    later = F.when(comes_after("doc_id", "first_doc"), F.col("start"))
+    passages = (
+        windows.select("doc_id", "row_key", later.alias("start"), F.lit(0).cast("long").alias("longest_repeat"))
+        .unionByName(longest_repeats(windows, length), allowMissingColumns=True)
         .groupBy("doc_id", "row_key")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_set("start").alias("starts"), F.max("longest_repeat").alias("in_passages"))
     )
+    # A text that others repeat whole is shared at every length that fits into it.
+    fitting = F.expr(f"shiftleft({length}L, length(bin(n_words div {length})) - 1)")
+    whole = F.when(F.col("has_copies") & (F.col("n_words") >= length), fitting)
     found = stored(
-        marked.join(starts, same_row(marked, starts), "left").select(
-            marked["doc_id"], marked["row_key"], "n_words", "digest", "is_copy", "starts"
+        marked.join(passages, same_row(marked, passages), "left").select(
+            marked["doc_id"],
+            marked["row_key"],
+            "n_words",
+            "digest",
+            "is_copy",
+            F.when(F.size("starts") > 0, F.col("starts")).alias("starts"),
+            F.coalesce(F.greatest(whole, "in_passages"), F.lit(0)).alias("longest_repeat"),
         ),
         "passage-starts",
     )
@@ -228,12 +244,16 @@ def remove_repeated_passages(
         "n_words",
         F.when(gone, F.col("n_words")).otherwise(F.lit(0)).alias("n_removed"),
         F.when(gone, F.lit(EMPTY_SHA256)).otherwise(F.col("digest")).alias("kept_sha256"),
+        "longest_repeat",
     )
     texts = keyed_texts(docs, id_col, text_col)
     cut = found.where(F.col("starts").isNotNull() & ~F.col("is_copy")).dropDuplicates(["doc_id", "row_key"])
     changed = (
         cut.join(texts, same_row(cut, texts))
-        .select(cut["doc_id"], "n_words", "text", "starts")
-        .mapInArrow(_remaining(length), f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
+        .select(cut["doc_id"], "n_words", "text", "starts", "longest_repeat")
+        .mapInArrow(
+            _remaining(length),
+            f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string, longest_repeat long",
+        )
     )
     return untouched.unionByName(changed)

@@ -76,8 +76,24 @@ def expected_passages(texts, size=50):
     return out
 
 
+def expected_longest(texts, size=50):
+    words = {i: SPACE_WORDS.findall(text or "") for i, text in texts.items()}
+    out = dict.fromkeys(texts, 0)
+    while True:
+        holders = defaultdict(set)
+        for i, own in words.items():
+            for at in range(len(own) - size + 1):
+                holders[tuple(own[at : at + size])].add(i)
+        found = set().union(*(ids for ids in holders.values() if len(ids) > 1))
+        if not found:
+            return out
+        out.update(dict.fromkeys(found, size))
+        size *= 2
+
+
 def test_passages_match_brute_force(spark, texts, tables):
     rows = queries.passage_dedup(spark, tables[0]).collect()
+    assert {r.doc_id: r.longest_repeat for r in rows} == expected_longest(texts)
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == expected_passages(texts)
     assert len(rows) == len(texts)
 
