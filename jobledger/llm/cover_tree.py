@@ -146,8 +146,12 @@ def close_pairs(left: Tree, right: Tree, cosine: float):
                 yield from split(level + 1, below_a, below_b, np.sqrt(np.maximum(2 - 2 * dots, 0)))
 
     top, other = left.levels[0], right.levels[0]
+    # Single vectors apart from wider nodes, so that one wide node does not loosen the bound for all.
+    groups = [(own, other.centres[own].T) for own in map(np.flatnonzero, (other.radii == 0, other.radii > 0)) if len(own)]
     for first in range(0, len(top.centres), 1024):
-        apart = _distances(top.centres[first : first + 1024], other.centres)
-        reach = top.radii[first : first + 1024, None] + other.radii[None]
-        a, b = np.nonzero(apart <= limit + reach + MARGIN)
-        yield from split(0, a + first, b, apart[a, b])
+        centres, radii = top.centres[first : first + 1024], top.radii[first : first + 1024]
+        for own, others in groups:
+            dots = centres @ others
+            least = 1 - (limit + MARGIN + radii + other.radii[own].max()) ** 2 / 2
+            a, b = np.nonzero(dots >= least[:, None])
+            yield from split(0, a + first, own[b], np.sqrt(np.maximum(2 - 2 * dots[a, b], 0)))

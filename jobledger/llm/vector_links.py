@@ -2,8 +2,9 @@
 
 Vectors are cut into blocks around a bounded set of centres. Pairs of blocks that the
 triangle inequality cannot rule out become one task each, which walks the cover trees of both
-blocks together. Large cells are cut into several blocks, so a crowded region or a vector
-that a third of the table repeats stays within the block size; equal vectors travel once.
+blocks together. Crowded cells get further centres of their own. What is still too large then
+is cut into several blocks, so a crowded region or a vector that a third of the table repeats
+stays within the block size; equal vectors travel once.
 
 An exact search among vectors without any structure has to compare most blocks with each
 other. The trees save this work where vectors form clusters.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
 from jobledger.llm.cover_tree import MARGIN, Tree, close_pairs, cover_paths
 from jobledger.llm.tables import stored
@@ -24,8 +25,10 @@ from jobledger.operators.components import components
 
 #: Vectors compared in one task on either side.
 BLOCK_ROWS = 8192
-#: The most centres that are kept in memory.
-MOST_CENTRES = 2048
+#: The most centres that are kept in memory; the first sample takes up to half of them.
+MOST_CENTRES = 4096
+#: How often crowded cells get further centres.
+MOST_ROUNDS = 3
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +89,44 @@ class Cells:
         return out
 
 
+def _sampled(nodes: DataFrame, count: int, wanted: int, turn: int) -> list[bytes]:
+    """About ``wanted`` of ``count`` vectors, picked by hash so that a repeated task picks the same."""
+    order = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1 << 30))
+    picked = nodes.where(order <= min(1.0, wanted / max(1, count)) * (1 << 30)).select("unit")
+    return picked.orderBy("unit").limit(2 * wanted).toArrow()["unit"].to_pylist()
+
+
+def _in_cells(nodes: DataFrame, kind: str, block_rows: int, limit: float) -> tuple[DataFrame, Cells, list[Row]]:
+    """Vectors with the cell of their nearest centre, the centres, and each cell's radius and size.
+
+    A cell of more than two blocks gets new centres from among its own vectors, unless it is so
+    narrow that all its parts would have to be compared anyway.
+    """
+    spark, count = nodes.sparkSession, nodes.count()
+    centres = _sampled(nodes, count, min(MOST_CENTRES // 2, 1 + count // block_rows), 0)
+    for turn in range(1, MOST_ROUNDS + 2):
+        cells = Cells(centres)
+        sent = spark.sparkContext.broadcast(cells)
+
+        def placed(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cell, away = sent.value.nearest(batch["unit"].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(cell), pa.array(away)], [*batch.schema.names, "cell", "away"]
+                )
+
+        schema = f"unit binary, node {kind}, copies long, cell long, away double"
+        in_cells = stored(nodes.select("unit", "node", "copies").mapInArrow(placed, schema), "cells")
+        facts = in_cells.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("size")).collect()
+        crowded = {r.cell: r.size for r in facts if r.size > 2 * block_rows and r.radius > limit}
+        room, rows = MOST_CENTRES - len(centres), sum(crowded.values())
+        if turn > MOST_ROUNDS or not crowded or room < 2:
+            break
+        inside = in_cells.where(F.col("cell").isin(list(crowded)))
+        centres = sorted({*centres, *_sampled(inside, rows, min(room // 2, 1 + 2 * rows // block_rows), turn)})
+    return in_cells, cells, facts
+
+
 def _with_paths(radius: float):
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
@@ -178,22 +219,7 @@ def link_vectors(
     units = stored(units, "unit-vectors")
     different = units.where("unit is not null and vec_id is not null").groupBy("unit")
     nodes = stored(different.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "different-vectors")
-    share = min(1.0, min(MOST_CENTRES, 1 + nodes.count() // block_rows) / max(1, nodes.count()))
-    order = F.pmod(F.xxhash64("unit"), F.lit(1 << 30))
-    sample = nodes.where(order <= share * (1 << 30)).select("unit").limit(2 * MOST_CENTRES).toArrow()
-    cells = Cells(sample["unit"].to_pylist())
-    sent = spark.sparkContext.broadcast(cells)
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell, away = sent.value.nearest(batch["unit"].to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cell), pa.array(away)], [*batch.schema.names, "cell", "away"]
-            )
-
-    schema = f"unit binary, node {kind}, copies long"
-    in_cells = stored(nodes.select("unit", "node", "copies").mapInArrow(placed, f"{schema}, cell long, away double"), "cells")
-    facts = in_cells.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("size")).collect()
+    in_cells, cells, facts = _in_cells(nodes, kind, block_rows, limit)
     parts = {r.cell: -(-r.size // block_rows) for r in facts}
     first = dict(zip(parts, np.cumsum([0, *parts.values()]).tolist()))
     touching = cells.may_touch({r.cell: r.radius for r in facts}, limit)
@@ -201,6 +227,7 @@ def link_vectors(
         [(cell, first[cell], parts[cell], [[first[x], first[x] + parts[x]] for x in touching[cell]]) for cell in parts],
         "cell long, first long, parts long, near array<array<long>>",
     )
+    schema = f"unit binary, node {kind}, copies long"
     own_block = F.col("first") + F.pmod(F.xxhash64("node"), F.col("parts"))
     blocks = in_cells.join(layout, "cell").select("unit", "node", "copies", own_block.alias("block"))
     trees = stored(
