@@ -1,7 +1,8 @@
 """CSV and JSON exports: readers that keep text exact, and snapshot writers.
 
 CSV exports carry free text with embedded line breaks, so they are read with
-``multiLine`` (such files cannot be split) and should be landed once as Parquet.
+``multiLine``. Such a file cannot be split: one task reads all of it. Large exports are
+therefore written as many files, and should be landed once as Parquet.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ _CSV_READ = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Some 40 MB of work orders, the widest export.
+CSV_ROWS_PER_FILE = 50_000
 
 
 def _csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -78,9 +81,11 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes CSV with a header; null and empty text as an empty field; text quoted when it
-    holds commas, quotes or line breaks (quotes doubled); no trimming."""
+    holds commas, quotes or line breaks (quotes doubled); no trimming. No file holds more than
+    ``CSV_ROWS_PER_FILE`` rows, so that many tasks can share the work of reading it back."""
     (
         df.write.mode("errorifexists")
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", "")

@@ -37,3 +37,18 @@ def test_csv_text_round_trip_keeps_text(spark, edge, tmp_path):
     assert {r.sintoma for r in text.collect()} == {""}
     typed = files.read_csv_export(spark, path, "work_orders")
     assert typed.schema == edge.work_orders.schema
+
+
+def test_large_csv_is_read_back_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up notes, each with a line break, all written by one task.
+    n = 2 * files.CSV_ROWS_PER_FILE + 1
+    notes = spark.range(0, n, 1, 1).select("id", F.concat(F.lit("línea 1\nlínea "), "id").alias("nota"))
+    path = str(tmp_path / "notes")
+    files.write_csv(notes, path)
+    back = files.read_csv_inferred(spark, path)
+    per_file = back.groupBy(F.col("_metadata.file_path").alias("file")).count().collect()
+    assert sorted(r["count"] for r in per_file) == [1, files.CSV_ROWS_PER_FILE, files.CSV_ROWS_PER_FILE]
+    assert dict(back.dtypes)["id"] == "int"
+    assert back.select(F.col("id").cast("bigint"), "nota").exceptAll(notes).count() == 0
