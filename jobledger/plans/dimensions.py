@@ -79,21 +79,40 @@ def order_dimensions(work_orders: DataFrame) -> DataFrame:
 
     ``attributes`` holds the columns of every dimension, those of others being null. Values are
     chosen as in ``latest_by_code``. Rows of one order are counted once per code: they meet in a
-    first aggregate over code and order, which also spreads codes that most orders carry.
+    first aggregate over code and order, which also spreads codes that most orders carry. Hardly any
+    rows share both, so they are dealt out by them first: aggregating before that would sort ten rows
+    per order in every reading task and save nothing.
     """
-    columns = sorted({a for _, attributes in DIMENSIONS.values() for a in attributes})
 
     def entry(name: str, code: str, attributes: Sequence[str]) -> Column:
-        values = F.struct(*[(F.col(c) if c in attributes else F.lit(None).cast(work_orders.schema[c].dataType)).alias(c) for c in columns])
-        return F.struct(F.lit(name).alias("table_name"), F.col(code).alias("code"), values.alias("attributes"), F.col(attributes[0]).cast("string").alias("tie"))
+        first, *others = attributes
+        owner = F.col("cod_cliente") if "cod_cliente" in others else F.lit(None).cast("bigint")
+        texts = F.array(*[F.col(a) for a in _other_texts(attributes)]).cast("array<string>")
+        version = F.struct("fecha_incidencia", F.col(first).alias("first"), owner.alias("owner"), texts.alias("texts"))
+        return F.struct(F.lit(name).alias("table_name"), F.col(code).alias("code"), version.alias("version"))
 
     entries = F.array(*[entry(name, code, attributes) for name, (code, attributes) in DIMENSIONS.items()])
-    found = work_orders.select(ORDER_KEY, "fecha_incidencia", F.inline(entries)).where(F.col("code").isNotNull())
-    rank = F.struct("fecha_incidencia", ORDER_KEY, "tie", "attributes")
-    per_order = found.groupBy("table_name", "code", ORDER_KEY).agg(F.max(rank).alias("latest"))
-    return per_order.groupBy("table_name", "code").agg(
-        F.max("latest").getField("attributes").alias("attributes"), F.count("*").alias("n_orders")
-    )
+    found = work_orders.select(ORDER_KEY, F.inline(entries)).where(F.col("code").isNotNull())
+    keys = ["table_name", "code", ORDER_KEY]
+    per_order = found.repartition(*keys).groupBy(*keys).agg(F.max("version").alias("version"))
+    rank = F.struct("version.fecha_incidencia", ORDER_KEY, "version.first", "version.owner", "version.texts")
+    latest = per_order.groupBy("table_name", "code").agg(F.max(rank).alias("latest"), F.count("*").alias("n_orders"))
+    return latest.select("table_name", "code", _attributes(F.col("latest")).alias("attributes"), "n_orders")
+
+
+def _other_texts(attributes: Sequence[str]) -> list[str]:
+    """The text attributes after the first, in the order in which equally late rows are compared."""
+    return sorted(a for a in attributes[1:] if a != "cod_cliente")
+
+
+def _attributes(latest: Column) -> Column:
+    """The attribute columns of all dimensions, filled for the dimension of the row."""
+    columns = {}
+    for name, (_, attributes) in DIMENSIONS.items():
+        values = {attributes[0]: latest["first"], "cod_cliente": latest["owner"]}
+        values |= {a: F.get(latest["texts"], F.lit(i)) for i, a in enumerate(_other_texts(attributes))}
+        columns |= {a: F.when(F.col("table_name") == name, values[a]) for a in attributes}
+    return F.struct(*[columns[a].alias(a) for a in sorted(columns)])
 
 
 def line_dimension(lines: DataFrame, code: str, attributes: Sequence[str]) -> DataFrame:

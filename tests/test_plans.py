@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from jobledger import jobs
+from jobledger.plans import dimensions
+from jobledger.sources.tables import read_table
 
 PLANNED = [
     jobs.gross_margin,
@@ -49,3 +51,11 @@ def test_key_filter_reaches_every_scan(spark, sf001):
 )
 def test_tables_are_not_read_over_and_over(spark, sf001, query, most):
     assert _plan(query(spark, sf001)).count("FileScan parquet") <= most
+
+
+def test_order_dimensions_sort_nothing_while_reading(spark, sf001):
+    """A reading task has ten rows per order, so it must pass them on instead of holding them all."""
+    plan = _plan(dimensions.order_dimensions(read_table(spark, sf001, "work_orders")))
+    reading = plan.rsplit("Exchange", 1)[1]
+    assert "Generate inline" in reading and "FileScan parquet" in reading
+    assert "Aggregate" not in reading and "Sort" not in reading

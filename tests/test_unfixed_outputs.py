@@ -90,6 +90,14 @@ def test_normalize_dimensions_against_brute_force(spark, sf001):
     assert len(got) == sum(wo[code].dropna().nunique() for code, _ in dimensions.DIMENSIONS.values())
 
 
+def test_equally_late_site_rows_are_settled_by_owner_number(spark, sf001):
+    # Made-up copies of one order that differ only in the owner of its site; as text, 9 would beat 10.
+    order = read_table(spark, sf001, "work_orders").where("cod_sede IS NOT NULL AND fecha_incidencia IS NOT NULL").limit(1)
+    copies = order.withColumn("cod_cliente", F.explode(F.array(F.lit(9), F.lit(10), F.lit(None)).cast("array<bigint>")))
+    site = dimensions.order_dimensions(copies).where("table_name = 'sede'").collect()
+    assert [(r.attributes.cod_cliente, r.n_orders) for r in site] == [(10, 1)]
+
+
 def test_facts_join_back_to_their_dimensions(spark, sf001, tmp_path):
     tables = read_tables(spark, sf001)
     assert tables.materials.where("cod_pieza <> trim(cod_pieza)").count() > 0
