load_reconciliation: cancel equal rows before comparing values

Symptom: load_reconciliation shuffled several times the size of the tables it compares.
Evidence: 619 MB written to shuffles for 0.07 GB of Parquet; each value of each changed column was sent as a row with a 64-character digest, also where export and stored table agree.
Fix: Whole rows are counted first, so rows that both sides hold alike drop out before the rest is split into values; values under 64 bytes are sent as they are, longer ones by digest.
Effect: at 1 GB of input CPU 1181 -> 1101 s, shuffle 6.22 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 6886 -> 3898 s, shuffle 28.75 -> 10.94 GB, spill 17.74 -> 0.00 GB, read 11.07 -> 11.07 GB, longest task 82 -> 39 s, peak JVM execution memory of a task 1946 -> 436 MB; with hot keys, at 1 GB of input CPU 1187 -> 994 s, shuffle 5.43 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -114,13 +114,25 @@ def _checksums(table: DataFrame, columns: list[str]) -> dict[str, tuple]:
     return {column: (row["_rows"], row[column]) for column in columns}
 
 
-def _values(table: DataFrame, name: str, columns: list[str], side: int) -> DataFrame:
-    pairs = [
-        F.struct(F.lit(column).alias("column_name"), F.sha2(F.col(column).cast("string"), 256).alias("value")) for column in columns
-    ]
-    return table.select(
-        F.lit(name).alias("table_name"), ORDER_KEY, F.lit(side).alias("side"), F.inline(F.array(*pairs))
-    )
+def _texts(table: DataFrame, columns: list[str], side: int) -> DataFrame:
+    """The order key of every row and its columns as text, long texts as their SHA-256 digest."""
+    texts = {column: F.col(column).cast("string") for column in columns}
+    # A digest has 64 characters, so no text that is kept as it is can equal one.
+    short = [F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256)).alias(column) for column, text in texts.items()]
+    return table.select(F.col(ORDER_KEY).alias("order_key"), *short, F.lit(side).alias("side"))
+
+
+def _differences(export: DataFrame, stored: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Each pair of order key and value that one side holds ``more`` often, less than 0 for the stored one."""
+    more = F.sum("side").alias("more")
+    both = _texts(export, columns, 1).unionAll(_texts(stored, columns, -1))
+    # Rows that both sides hold alike cancel out whole, before rows are split into values.
+    rows = both.groupBy("order_key", *columns).agg(more).where("more <> 0")
+    pairs = [F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")) for column in columns]
+    values = rows.select(F.lit(name).alias("table_name"), "order_key", F.col("more").alias("side"), F.inline(F.array(*pairs)))
+    if len(columns) == 1:  # each row was one value, so its pairs are counted already
+        return values.withColumnRenamed("side", "more")
+    return values.groupBy("table_name", "column_name", "order_key", "value").agg(more).where("more <> 0")
 
 
 def load_reconciliation(exports: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
@@ -128,27 +140,21 @@ def load_reconciliation(exports: dict[str, DataFrame], stored: dict[str, DataFra
 
     Columns are first compared by one checksum each, which needs no shuffle; only those that
     differ are looked at value by value. For these, the pairs of order key and value are counted
-    on both sides: one side adds, the other takes away, so a single grouped sum finds every
+    on both sides: one side adds, the other takes away, so grouped sums find every
     difference and neither row order nor a missing row key matters. ``n_missing`` values are in
-    the export only, ``n_extra`` in the stored table only. Values are compared by their SHA-256
-    digest.
+    the export only, ``n_extra`` in the stored table only. Values of 64 bytes or more are compared
+    by their SHA-256 digest.
     """
-    sides = []
+    tables = []
     for name, table in exports.items():
         columns = SCHEMAS[name].fieldNames()
         ours, theirs = _checksums(table, columns), _checksums(stored[name], columns)
         if changed := [column for column in columns if ours[column] != theirs[column]]:
-            sides += [_values(table, name, changed, 1), _values(stored[name], name, changed, -1)]
-    if not sides:
+            tables.append(_differences(table, stored[name], name, changed))
+    if not tables:
         spark = next(iter(exports.values())).sparkSession
         return spark.createDataFrame([], "table_name string, column_name string, n_missing long, n_extra long")
-    differences = (
-        reduce(DataFrame.unionByName, sides)
-        .groupBy("table_name", "column_name", ORDER_KEY, "value")
-        .agg(F.sum("side").alias("more"))
-        .where("more <> 0")
-    )
-    return differences.groupBy("table_name", "column_name").agg(
+    return reduce(DataFrame.unionByName, tables).groupBy("table_name", "column_name").agg(
         F.sum(F.greatest("more", F.lit(0))).alias("n_missing"),
         F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("n_extra"),
     )

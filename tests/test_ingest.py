@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections import Counter
+from decimal import Decimal
 
 from jobledger.operators import incremental, ingest, upsert
-from jobledger.sources.schemas import TRIPS, WORK_ORDERS
+from jobledger.sources.schemas import MATERIALS, TRIPS, WORK_ORDERS
 
 
 def _trip_texts(spark, prices):
@@ -33,6 +36,40 @@ def test_reconciliation_names_changed_columns_only(spark):
     assert [tuple(r) for r in got] == [("trips", "precio_venta", 1, 1)]
 
 
+def _plain_reconciliation(name, export, stored):
+    counts = [
+        {column: Counter((row["cod_incidencia"], row[column]) for row in table.collect()) for column in export.columns}
+        for table in (export, stored)
+    ]
+    found = {(name, column, (ours - theirs).total(), (theirs - ours).total()) for column, ours in counts[0].items() for theirs in [counts[1][column]]}
+    return {row for row in found if row[2] or row[3]}
+
+
+def test_reconciliation_counts_odd_rows_like_a_plain_count(spark):
+    # Made-up lines: null and repeated order keys, nulls, texts around the length of a digest, a digest as text.
+    long, digest = "ñ" * 40, hashlib.sha256(("ñ" * 40).encode()).hexdigest()
+    texts = [None, "", "a", "A", " a", "x" * 63, "x" * 64, "x" * 65, long, digest]
+    names = MATERIALS.fieldNames()
+    line = lambda key, **values: tuple(({"cod_incidencia": key} | values).get(name) for name in names)
+    rows = [line(key, descripcion=text, unidades=Decimal(n)) for key in (None, 1, 1, 2) for n, text in enumerate(texts)]
+    changed = [line(key, descripcion=digest if text == long else text, marca="b" if n == 2 else None) for key in (None, 1, 3) for n, text in enumerate(texts)]
+    export = spark.createDataFrame(rows, MATERIALS)
+    for other in (rows + rows, rows[1:], rows[:7] + changed, [line(None)], []):
+        stored = spark.createDataFrame(other, MATERIALS)
+        for ours, theirs in ((export, stored), (stored, export)):
+            got = ingest.load_reconciliation({"materials": ours}, {"materials": theirs}).collect()
+            expected = _plain_reconciliation("materials", ours, theirs)
+            assert len(got) == len(expected) and {tuple(row) for row in got} == expected
+
+
+def test_reconciliation_drops_equal_rows_before_it_splits_rows_into_values(spark):
+    export = _trip_texts(spark, ["1", "2", "3"])
+    stored = _trip_texts(spark, ["1", "2", "3", "4"])
+    plan = ingest.load_reconciliation({"trips": export}, {"trips": stored})._jdf.queryExecution().executedPlan().toString()
+    before_values = plan.split("Generate inline", 1)[1]
+    assert "Exchange hashpartitioning(order_key" in before_values
+
+
 def _orders(spark, rows):
     full = [tuple(row.get(c) for c in WORK_ORDERS.fieldNames()) for row in rows]
     return spark.createDataFrame(full, WORK_ORDERS)
