@@ -193,7 +193,8 @@ def parse_rejects(labor: DataFrame) -> DataFrame:
     One row per entry and bad column, with the raw text exactly as written; missing
     values are not rejects. The job goes on; these rows are its warning report.
     """
-    rows = labor.select("cod_mano_obra", ORDER_KEY, "fecha_inicio", "fecha_fin").distinct()
+    bad = is_unparsable(F.col("fecha_inicio")) | is_unparsable(F.col("fecha_fin"))
+    rows = labor.select("cod_mano_obra", ORDER_KEY, "fecha_inicio", "fecha_fin").where(bad).distinct()
     stacked = rows.select(
         "cod_mano_obra",
         ORDER_KEY,

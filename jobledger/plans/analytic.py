@@ -132,9 +132,10 @@ def run_snapshot(tables: Tables, out_dir: str, run_start: _dt.datetime | None =
     write_json_lines(observed, path)
     figures = dict(stats.get)
     rejects_path = f"{path}_rechazos"
-    parse_rejects(tables.labor).write.mode("errorifexists").parquet(rejects_path)
-    n_rejects = tables.labor.sparkSession.read.parquet(rejects_path).count()
-    if n_rejects:
+    rejected = Observation("analytic_rejects")
+    rejects = parse_rejects(tables.labor).observe(rejected, F.count(F.lit(1)).alias("n"))
+    rejects.write.mode("errorifexists").parquet(rejects_path)
+    if n_rejects := rejected.get["n"]:
         log.warning("%s unparsable labor dates, listed in %s", n_rejects, rejects_path)
     log.info(
         "analytic snapshot %s: %s rows, %s with hours, %s without",

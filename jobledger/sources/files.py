@@ -107,10 +107,10 @@ def read_csv_back(spark: SparkSession, path: str) -> DataFrame:
 
 def json_line_profile(spark: SparkSession, path: str, key: str) -> DataFrame:
     """For each JSON line of a folder: its key value, the number of keys, and of null values."""
-    lines = spark.read.text(path)
-    obj = F.from_json(F.col("value"), "map<string,string>")
-    return lines.select(
-        F.get_json_object(F.col("value"), f"$.{key}").cast("bigint").alias(key),
-        F.size(obj).alias("n_keys"),
-        F.size(F.filter(F.map_values(obj), lambda v: v.isNull())).alias("n_null"),
+    # In a projection of its own, so that each line is parsed once for all three columns.
+    objects = spark.read.text(path).select(F.from_json("value", "map<string,string>").alias("object"))
+    return objects.select(
+        F.col("object")[key].cast("bigint").alias(key),
+        F.size("object").alias("n_keys"),
+        F.size(F.filter(F.map_values("object"), lambda v: v.isNull())).alias("n_null"),
     )
