order_upsert: rewrite only blocks for which an export brings news

Symptom: order_upsert moved every stored and every exported order through two shuffles on each load, also when the export held nothing new.
Evidence: 863 MB written to shuffles for 0.04 GB of Parquet, 510 MB of it by a second load that changes nothing.
Fix: Keys and versions are compared first, then hashes of whole rows where those show no change; blocks without a new order or version stay as they are.
Effect: at 1 GB of input CPU 864 -> 627 s, shuffle 8.67 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.46 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 3393 -> 2465 s, shuffle 52.16 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 8.86 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 911 -> 1056 s, shuffle 8.66 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.36 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -1,7 +1,7 @@
 """Keeps stored work orders up to date: later versions of an order replace earlier ones.
 
-The target is stored in blocks of order keys (see ``blocks``), so a load rewrites the blocks
-that its orders lie in and leaves all others as they are.
+The target is stored in blocks of order keys (see ``blocks``). A load rewrites the blocks for
+which it brings something new and leaves all others as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +19,28 @@ def current_orders(spark: SparkSession, target: str) -> DataFrame:
     return BlockStore(spark, target).rows("orders", WORK_ORDERS)
 
 
+def _blocks_with_news(batch: DataFrame, store: BlockStore) -> set[int]:
+    """The blocks with an order or a version of one that is neither stored nor older than the stored one.
+
+    New orders and later versions show in few columns. Only blocks without any are compared by
+    the hash of whole rows, and in neither case are whole rows moved.
+    """
+    version = F.struct("fecha_finalizacion", "estado").alias("version")  # compared in this order, null lowest
+    # A hash skips nulls, so it also takes in which values are null.
+    parts = [part for column in WORK_ORDERS.fieldNames() for part in (F.isnull(column), F.col(column))]
+    same_order = F.col(f"new.{ORDER_KEY}") == F.col(f"old.{ORDER_KEY}")
+    same_row = (F.col("old.version") == F.col("new.version")) & (F.col("old.contents") == F.col("new.contents"))
+    known = same_order & ((F.col("old.version") > F.col("new.version")) | same_row)
+    news, rest = set(), touched_blocks(batch)
+    for contents in (F.lit(0), F.xxhash64(*parts)):
+        compared = [ORDER_KEY, version, contents.alias("contents")]
+        new = batch.where(F.col("block").isin(rest)).select("block", *compared).alias("new")
+        old = store.rows("orders", WORK_ORDERS, rest).select(*compared).alias("old")
+        found = touched_blocks(new.join(old, known, "left_anti"))
+        news, rest = news | found, rest - found
+    return news
+
+
 def upsert_orders(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merges an export into the target and returns the table after it.
 
@@ -26,8 +48,13 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     stored or has just arrived, so neither the order of loads nor a repeated load matters.
     """
     store, columns = BlockStore(spark, target), WORK_ORDERS.fieldNames()
-    stored = store.rows("orders", WORK_ORDERS, touched_blocks(batch.select(block_of(ORDER_KEY))))
-    merged = latest_orders(stored.unionByName(batch.select(*columns)), columns)
+    stored, batch = store.rows("orders", WORK_ORDERS), batch.select(*columns, block_of(ORDER_KEY))
+    if store.version:
+        blocks = _blocks_with_news(batch, store)
+        if not blocks:
+            return stored
+        stored, batch = store.rows("orders", WORK_ORDERS, blocks), batch.where(F.col("block").isin(blocks))
+    merged = latest_orders(stored.unionByName(batch.drop("block")), columns)
     return store.finish({"orders": merged.select(*columns, block_of(ORDER_KEY))}).rows("orders", WORK_ORDERS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -55,6 +56,35 @@ def test_a_small_load_leaves_other_blocks_alone(spark, tmp_path):
     assert stored == {1: "Asignado", 250_000: "Asignado", 250_001: "Revisar", 250_002: "Asignado"}
 
 
+def test_a_load_rewrites_only_blocks_with_news(spark, tmp_path):
+    # Made-up orders: (key, status, close time, customer, name of the agent).
+    names = ["cod_incidencia", "estado", "fecha_finalizacion", "cliente", "nombre_agente"]
+    day = lambda n: dt.datetime(2025, 1, n)
+
+    def load(*rows):
+        full = [tuple(dict(zip(names, row, strict=True)).get(name) for name in WORK_ORDERS.fieldNames()) for row in rows]
+        before = set(Path(tmp_path, "orders").rglob("*.parquet"))
+        after = upsert_orders(spark, spark.createDataFrame(full, WORK_ORDERS), str(tmp_path)).select(*names).collect()
+        assert sorted(map(str, after)) == sorted(map(str, current_orders(spark, str(tmp_path)).select(*names).collect()))
+        return {path.parent.name for path in set(Path(tmp_path, "orders").rglob("*.parquet")) - before}, {tuple(row) for row in after}
+
+    assert load() == (set(), set())
+    old, new, other = (1, "Asignado", None, "a", None), (1, "Finalizado", day(2), "a", None), (250_000, None, None, "a", None)
+    everything = {"block=0", "block=2"}
+    assert load(old, new, new, other) == (everything, {new, other})
+    assert load(old, new, new, other) == (set(), {new, other})  # the same again
+    assert load((1, "Revisar", day(1), "b", "b"), (1, "Albaranado", day(2), "b", "b")) == (set(), {new, other})  # older ones only
+    later = (1, "Finalizado", day(3), None, "a")
+    assert load(later, other) == ({"block=0"}, {later, other})
+    status = (250_000, "", None, "a", None)  # empty text is later than null
+    assert load(later, status) == ({"block=2"}, {later, status})
+    # Same version, other contents: a value in the next text column only.
+    rewritten, files = (250_000, "", None, None, "a"), load((250_000, "", None, None, "a"))
+    assert files[0] == {"block=2"} and files[1] in ({later, status}, {later, rewritten})
+    keyless = (None, "Asignado", None, "a", None)
+    assert load(keyless, later)[1] == files[1] | {keyless} == load(keyless)[1]
+
+
 # --- Attribute histories ---
 
 
